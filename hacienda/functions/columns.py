@@ -116,6 +116,16 @@ def first_match(rules: Sequence[tuple[Column, str]]) -> Column:
     return out if out is not None else F.lit(None).cast("string")
 
 
+def assert_rows(df, predicate: Column, message: str | Column):
+    """Fail the running job when any row satisfies ``predicate``; rows pass unchanged.
+
+    Written as a filter, the check survives column pruning: a report that
+    reads only some columns of a checked table still fails on a bad row.
+    """
+    msg = F.lit(message) if isinstance(message, str) else message
+    return df.where(F.when(predicate, F.raise_error(msg)).otherwise(F.lit(True)))
+
+
 def fail_when(predicate: Column, message: str | Column, value: Column) -> Column:
     """``value``, but fail the running job when ``predicate`` holds for a row."""
     msg = F.lit(message) if isinstance(message, str) else message

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from hacienda.config import DEFAULT_CONFIG, INSTRUMENT_COLUMNS, INSTRUMENT_LEFT_TRIMMED, LEVEL_LOCAL, Config
 from hacienda.functions.columns import (
     MONEY,
+    assert_rows,
     count_equal,
-    fail_when,
     first_match,
     flag,
     key_prefix,
@@ -63,13 +63,17 @@ def location_spellings(silver_revenue: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_location(silver_revenue: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def dim_location(silver_revenue: DataFrame, config: Config = DEFAULT_CONFIG, strict: bool = True) -> DataFrame:
     """Province dimension with macro-region; fails on an ambiguous or uncovered prefix.
 
     Two spellings of one prefix would double-count money in every join, so the
     job fails instead of picking one; so does a prefix that no rule covers or
-    a NULL prefix.
+    a NULL prefix.  With ``strict`` off the dimension is returned as it would
+    be loaded without those checks: one row per spelling, uncovered regions NULL.
     """
+    if not strict:
+        return location_spellings(silver_revenue).withColumn(
+            "MACRO_REGION", macro_region(F.col("PREFIJO_UBIGEO"), config))
     per_prefix = location_spellings(silver_revenue).groupBy("PREFIJO_UBIGEO").agg(
         F.count(F.lit(1)).alias("_spellings"),
         F.min_by(F.struct("NOMBRE_DEPARTAMENTO", "NOMBRE_PROVINCIA"),
@@ -77,17 +81,17 @@ def dim_location(silver_revenue: DataFrame, config: Config = DEFAULT_CONFIG) ->
     )
     p = F.col("PREFIJO_UBIGEO")
     region = macro_region(p, config)
-    checked = fail_when(
-        p.isNull(), "dim_location: NULL province prefix",
-        fail_when(F.col("_spellings") > 1,
-                  F.concat(F.lit("dim_location: prefix spelled more than one way: "), p),
-                  fail_when(region.isNull(), F.concat(F.lit("dim_location: no macro-region rule covers prefix "), p),
-                            region)))
-    return per_prefix.select(
+    checked = assert_rows(per_prefix.withColumn("MACRO_REGION", region), p.isNull(),
+                          "dim_location: NULL province prefix")
+    checked = assert_rows(checked, F.col("_spellings") > 1,
+                          F.concat(F.lit("dim_location: prefix spelled more than one way: "), p))
+    checked = assert_rows(checked, F.col("MACRO_REGION").isNull(),
+                          F.concat(F.lit("dim_location: no macro-region rule covers prefix "), p))
+    return checked.select(
         "PREFIJO_UBIGEO",
         F.col("_names.NOMBRE_DEPARTAMENTO").alias("NOMBRE_DEPARTAMENTO"),
         F.col("_names.NOMBRE_PROVINCIA").alias("NOMBRE_PROVINCIA"),
-        checked.cast("string").alias("MACRO_REGION"),
+        F.col("MACRO_REGION").cast("string").alias("MACRO_REGION"),
     )
 
 
@@ -98,7 +102,7 @@ FISCAL_AUTONOMY_AMOUNTS = (
 )
 
 
-def fiscal_autonomy(silver_revenue: DataFrame, revenue_classes: DataFrame) -> DataFrame:
+def fiscal_autonomy(silver_revenue: DataFrame, revenue_classes: DataFrame, strict: bool = True) -> DataFrame:
     """Own-revenue share of each local government's collections per district-year.
 
     One broadcast join to the seven class rules (lines of other classes drop
@@ -122,9 +126,10 @@ def fiscal_autonomy(silver_revenue: DataFrame, revenue_classes: DataFrame) -> Da
         part(F.col("ENTRA_EN_DENOMINADOR")).alias("MONTO_TOTAL_SIN_DEUDA"),
     )
     total = F.col("MONTO_TOTAL_SIN_DEUDA")
+    if strict:
+        sums = assert_rows(sums, F.col("UBIGEO").isNull(), "fiscal_autonomy: local revenue line without district code")
     return sums.select(
-        fail_when(F.col("UBIGEO").isNull(), "fiscal_autonomy: local revenue line without district code",
-                  F.col("UBIGEO")).cast("string").alias("UBIGEO"),
+        F.col("UBIGEO").cast("string").alias("UBIGEO"),
         "ANO",
         key_prefix("UBIGEO", 4).alias("PREFIJO_UBIGEO"),
         *FISCAL_AUTONOMY_AMOUNTS,
@@ -135,7 +140,7 @@ def fiscal_autonomy(silver_revenue: DataFrame, revenue_classes: DataFrame) -> Da
 
 # ------------------------------------------------------- distribution
 
-def territorial_distribution(silver_revenue: DataFrame, location: DataFrame) -> DataFrame:
+def territorial_distribution(silver_revenue: DataFrame, location: DataFrame, strict: bool = True) -> DataFrame:
     """Budget and collections by macro-region, department, level and year.
 
     Lines whose prefix is not in the dimension are left out (inner join).  The
@@ -146,11 +151,11 @@ def territorial_distribution(silver_revenue: DataFrame, location: DataFrame) ->
         "MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO")
     joined = lines.join(F.broadcast(location.select("PREFIJO_UBIGEO", "MACRO_REGION", "NOMBRE_DEPARTAMENTO")),
                         "PREFIJO_UBIGEO", "inner")
-    level = F.col("NIVEL_GOBIERNO_NOMBRE")
+    if strict:
+        joined = assert_rows(joined, F.col("NIVEL_GOBIERNO_NOMBRE").isNull(),
+                             "territorial_distribution: revenue line without government level")
     return joined.groupBy(
-        "MACRO_REGION", "NOMBRE_DEPARTAMENTO",
-        fail_when(level.isNull(), "territorial_distribution: revenue line without government level",
-                  level).cast("string").alias("NIVEL_GOBIERNO_NOMBRE"),
+        "MACRO_REGION", "NOMBRE_DEPARTAMENTO", "NIVEL_GOBIERNO_NOMBRE",
         F.col("ANO_DOC").alias("ANO"),
     ).agg(*[F.sum(a).cast(MONEY).alias(a) for a in ("MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO")])
 
@@ -179,7 +184,8 @@ def own_median(value: F.Column, entity: str) -> F.Column:
     return F.percentile(F.when(value > 0, value), 0.5).over(Window.partitionBy(entity))
 
 
-def tax_compliance(silver_property_tax: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def tax_compliance(silver_property_tax: DataFrame, config: Config = DEFAULT_CONFIG,
+                   strict: bool = True) -> DataFrame:
     """Compliance, gap, label and four quality flags per district-year.
 
     One shuffle by district serves both the key check and the district's own
@@ -204,13 +210,12 @@ def tax_compliance(silver_property_tax: DataFrame, config: Config = DEFAULT_CONF
     ).withColumn("BRECHA_EMISION_RECAUDACION", (issued - F.col("MON_RECAUDACTUAL_TOTAL")).cast(MONEY))
     repeats = F.count(F.lit(1)).over(Window.partitionBy("UBIGEO", "ANO"))
     median = own_median(issued.cast("double"), "UBIGEO")
-    checked = base.withColumn(
-        "UBIGEO",
-        fail_when(F.col("UBIGEO").isNull(), "tax_compliance: record without district code",
-                  fail_when(repeats > 1,
-                            F.concat(F.lit("tax_compliance: repeated district-year "), F.col("UBIGEO")),
-                            F.col("UBIGEO"))).cast("string"),
-    ).withColumn("_median", median)
+    checked = base.withColumn("_median", median)
+    if strict:
+        checked = assert_rows(checked.withColumn("_repeats", repeats), F.col("UBIGEO").isNull(),
+                              "tax_compliance: record without district code")
+        checked = assert_rows(checked, F.col("_repeats") > 1,
+                              F.concat(F.lit("tax_compliance: repeated district-year "), F.col("UBIGEO")))
     return checked.select(
         "UBIGEO", "ANO", "PREFIJO_UBIGEO", "MUNICIPALIDAD_NOMBRE", "MUNICIPIO_ETIQUETA", "CLASIFICACION",
         "MON_EMISIONPREDIAL_AFECTO", "MON_RECAUDACTUAL_ORDIN", "MON_RECAUDACTUAL_COAC",
@@ -262,8 +267,16 @@ def revenue_potential(compliance: DataFrame, config: Config = DEFAULT_CONFIG) ->
 
 # ----------------------------------------------------------- structure
 
-def tax_by_district_year(silver_property_tax: DataFrame) -> DataFrame:
-    """Tax records keyed by (UBIGEO, ANO); a district-year with two entities fails."""
+def tax_by_district_year(silver_property_tax: DataFrame, strict: bool = True) -> DataFrame:
+    """Tax records keyed by (UBIGEO, ANO); a district-year with two entities fails.
+
+    With ``strict`` off every record is kept, so a repeated district-year
+    repeats the census row it matches.
+    """
+    if not strict:
+        return silver_property_tax.where(F.col("UBIGEO").isNotNull()).select(
+            "UBIGEO", F.col("ANO_ESTADISTICA").alias("ANO"), "CLASIFICACION", "CUMPLIMIENTO_META_PREDIAL",
+            "FLAG_CUMPLIMIENTO_ATIPICO", F.lit(True).alias("_tax"))
     grouped = silver_property_tax.where(F.col("UBIGEO").isNotNull()).groupBy(
         "UBIGEO", F.col("ANO_ESTADISTICA").alias("ANO")
     ).agg(
@@ -272,16 +285,16 @@ def tax_by_district_year(silver_property_tax: DataFrame) -> DataFrame:
         F.first("CUMPLIMIENTO_META_PREDIAL").alias("CUMPLIMIENTO_META_PREDIAL"),
         F.first("FLAG_CUMPLIMIENTO_ATIPICO").alias("FLAG_CUMPLIMIENTO_ATIPICO"),
     )
-    return grouped.select(
-        fail_when(F.col("_n") > 1, F.concat(F.lit("municipal_structure: repeated tax district-year "),
-                                            F.col("UBIGEO")), F.col("UBIGEO")).cast("string").alias("UBIGEO"),
-        "ANO", "CLASIFICACION", "CUMPLIMIENTO_META_PREDIAL", "FLAG_CUMPLIMIENTO_ATIPICO",
+    checked = assert_rows(grouped, F.col("_n") > 1,
+                          F.concat(F.lit("municipal_structure: repeated tax district-year "), F.col("UBIGEO")))
+    return checked.select(
+        "UBIGEO", "ANO", "CLASIFICACION", "CUMPLIMIENTO_META_PREDIAL", "FLAG_CUMPLIMIENTO_ATIPICO",
         F.lit(True).alias("_tax"),
     )
 
 
 def municipal_structure(silver_census: DataFrame, silver_property_tax: DataFrame,
-                        autonomy: DataFrame) -> DataFrame:
+                        autonomy: DataFrame, strict: bool = True) -> DataFrame:
     """Staffing and management beside compliance and royalty share, per census row.
 
     Driven by the census: municipalities without tax records stay, marked by
@@ -295,7 +308,7 @@ def municipal_structure(silver_census: DataFrame, silver_property_tax: DataFrame
         "UBIGEO", "ANO",
         safe_ratio("MONTO_CANON", "MONTO_TOTAL_SIN_DEUDA", null_if_negative_den=True).alias("PCT_CANON"),
     )
-    joined = census.join(tax_by_district_year(silver_property_tax), ["UBIGEO", "ANO"], "left").join(
+    joined = census.join(tax_by_district_year(silver_property_tax, strict), ["UBIGEO", "ANO"], "left").join(
         canon, ["UBIGEO", "ANO"], "left")
     tax_staff, staff = F.col("P32_1_T"), F.col("P19D_T")
     return joined.select(

@@ -19,9 +19,11 @@ from hacienda.sources.tables import RawTables
 class Layers:
     """Clean and analytic tables derived from the raw tables in ``raw_dir``."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, config: Config = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, raw_dir: str, config: Config = DEFAULT_CONFIG, strict: bool = True):
+        """``strict`` off builds every table without its failure checks (for audits)."""
         self.spark = spark
         self.config = config
+        self.strict = strict
         self.raw = RawTables(spark, raw_dir)
 
     # clean layer
@@ -45,16 +47,16 @@ class Layers:
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return gold.dim_location(self.silver_revenue, self.config)
+        return gold.dim_location(self.silver_revenue, self.config, self.strict)
 
     # facts
     @cached_property
     def fiscal_autonomy(self) -> DataFrame:
-        return gold.fiscal_autonomy(self.silver_revenue, self.dim_revenue_class)
+        return gold.fiscal_autonomy(self.silver_revenue, self.dim_revenue_class, self.strict)
 
     @cached_property
     def territorial_distribution(self) -> DataFrame:
-        return gold.territorial_distribution(self.silver_revenue, self.dim_location)
+        return gold.territorial_distribution(self.silver_revenue, self.dim_location, self.strict)
 
     @cached_property
     def level_distribution(self) -> DataFrame:
@@ -62,7 +64,7 @@ class Layers:
 
     @cached_property
     def tax_compliance(self) -> DataFrame:
-        return gold.tax_compliance(self.silver_property_tax, self.config)
+        return gold.tax_compliance(self.silver_property_tax, self.config, self.strict)
 
     @cached_property
     def revenue_potential(self) -> DataFrame:
@@ -70,7 +72,8 @@ class Layers:
 
     @cached_property
     def municipal_structure(self) -> DataFrame:
-        return gold.municipal_structure(self.silver_census, self.silver_property_tax, self.fiscal_autonomy)
+        return gold.municipal_structure(self.silver_census, self.silver_property_tax, self.fiscal_autonomy,
+                                        self.strict)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -24,9 +24,9 @@ from hacienda.config import (
     Config,
 )
 from hacienda.functions.columns import (
+    assert_rows,
     concat_key,
     contains_ignore_case,
-    fail_when,
     flag,
     int_lenient,
     money_lenient,
@@ -69,9 +69,11 @@ def typed_revenue(revenue_lines: DataFrame) -> DataFrame:
 
     A NULL or non-numeric year, month or amount fails the job.
     """
-    return revenue_lines.select(
-        fail_when(F.col("ANO_DOC").isNull(), "revenue line without ANO_DOC", F.col("ANO_DOC").cast("int")).alias("ANO_DOC"),
-        fail_when(F.col("MES_DOC").isNull(), "revenue line without MES_DOC", F.col("MES_DOC").cast("int")).alias("MES_DOC"),
+    dated = assert_rows(revenue_lines, F.col("ANO_DOC").isNull() | F.col("MES_DOC").isNull(),
+                        "revenue line without year or month")
+    return dated.select(
+        F.col("ANO_DOC").cast("int").alias("ANO_DOC"),
+        F.col("MES_DOC").cast("int").alias("MES_DOC"),
         concat_key("DEPARTAMENTO_EJECUTORA", "PROVINCIA_EJECUTORA", "DISTRITO_EJECUTORA").alias("UBIGEO"),
         *REVENUE_PLACE_NAMES,
         "NIVEL_GOBIERNO_NOMBRE",
