@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hacienda.config import GOVERNMENT_LEVELS
-from hacienda.plans import analyses, audits
+from hacienda.plans import analyses, audits, export, refresh
 from hacienda.plans.layers import Layers
 from hacienda.plans.silver import annual_tax_rows, mark_fee_rows
 
@@ -337,3 +337,20 @@ def range_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     layers = _layers(spark, raw_dir)
     return audits.range_audit(layers.fiscal_autonomy, layers.territorial_distribution, layers.tax_compliance,
                               layers.revenue_potential, layers.municipal_structure)
+
+
+# loads
+EMBEDDED_DATABASE_URL = "jdbc:derby:memory:hacienda;create=true"
+
+
+def database_export(spark: SparkSession, raw_dir: str, url: str = EMBEDDED_DATABASE_URL) -> DataFrame:
+    """Replace the clean tables in a relational database (an in-process one by default)."""
+    layers = _layers(spark, raw_dir)
+    tables = {"silver_revenue": layers.silver_revenue, "silver_property_tax": layers.silver_property_tax,
+              "silver_census": layers.silver_census}
+    return export.database_export(spark, tables, url, config=layers.config)
+
+
+def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild and write every clean and analytic table under the warehouse folder."""
+    return refresh.full_refresh(spark, raw_dir, warehouse_dir)

@@ -375,14 +375,37 @@ MODEL_FEATURES = ("PCT_PERSONAL_TRIBUTARIO", "PCT_PERSONAL_NOMBRADO", "CANTIDAD_
                   "tax_office", "PCT_CANON")
 
 
+def _solve_normal_equations(names: Sequence[str], terms: Sequence[str]):
+    """mapInPandas function: solve X'X b = X'y from one row of summed cross-products."""
+    p = len(names)
+
+    def solve(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            for _, m in pdf.iterrows():
+                n = int(m["n"])
+                xtx = np.zeros((p, p))
+                for i, a in enumerate(names):
+                    for j in range(i, p):
+                        v = m[f"{a}_{names[j]}"]
+                        xtx[i, j] = xtx[j, i] = 0.0 if pd.isna(v) else float(v)
+                xty = np.array([0.0 if pd.isna(m[f"{a}_y"]) else float(m[f"{a}_y"]) for a in names])
+                if n < p or np.linalg.matrix_rank(xtx) < p:
+                    raise ValueError(f"compliance_staffing_model: rank-deficient design ({n} rows)")
+                beta = np.linalg.solve(xtx, xty)
+                yield pd.DataFrame({"term": list(terms), "coefficient": beta.astype(float), "rows": [n] * p})
+
+    return solve
+
+
 def compliance_staffing_model(structure: DataFrame) -> DataFrame:
     """Ordinary least squares of compliance on staffing, office, instruments and royalties.
 
-    The cross-products X'X and X'y are summed in one distributed aggregate; only
-    those 27 numbers reach the driver, where the 6x6 system is solved.  A
-    rank-deficient design fails the job.
+    The cross-products X'X and X'y are summed in one distributed aggregate (27
+    numbers, whatever the row count); a one-row ``mapInPandas`` step solves
+    the 6x6 normal equations.  A rank-deficient design fails the job.
     """
-    spark = structure.sparkSession
     rows = structure.where(
         F.col("TIENE_DATO_PREDIAL") & ~F.col("FLAG_CUMPLIMIENTO_ATIPICO")
         & F.col("CUMPLIMIENTO_META_PREDIAL").isNotNull() & F.col("PCT_PERSONAL_TRIBUTARIO").isNotNull()
@@ -398,21 +421,9 @@ def compliance_staffing_model(structure: DataFrame) -> DataFrame:
     xs = ["x0", "x1", "x2", "x3", "x4", "x5"]
     sums = [F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for i, a in enumerate(xs) for b in xs[i:]]
     sums += [F.sum(F.col(a) * F.col("y")).alias(f"{a}_y") for a in xs]
-    moments = rows.agg(F.count(F.lit(1)).alias("n"), *sums).first()
-    n = int(moments["n"])
-    p = len(xs)
-    xtx = np.zeros((p, p))
-    for i, a in enumerate(xs):
-        for j in range(i, p):
-            v = moments[f"{a}_{xs[j]}"] or 0.0
-            xtx[i, j] = xtx[j, i] = v
-    xty = np.array([moments[f"{a}_y"] or 0.0 for a in xs])
-    if n < p or np.linalg.matrix_rank(xtx) < p:
-        raise ValueError(f"compliance_staffing_model: rank-deficient design ({n} rows)")
-    beta = np.linalg.solve(xtx, xty)
-    terms = ["intercept", *MODEL_FEATURES]
-    return spark.createDataFrame([(t, float(b), n) for t, b in zip(terms, beta)],
-                                 "term string, coefficient double, rows bigint")
+    moments = rows.agg(F.count(F.lit(1)).alias("n"), *sums)
+    return moments.mapInPandas(_solve_normal_equations(xs, ["intercept", *MODEL_FEATURES]),
+                               "term string, coefficient double, rows bigint")
 
 
 # ---------------------------------------------------------------- scorecard

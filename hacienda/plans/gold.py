@@ -102,13 +102,13 @@ FISCAL_AUTONOMY_AMOUNTS = (
 )
 
 
-def fiscal_autonomy(silver_revenue: DataFrame, revenue_classes: DataFrame, strict: bool = True) -> DataFrame:
-    """Own-revenue share of each local government's collections per district-year.
+def autonomy_sums(silver_revenue: DataFrame, revenue_classes: DataFrame) -> DataFrame:
+    """Five conditional sums of local collections per (UBIGEO, ANO).
 
     One broadcast join to the seven class rules (lines of other classes drop
-    out), then one aggregate with five conditional sums; the partial aggregate
-    runs before the shuffle, so a district holding many lines costs nothing
-    extra.  A negative total keeps its ratio and is flagged.
+    out), then one aggregate; the partial aggregate runs before the shuffle,
+    so a district holding many lines costs nothing extra.  Sums are
+    associative, so the same aggregate also runs as streaming state.
     """
     local = silver_revenue.where(F.col("NIVEL_GOBIERNO_NOMBRE") == LEVEL_LOCAL).select(
         "UBIGEO", "ANO_DOC", "RUBRO_NOMBRE", "MONTO_RECAUDADO")
@@ -118,16 +118,20 @@ def fiscal_autonomy(silver_revenue: DataFrame, revenue_classes: DataFrame, stric
     def part(cond):
         return F.sum(F.when(cond, amount).otherwise(F.lit(0).cast(MONEY))).cast(MONEY)
 
-    sums = matched.groupBy("UBIGEO", F.col("ANO_DOC").alias("ANO")).agg(
+    return matched.groupBy("UBIGEO", F.col("ANO_DOC").alias("ANO")).agg(
         part(F.col("ES_NUMERADOR_AUTONOMIA")).alias("MONTO_RECURSOS_PROPIOS"),
         part(F.col("CATEGORIA") == "TRANSFERENCIA").alias("MONTO_TRANSFERENCIAS"),
         part(F.col("CATEGORIA") == "CANON").alias("MONTO_CANON"),
         part(F.col("CATEGORIA") == "DEUDA").alias("MONTO_DEUDA"),
         part(F.col("ENTRA_EN_DENOMINADOR")).alias("MONTO_TOTAL_SIN_DEUDA"),
     )
-    total = F.col("MONTO_TOTAL_SIN_DEUDA")
+
+
+def autonomy_ratios(sums: DataFrame, strict: bool = True) -> DataFrame:
+    """Ratio and negative-denominator flag from the sums; a NULL district fails."""
     if strict:
         sums = assert_rows(sums, F.col("UBIGEO").isNull(), "fiscal_autonomy: local revenue line without district code")
+    total = F.col("MONTO_TOTAL_SIN_DEUDA")
     return sums.select(
         F.col("UBIGEO").cast("string").alias("UBIGEO"),
         "ANO",
@@ -138,6 +142,14 @@ def fiscal_autonomy(silver_revenue: DataFrame, revenue_classes: DataFrame, stric
     )
 
 
+def fiscal_autonomy(silver_revenue: DataFrame, revenue_classes: DataFrame, strict: bool = True) -> DataFrame:
+    """Own-revenue share of each local government's collections per district-year.
+
+    A negative total keeps its ratio and is flagged; a zero total has no ratio.
+    """
+    return autonomy_ratios(autonomy_sums(silver_revenue, revenue_classes), strict)
+
+
 # ------------------------------------------------------- distribution
 
 def territorial_distribution(silver_revenue: DataFrame, location: DataFrame, strict: bool = True) -> DataFrame:

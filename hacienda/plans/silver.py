@@ -82,6 +82,16 @@ def typed_revenue(revenue_lines: DataFrame) -> DataFrame:
     )
 
 
+def clean_revenue_lines(revenue_lines: DataFrame) -> DataFrame:
+    """Revenue lines without the national level and without all-zero lines, typed.
+
+    Row-local only, so it serves a batch table and a stream alike.
+    """
+    typed = typed_revenue(revenue_lines)
+    kept = typed.where(not_equal_keep_null("NIVEL_GOBIERNO_NOMBRE", LEVEL_NATIONAL)).where(has_movement())
+    return kept.select(*SILVER_REVENUE_COLUMNS[1:])
+
+
 def silver_revenue(revenue_lines: DataFrame) -> DataFrame:
     """Clean revenue lines.
 
@@ -89,9 +99,8 @@ def silver_revenue(revenue_lines: DataFrame) -> DataFrame:
     are all 0, keeps repeated lines (they are distinct budget lines), and adds a
     unique ``ID_INGRESO``.  No shuffle: every step is row-local.
     """
-    typed = typed_revenue(revenue_lines)
-    kept = typed.where(not_equal_keep_null("NIVEL_GOBIERNO_NOMBRE", LEVEL_NATIONAL)).where(has_movement())
-    return kept.select(F.monotonically_increasing_id().alias("ID_INGRESO"), *SILVER_REVENUE_COLUMNS[1:])
+    clean = clean_revenue_lines(revenue_lines)
+    return clean.select(F.monotonically_increasing_id().alias("ID_INGRESO"), *SILVER_REVENUE_COLUMNS[1:])
 
 
 # ---------------------------------------------------------- property tax
@@ -194,12 +203,8 @@ def attach_class(records: DataFrame, entity_status: DataFrame, config: Config =
     )
 
 
-def silver_property_tax(tax_statistics: DataFrame, tax_forms: DataFrame, entity_status: DataFrame,
-                        config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """One property-tax record per local government and statistic year."""
-    marked = mark_fee_rows(annual_tax_rows(tax_statistics, config), tax_forms)
-    records = with_compliance_flags(resolve_tax_records(marked), config)
-    classified = attach_class(records, entity_status, config)
+def final_property_tax_columns(classified: DataFrame) -> DataFrame:
+    """The published column order and types of the clean property-tax table."""
     return classified.select(
         F.col("ANO_ESTADISTICA").cast("int").alias("ANO_ESTADISTICA"),
         F.col("SEC_EJEC").cast("string").alias("SEC_EJEC"),
@@ -210,6 +215,14 @@ def silver_property_tax(tax_statistics: DataFrame, tax_forms: DataFrame, entity_
     )
 
 
+def silver_property_tax(tax_statistics: DataFrame, tax_forms: DataFrame, entity_status: DataFrame,
+                        config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """One property-tax record per local government and statistic year."""
+    marked = mark_fee_rows(annual_tax_rows(tax_statistics, config), tax_forms)
+    records = with_compliance_flags(resolve_tax_records(marked), config)
+    return final_property_tax_columns(attach_class(records, entity_status, config))
+
+
 # ----------------------------------------------------------------- census
 
 def census_instrument_columns(columns) -> list[str]:
