@@ -120,7 +120,11 @@ def assert_rows(df, predicate: Column, message: str | Column):
     """Fail the running job when any row satisfies ``predicate``; rows pass unchanged.
 
     Written as a filter, the check survives column pruning: a report that
-    reads only some columns of a checked table still fails on a bad row.
+    reads only some columns of a checked table still fails on a bad row.  The
+    predicate should reference a column computed inside the checked table
+    (an aggregate or window result): Catalyst then can neither push the check
+    below that computation nor copy it through a join equality onto the rows
+    of another table.
     """
     msg = F.lit(message) if isinstance(message, str) else message
     return df.where(F.when(predicate, F.raise_error(msg)).otherwise(F.lit(True)))

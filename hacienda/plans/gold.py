@@ -74,15 +74,15 @@ def dim_location(silver_revenue: DataFrame, config: Config = DEFAULT_CONFIG, str
     if not strict:
         return location_spellings(silver_revenue).withColumn(
             "MACRO_REGION", macro_region(F.col("PREFIJO_UBIGEO"), config))
+    p = F.col("PREFIJO_UBIGEO")
     per_prefix = location_spellings(silver_revenue).groupBy("PREFIJO_UBIGEO").agg(
         F.count(F.lit(1)).alias("_spellings"),
+        F.max(p.isNull()).alias("_null_prefix"),
+        F.max(macro_region(p, config)).alias("MACRO_REGION"),
         F.min_by(F.struct("NOMBRE_DEPARTAMENTO", "NOMBRE_PROVINCIA"),
                  F.struct("NOMBRE_DEPARTAMENTO", "NOMBRE_PROVINCIA")).alias("_names"),
     )
-    p = F.col("PREFIJO_UBIGEO")
-    region = macro_region(p, config)
-    checked = assert_rows(per_prefix.withColumn("MACRO_REGION", region), p.isNull(),
-                          "dim_location: NULL province prefix")
+    checked = assert_rows(per_prefix, F.col("_null_prefix"), "dim_location: NULL province prefix")
     checked = assert_rows(checked, F.col("_spellings") > 1,
                           F.concat(F.lit("dim_location: prefix spelled more than one way: "), p))
     checked = assert_rows(checked, F.col("MACRO_REGION").isNull(),
@@ -119,6 +119,7 @@ def autonomy_sums(silver_revenue: DataFrame, revenue_classes: DataFrame) -> Data
         return F.sum(F.when(cond, amount).otherwise(F.lit(0).cast(MONEY))).cast(MONEY)
 
     return matched.groupBy("UBIGEO", F.col("ANO_DOC").alias("ANO")).agg(
+        F.count(F.lit(1)).alias("_lines"),
         part(F.col("ES_NUMERADOR_AUTONOMIA")).alias("MONTO_RECURSOS_PROPIOS"),
         part(F.col("CATEGORIA") == "TRANSFERENCIA").alias("MONTO_TRANSFERENCIAS"),
         part(F.col("CATEGORIA") == "CANON").alias("MONTO_CANON"),
@@ -130,7 +131,8 @@ def autonomy_sums(silver_revenue: DataFrame, revenue_classes: DataFrame) -> Data
 def autonomy_ratios(sums: DataFrame, strict: bool = True) -> DataFrame:
     """Ratio and negative-denominator flag from the sums; a NULL district fails."""
     if strict:
-        sums = assert_rows(sums, F.col("UBIGEO").isNull(), "fiscal_autonomy: local revenue line without district code")
+        sums = assert_rows(sums, F.col("UBIGEO").isNull() & (F.col("_lines") > 0),
+                           "fiscal_autonomy: local revenue line without district code")
     total = F.col("MONTO_TOTAL_SIN_DEUDA")
     return sums.select(
         F.col("UBIGEO").cast("string").alias("UBIGEO"),
@@ -163,13 +165,15 @@ def territorial_distribution(silver_revenue: DataFrame, location: DataFrame, str
         "MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO")
     joined = lines.join(F.broadcast(location.select("PREFIJO_UBIGEO", "MACRO_REGION", "NOMBRE_DEPARTAMENTO")),
                         "PREFIJO_UBIGEO", "inner")
-    if strict:
-        joined = assert_rows(joined, F.col("NIVEL_GOBIERNO_NOMBRE").isNull(),
-                             "territorial_distribution: revenue line without government level")
-    return joined.groupBy(
+    sums = joined.groupBy(
         "MACRO_REGION", "NOMBRE_DEPARTAMENTO", "NIVEL_GOBIERNO_NOMBRE",
         F.col("ANO_DOC").alias("ANO"),
-    ).agg(*[F.sum(a).cast(MONEY).alias(a) for a in ("MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO")])
+    ).agg(F.count(F.lit(1)).alias("_lines"),
+          *[F.sum(a).cast(MONEY).alias(a) for a in ("MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO")])
+    if strict:
+        sums = assert_rows(sums, F.col("NIVEL_GOBIERNO_NOMBRE").isNull() & (F.col("_lines") > 0),
+                           "territorial_distribution: revenue line without government level")
+    return sums.drop("_lines")
 
 
 def level_distribution(revenue_lines: DataFrame) -> DataFrame:
@@ -224,7 +228,8 @@ def tax_compliance(silver_property_tax: DataFrame, config: Config = DEFAULT_CONF
     median = own_median(issued.cast("double"), "UBIGEO")
     checked = base.withColumn("_median", median)
     if strict:
-        checked = assert_rows(checked.withColumn("_repeats", repeats), F.col("UBIGEO").isNull(),
+        checked = assert_rows(checked.withColumn("_repeats", repeats),
+                              F.col("UBIGEO").isNull() & (F.col("_repeats") > 0),
                               "tax_compliance: record without district code")
         checked = assert_rows(checked, F.col("_repeats") > 1,
                               F.concat(F.lit("tax_compliance: repeated district-year "), F.col("UBIGEO")))
