@@ -134,3 +134,15 @@ def fail_when(predicate: Column, message: str | Column, value: Column) -> Column
     """``value``, but fail the running job when ``predicate`` holds for a row."""
     msg = F.lit(message) if isinstance(message, str) else message
     return F.when(predicate, F.raise_error(msg)).otherwise(value)
+
+
+def literal_table(spark, rows, schema):
+    """A small constant relation built on the JVM (no Python worker involved).
+
+    ``schema`` is a ``StructType``; each row is a tuple in field order.
+    """
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    if not structs:
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*structs)))

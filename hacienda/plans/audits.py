@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hacienda.config import (
     CENSUS_COUNT_COLUMNS,
@@ -21,7 +22,13 @@ from hacienda.config import (
     TAX_AMOUNT_COLUMNS,
     Config,
 )
-from hacienda.functions.columns import PLAIN_NUMBER_PATTERN, SIX_DIGITS_PATTERN, money_lenient, safe_ratio
+from hacienda.functions.columns import (
+    PLAIN_NUMBER_PATTERN,
+    SIX_DIGITS_PATTERN,
+    literal_table,
+    money_lenient,
+    safe_ratio,
+)
 from hacienda.plans.gold import macro_region
 from hacienda.plans.silver import annual_tax_rows, has_movement, mark_fee_rows, not_equal_keep_null, typed_revenue
 from hacienda.sources.tables import POSITION, with_table_position
@@ -34,7 +41,7 @@ def _long(wide: DataFrame, ids: Sequence[str], names: Sequence[str], variable: s
 
 
 def _literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+    return literal_table(spark, rows, T.StructType.fromDDL(schema))
 
 
 # ------------------------------------------------------------- key format
@@ -301,7 +308,7 @@ def count_tied_groups(tax_statistics: DataFrame, tax_forms: DataFrame, config: C
     latest = per_round.groupBy("amount_column", "SEC_EJEC", "ANO_ESTADISTICA").agg(
         F.max_by("_n", F.struct("ANO_APLICACION", "PERIODO")).alias("_n"))
     tied = latest.groupBy("amount_column").agg(F.count_if(F.col("_n") > 1).alias("tied_groups"))
-    names = spark.createDataFrame([(a,) for a in TAX_AMOUNT_COLUMNS], "amount_column string")
+    names = _literal_rows(spark, [(a,) for a in TAX_AMOUNT_COLUMNS], "amount_column string")
     return names.join(tied, "amount_column", "left").select(
         "amount_column", F.coalesce("tied_groups", F.lit(0)).cast("long").alias("tied_groups"))
 

@@ -21,6 +21,7 @@ from hacienda.functions.columns import (
     first_match,
     flag,
     key_prefix,
+    literal_table,
     qualified_label,
     safe_ratio,
 )
@@ -35,7 +36,7 @@ DIM_REVENUE_CLASS_SCHEMA = T.StructType([
 
 def dim_revenue_class(spark: SparkSession, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The revenue-class rules as a relation (one row per class)."""
-    return spark.createDataFrame([tuple(r) for r in config.revenue_class_rules], DIM_REVENUE_CLASS_SCHEMA)
+    return literal_table(spark, [tuple(r) for r in config.revenue_class_rules], DIM_REVENUE_CLASS_SCHEMA)
 
 
 # ------------------------------------------------------------ location

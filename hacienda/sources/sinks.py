@@ -114,8 +114,8 @@ class VersionedTable:
 
 def upsert(previous: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``previous`` whose key is not updated, plus all ``updates``."""
-    kept = previous.join(updates.select(*key), list(key), "left_anti")
-    return kept.unionByName(updates)
+    kept = previous.join(updates.select(*key), list(key), "left_anti").select(*previous.columns)
+    return kept.unionByName(updates).select(*previous.columns)
 
 
 def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str],

@@ -9,6 +9,8 @@ the files before it.  Files are taken in path order.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +19,52 @@ RAW_TABLES = ("revenue_lines", "tax_statistics", "tax_forms", "entity_status", "
 POSITION = "table_position"
 
 
+def _ddl(names: str, kind: str) -> str:
+    return ", ".join(f"{n} {kind}" for n in names.split())
+
+
+# Declared layouts of the fixed-layout raw tables.  Reading with a declared
+# schema binds columns by name and skips the footer-reading job Spark runs to
+# infer a schema.  The census layout drifts by year, so it is inferred.
+RAW_SCHEMAS = {
+    "revenue_lines": ", ".join([
+        "ANO_DOC int, MES_DOC int",
+        _ddl("NIVEL_GOBIERNO NIVEL_GOBIERNO_NOMBRE SECTOR SECTOR_NOMBRE PLIEGO PLIEGO_NOMBRE", "string"),
+        "SEC_EJEC bigint",
+        _ddl("EJECUTORA EJECUTORA_NOMBRE DEPARTAMENTO_EJECUTORA DEPARTAMENTO_EJECUTORA_NOMBRE "
+             "PROVINCIA_EJECUTORA PROVINCIA_EJECUTORA_NOMBRE DISTRITO_EJECUTORA DISTRITO_EJECUTORA_NOMBRE "
+             "FUENTE_FINANCIAMIENTO FUENTE_FINANCIAMIENTO_NOMBRE RUBRO RUBRO_NOMBRE TIPO_RECURSO "
+             "TIPO_RECURSO_NOMBRE GENERICA GENERICA_NOMBRE SUBGENERICA SUBGENERICA_NOMBRE ESPECIFICA "
+             "ESPECIFICA_NOMBRE ESPECIFICA_DET ESPECIFICA_DET_NOMBRE MONTO_PIA MONTO_PIM MONTO_RECAUDADO", "string"),
+    ]),
+    "tax_statistics": ", ".join([
+        "SEC_EJEC bigint",
+        _ddl("UBIGEO DEPARTAMENTO DEPARTAMENTO_NOMBRE PROVINCIA PROVINCIA_NOMBRE DISTRITO DISTRITO_NOMBRE "
+             "MUNICIPALIDAD_NOMBRE", "string"),
+        _ddl("ANO_APLICACION PERIODO ANO_ESTADISTICA MES_ESTADISTICA FORMULARIO_ID", "int"),
+        _ddl("MON_EMISIONPREDIAL_AFECTO MON_EMISIONPREDIAL_EXON MON_BASEIMPONIBLE_AFECTO NUM_EMISIONPREDIAL_AFECTO "
+             "MON_RECAUDACTUAL_ORDIN MON_RECAUDACTUAL_COAC MON_RECAUDANTER_ORDI MON_RECAUDANTER_COAC "
+             "MON_SALDOPREDIAL_ORD MON_SALDOPREDIAL_COAC NUM_CONTRIPREDIO NUM_PREDIOTOTAL FLAG_EMILIQUIDA", "string"),
+    ]),
+    "tax_forms": ", ".join([
+        _ddl("ANO_APLICACION PERIODO FORMULARIO_ID", "int"),
+        _ddl("ORDEN_FORMULARIO TITULO SUB_TITULO ABREVIATURA CLASIFICACION TIPO_FORMULARIO ESTADO_REGISTRO",
+             "string"),
+    ]),
+    "entity_status": "SEC_EJEC bigint, ANO_APLICACION int, CLASIFICACION string, TIPO_META int, ESTADO string",
+}
+
+
 def raw_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """One raw table, as stored."""
-    return spark.read.parquet(raw_path(raw_dir, name))
+    """One raw table, as stored (declared layout where the layout is fixed)."""
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(raw_path(raw_dir, name))
 
 
 def with_table_position(df: DataFrame, name: str = POSITION) -> DataFrame:
@@ -59,31 +100,31 @@ def with_file_order(df: DataFrame, name: str = POSITION) -> DataFrame:
 
 
 class RawTables:
-    """The five raw tables of one landing directory."""
+    """The five raw tables of one landing directory, each read once per instance."""
 
     def __init__(self, spark: SparkSession, raw_dir: str):
         self.spark = spark
         self.raw_dir = raw_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, name)
+        return getattr(self, name)
 
-    @property
+    @cached_property
     def revenue_lines(self) -> DataFrame:
-        return self.table("revenue_lines")
+        return read_raw(self.spark, self.raw_dir, "revenue_lines")
 
-    @property
+    @cached_property
     def tax_statistics(self) -> DataFrame:
-        return self.table("tax_statistics")
+        return read_raw(self.spark, self.raw_dir, "tax_statistics")
 
-    @property
+    @cached_property
     def tax_forms(self) -> DataFrame:
-        return self.table("tax_forms")
+        return read_raw(self.spark, self.raw_dir, "tax_forms")
 
-    @property
+    @cached_property
     def entity_status(self) -> DataFrame:
-        return self.table("entity_status")
+        return read_raw(self.spark, self.raw_dir, "entity_status")
 
-    @property
+    @cached_property
     def municipal_census(self) -> DataFrame:
-        return self.table("municipal_census")
+        return read_raw(self.spark, self.raw_dir, "municipal_census")
