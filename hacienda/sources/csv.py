@@ -29,6 +29,7 @@ def read_csv_file(spark: SparkSession, path: str, sep: str = ",", multiline: boo
     """One CSV file with a header, every column as text, with its read order."""
     df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
           .option("multiLine", multiline).option("mode", "FAILFAST").option("encoding", "UTF-8")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.select(
         "*",
