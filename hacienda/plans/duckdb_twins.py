@@ -617,6 +617,88 @@ SELECT SEC_EJEC, ANO_ESTADISTICA, ANO_APLICACION, PERIODO, FORMULARIO_ID, 'MON_R
 }
 
 
+_SILVER_REVENUE_COLUMNS = ("ANO_DOC", "MES_DOC", "UBIGEO", "DEPARTAMENTO_EJECUTORA_NOMBRE",
+                           "PROVINCIA_EJECUTORA_NOMBRE", "DISTRITO_EJECUTORA_NOMBRE", "NIVEL_GOBIERNO_NOMBRE",
+                           "RUBRO_NOMBRE", "MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO")
+_NOT_SIX_DIGITS = "(UBIGEO IS NULL OR NOT regexp_full_match(UBIGEO, '[0-9]{6}'))"
+
+REPORT_SQL.update({
+    # Every member of each set of identical clean lines.
+    "duplicate_rows": _report(("silver_revenue",), f"""
+SELECT {', '.join(_SILVER_REVENUE_COLUMNS)}, copies FROM (
+  SELECT *, COUNT(*) OVER (PARTITION BY {', '.join(_SILVER_REVENUE_COLUMNS)}) AS copies FROM silver_revenue)
+WHERE copies > 1"""),
+    # First ten failing raw rows per check, in table order.
+    "sample_violations": """
+WITH pos AS (SELECT *, row_number() OVER () - 1 AS row_position FROM tax_statistics),
+bad AS (
+  SELECT 'ubigeo_format' AS "check", row_position, SEC_EJEC, UBIGEO, ANO_ESTADISTICA, UBIGEO AS value
+  FROM pos WHERE """ + _NOT_SIX_DIGITS + f"""
+  UNION ALL
+  SELECT 'amount_not_numeric', row_position, SEC_EJEC, UBIGEO, ANO_ESTADISTICA, MON_EMISIONPREDIAL_AFECTO
+  FROM pos WHERE MON_EMISIONPREDIAL_AFECTO IS NOT NULL
+    AND NOT regexp_full_match(MON_EMISIONPREDIAL_AFECTO, '{_PLAIN_NUMBER}'))
+SELECT * FROM bad QUALIFY row_number() OVER (PARTITION BY "check" ORDER BY row_position) <= 10""",
+    # Census columns NULL throughout a year.
+    "census_schema_drift": """
+WITH long AS (
+  FROM municipal_census UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (ANO)))))
+SELECT column_name, ANO, COUNT(*) AS rows FROM long GROUP BY ALL HAVING COUNT(v) = 0""",
+    # Malformed district codes per clean source.
+    "key_format_check": _report(("silver_revenue", "silver_property_tax", "silver_census"), " UNION ALL ".join(
+        f"""SELECT '{src}' AS source, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE UBIGEO IS NULL OR length(UBIGEO) <> 6) AS bad_length,
+       COUNT(*) FILTER (WHERE {_NOT_SIX_DIGITS}) AS bad_format, COUNT(DISTINCT UBIGEO) AS distinct_codes
+FROM {src}""" for src in ("silver_revenue", "silver_property_tax", "silver_census"))),
+    # NULL counts of every numeric column of the clean sources.
+    "null_count_report": _report(("silver_revenue", "silver_property_tax", "silver_census"), " UNION ALL ".join(
+        [f"SELECT 'silver_revenue' AS source, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count "
+         f"FROM silver_revenue" for c in ("MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO")]
+        + [f"SELECT 'silver_property_tax', '{c}', COUNT(*) FILTER (WHERE {c} IS NULL) FROM silver_property_tax"
+           for c in _AMOUNTS]
+        + [f"SELECT 'silver_census', '{c}', COUNT(*) FILTER (WHERE {c} IS NULL) FROM silver_census" for c in _COUNTS])),
+    # Counts and shares of suspect conditions.
+    "predicate_rate_report": _report(("silver_revenue", "silver_property_tax", "tax_fee_rows", "silver_census"), """
+WITH c AS (
+  SELECT 'silver_revenue' AS source, 'negative_collected' AS "check",
+         COUNT(*) FILTER (WHERE MONTO_RECAUDADO < 0) AS matches, COUNT(*) AS n FROM silver_revenue
+  UNION ALL SELECT 'silver_property_tax', 'zero_issued', COUNT(*) FILTER (WHERE MON_EMISIONPREDIAL_AFECTO = 0), COUNT(*)
+    FROM silver_property_tax
+  UNION ALL SELECT 'silver_property_tax', 'atypical_compliance', COUNT(*) FILTER (WHERE FLAG_CUMPLIMIENTO_ATIPICO),
+    COUNT(*) FROM silver_property_tax
+  UNION ALL SELECT 'silver_property_tax', 'suspect_issuance', COUNT(*) FILTER (WHERE FLAG_EMISION_SOSPECHOSA), COUNT(*)
+    FROM silver_property_tax
+  UNION ALL SELECT 'tax_input', 'fee_rows', COUNT(*) FILTER (WHERE fee), COUNT(*) FROM tax_fee_rows
+  UNION ALL SELECT 'silver_census', 'zero_staff', COUNT(*) FILTER (WHERE P19D_T = 0), COUNT(*) FROM silver_census
+  UNION ALL SELECT 'silver_census', 'tenured_share_above_1', COUNT(*) FILTER (WHERE PCT_PERSONAL_NOMBRADO > 1), COUNT(*)
+    FROM silver_census)
+SELECT source, "check", matches, CAST(matches AS DOUBLE) / NULLIF(n, 0) AS share FROM c"""),
+    # Rows through the stages of both cleaning jobs.
+    "row_funnel": _report(("silver_revenue", "silver_property_tax"), """
+SELECT 'silver_revenue' AS job, 'read' AS stage, 1 AS stage_order, COUNT(*) AS rows FROM revenue_lines
+UNION ALL SELECT 'silver_revenue', 'non_national', 2, COUNT(*) FROM revenue_lines
+  WHERE NIVEL_GOBIERNO_NOMBRE IS DISTINCT FROM 'GOBIERNO NACIONAL'
+UNION ALL SELECT 'silver_revenue', 'with_movement', 3, COUNT(*) FROM silver_revenue
+UNION ALL SELECT 'silver_revenue', 'written', 4, COUNT(*) FROM silver_revenue
+UNION ALL SELECT 'silver_property_tax', 'read', 1, COUNT(*) FROM tax_statistics
+UNION ALL SELECT 'silver_property_tax', 'annual_total', 2, COUNT(*) FROM tax_statistics WHERE MES_ESTADISTICA = 13
+UNION ALL SELECT 'silver_property_tax', 'in_years', 3, COUNT(*) FROM tax_statistics
+  WHERE MES_ESTADISTICA = 13 AND ANO_ESTADISTICA BETWEEN 2022 AND 2025
+UNION ALL SELECT 'silver_property_tax', 'written', 4, COUNT(*) FROM silver_property_tax"""),
+    # Prefixes that block the province dimension.
+    "location_rule_conflicts": _report(("silver_revenue",), """
+SELECT PREFIJO_UBIGEO, COUNT(*) AS spellings,
+       COALESCE(PREFIJO_UBIGEO IN ('1501', '0701') OR substr(PREFIJO_UBIGEO, 1, 2) IN (
+         '15', '02', '06', '13', '14', '20', '24', '09', '10', '11', '12', '19', '03', '04', '05', '08', '18', '21',
+         '23', '01', '16', '17', '22', '25'), FALSE) AS covered,
+       CAST(SUM(n) AS BIGINT) AS rows
+FROM (SELECT substr(UBIGEO, 1, 4) AS PREFIJO_UBIGEO, DEPARTAMENTO_EJECUTORA_NOMBRE, PROVINCIA_EJECUTORA_NOMBRE,
+             COUNT(*) AS n FROM silver_revenue GROUP BY 1, 2, 3)
+GROUP BY 1
+HAVING COUNT(*) > 1 OR NOT covered OR PREFIJO_UBIGEO IS NULL"""),
+})
+
+
 def all_sql() -> dict[str, str]:
     """Every statement, tables and reports, by query name."""
     return {**core_sql(), **REPORT_SQL}
