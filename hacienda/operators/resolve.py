@@ -59,9 +59,9 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
 
 def group_max_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Rows whose ``order`` equals the greatest one of their group."""
-    o = _ordering(order)
     w = Window.partitionBy(*keys)
-    return df.withColumn("_o", o).where(F.col("_o") == F.max("_o").over(w)).drop("_o")
+    ranked = df.withColumn("_o", _ordering(order)).withColumn("_max", F.max("_o").over(w))
+    return ranked.where(F.col("_o") == F.col("_max")).drop("_o", "_max")
 
 
 def asof_forward(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], fact_period: str,

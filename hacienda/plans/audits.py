@@ -194,7 +194,8 @@ def rows_per_year(silver_revenue: DataFrame, silver_property_tax: DataFrame, sil
 
     return (per(silver_revenue, "silver_revenue", "ANO_DOC")
             .unionByName(per(silver_property_tax, "silver_property_tax", "ANO_ESTADISTICA"))
-            .unionByName(per(silver_census, "silver_census", "ANO")))
+            .unionByName(per(silver_census, "silver_census", "ANO"))
+            .orderBy("source", "year"))
 
 
 # ------------------------------------------------------------ constraints

@@ -144,3 +144,30 @@ def test_full_refresh_twice_gives_the_same_tables(spark, sf001, scratch_dir):
     second = {r["table_name"]: r["row_count"] for r in jobs.full_refresh(spark, sf001, warehouse).collect()}
     assert first == second and len(first) == 11
     assert spark.table("gold.tax_compliance").count() == first["tax_compliance"]
+
+
+def test_zip_scan_aligns_members_by_header(spark, scratch_dir):
+    import zipfile
+
+    from hacienda.sources.archives import zip_csv_scan
+
+    # Made-up census extracts for the test.
+    path = os.path.join(scratch_dir, "landing")
+    os.makedirs(path)
+    with zipfile.ZipFile(os.path.join(path, "renamu_2023.zip"), "w") as zf:
+        zf.writestr("renamu_2023.csv", "﻿Año;Ubigeo;P32\n2023;010101;1\n2023;010102;\"x;\ny\"\n")
+        zf.writestr("readme.txt", "not a table")
+    with zipfile.ZipFile(os.path.join(path, "renamu_2024.zip"), "w") as zf:
+        zf.writestr("data/renamu_2024.csv", "Ubigeo;P33;Año\n150101;z;2024\n")
+    out = zip_csv_scan(spark, path, ["AÑO", "UBIGEO", "P32", "P33"], member_glob="*.csv", sep=";")
+    got = sorted((r["AÑO"], r["UBIGEO"], r["P32"], r["P33"]) for r in out.collect())
+    assert got == [("2023", "010101", "1", None), ("2023", "010102", "x;\ny", None), ("2024", "150101", None, "z")]
+
+
+def test_group_max_rows_keeps_every_row_of_the_latest_round(spark):
+    from hacienda.operators.resolve import group_max_rows
+
+    df = spark.createDataFrame([(1, 2024, 1, "a"), (1, 2024, 2, "b"), (1, 2024, 2, "c"), (2, 2023, 1, "d")],
+                               "k int, y int, p int, v string")
+    got = sorted(r["v"] for r in group_max_rows(df, ["k"], ["y", "p"]).collect())
+    assert got == ["b", "c", "d"]
