@@ -155,7 +155,7 @@ def test_zip_scan_aligns_members_by_header(spark, scratch_dir):
     path = os.path.join(scratch_dir, "landing")
     os.makedirs(path)
     with zipfile.ZipFile(os.path.join(path, "renamu_2023.zip"), "w") as zf:
-        zf.writestr("renamu_2023.csv", "﻿Año;Ubigeo;P32\n2023;010101;1\n2023;010102;\"x;\ny\"\n")
+        zf.writestr("renamu_2023.csv", "\ufeffAño;Ubigeo;P32\n2023;010101;1\n2023;010102;\"x;\ny\"\n")
         zf.writestr("readme.txt", "not a table")
     with zipfile.ZipFile(os.path.join(path, "renamu_2024.zip"), "w") as zf:
         zf.writestr("data/renamu_2024.csv", "Ubigeo;P33;Año\n150101;z;2024\n")
