@@ -48,14 +48,15 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
     raw = RawTables(spark, raw_dir)
     written: list[Written] = []
 
-    def write(namespace: str, name: str, df: DataFrame, partition_by=()) -> DataFrame:
+    def write(namespace: str, name: str, df: DataFrame, partition_by=(), sort_within=()) -> DataFrame:
         path = table_path(root, namespace, name)
-        rows = publish_table(df, path, name, key=TABLE_KEYS.get(name, ()), partition_by=partition_by)
+        rows = publish_table(df, path, name, key=TABLE_KEYS.get(name, ()), partition_by=partition_by,
+                             sort_within=sort_within)
         register(spark, namespace, name, path)
         written.append(Written(name, namespace, path, rows))
         return spark.read.parquet(path).select(*df.columns)
 
-    revenue = write("silver", "silver_revenue", silver.silver_revenue(raw.revenue_lines), ["ANO_DOC"])
+    revenue = write("silver", "silver_revenue", silver.silver_revenue(raw.revenue_lines), ["ANO_DOC"], ["UBIGEO"])
     tax = write("silver", "silver_property_tax",
                 silver.silver_property_tax(raw.tax_statistics, raw.tax_forms, raw.entity_status, config))
     census = write("silver", "silver_census", silver.silver_census(raw.municipal_census))

@@ -56,14 +56,15 @@ def with_csv_position(df: DataFrame, name: str = POSITION) -> DataFrame:
 
     Files are ordered by path and splits by start offset.  Per split, the row
     count and the first sequence number are aggregated (one row per split), a
-    running sum over those few rows gives each split's offset, and a broadcast
-    join adds ``offset + (sequence - first sequence)`` to every row.
+    running sum over those rows gives each split's offset, and a join (broadcast
+    by Spark while the split count is small) adds ``offset + (sequence - first
+    sequence)`` to every row.
     """
     splits = df.groupBy(_FILE, _SPLIT).agg(F.count(F.lit(1)).alias("_n"), F.min(_SEQ).alias("_first"))
     ordered = Window.orderBy(_FILE, _SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(_FILE, _SPLIT, "_first",
                             F.coalesce(F.sum("_n").over(ordered), F.lit(0)).cast("long").alias("_offset"))
-    return (df.join(F.broadcast(offsets), [_FILE, _SPLIT])
+    return (df.join(offsets, [_FILE, _SPLIT])
             .withColumn(name, (F.col("_offset") + F.col(_SEQ) - F.col("_first")).cast("long"))
             .drop(_FILE, _SPLIT, _SEQ, "_first", "_offset"))
 
