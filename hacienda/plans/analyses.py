@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hacienda.config import DEFAULT_CONFIG, Config
-from hacienda.functions.columns import MONEY, flag, safe_ratio
+from hacienda.functions.columns import MONEY, assert_rows, flag, safe_ratio
 from hacienda.plans.gold import own_median
 
 WIDE_MONEY = "decimal(38,2)"
@@ -375,36 +374,53 @@ MODEL_FEATURES = ("PCT_PERSONAL_TRIBUTARIO", "PCT_PERSONAL_NOMBRADO", "CANTIDAD_
                   "tax_office", "PCT_CANON")
 
 
-def _solve_normal_equations(names: Sequence[str], terms: Sequence[str]):
-    """mapInPandas function: solve X'X b = X'y from one row of summed cross-products."""
-    p = len(names)
-
-    def solve(batches):
-        import pandas as pd
+def _solve_spd(moments: DataFrame, names: Sequence[str], terms: Sequence[str], tolerance: float = 1e-10) -> DataFrame:
+    """Solve X'X b = X'y from the one-row moments with Cholesky, as Spark expressions.
 
-        for pdf in batches:
-            for _, m in pdf.iterrows():
-                n = int(m["n"])
-                xtx = np.zeros((p, p))
-                for i, a in enumerate(names):
-                    for j in range(i, p):
-                        v = m[f"{a}_{names[j]}"]
-                        xtx[i, j] = xtx[j, i] = 0.0 if pd.isna(v) else float(v)
-                xty = np.array([0.0 if pd.isna(m[f"{a}_y"]) else float(m[f"{a}_y"]) for a in names])
-                if n < p or np.linalg.matrix_rank(xtx) < p:
-                    raise ValueError(f"compliance_staffing_model: rank-deficient design ({n} rows)")
-                beta = np.linalg.solve(xtx, xty)
-                yield pd.DataFrame({"term": list(terms), "coefficient": beta.astype(float), "rows": [n] * p})
+    X'X is symmetric positive semi-definite, so the factorisation needs no
+    pivoting: each step is one projection over the single row, referring to
+    the previous step's columns by name.  A pivot that is not positive
+    (relative to the largest diagonal entry) means a rank-deficient design
+    and fails the job; divisions are NULL-safe so that check is the only
+    failure whatever order Catalyst evaluates the steps in.
+    """
+    p = len(names)
 
-    return solve
+    def a(i, j):
+        i, j = min(i, j), max(i, j)
+        return F.col(f"{names[i]}_{names[j]}")
+
+    scale = F.greatest(*[a(i, i) for i in range(p)])
+    df = moments.withColumn("_scale", scale)
+    for j in range(p):
+        pivot = a(j, j) - sum((F.col(f"_l{j}{k}") * F.col(f"_l{j}{k}") for k in range(j)), F.lit(0.0))
+        df = df.withColumn(f"_d{j}", pivot)
+        df = assert_rows(df, ~(F.col(f"_d{j}") > F.col("_scale") * tolerance),
+                         F.concat(F.lit("compliance_staffing_model: rank-deficient design ("),
+                                  F.col("n").cast("string"), F.lit(" rows)")))
+        df = df.withColumn(f"_l{j}{j}", F.sqrt(F.col(f"_d{j}")))
+        df = df.withColumns({
+            f"_l{i}{j}": F.try_divide(
+                a(i, j) - sum((F.col(f"_l{i}{k}") * F.col(f"_l{j}{k}") for k in range(j)), F.lit(0.0)),
+                F.col(f"_l{j}{j}")) for i in range(j + 1, p)})
+    for i in range(p):
+        df = df.withColumn(f"_z{i}", F.try_divide(F.col(f"{names[i]}_y") - sum(
+            (F.col(f"_l{i}{k}") * F.col(f"_z{k}") for k in range(i)), F.lit(0.0)), F.col(f"_l{i}{i}")))
+    for i in reversed(range(p)):
+        df = df.withColumn(f"_b{i}", F.try_divide(F.col(f"_z{i}") - sum(
+            (F.col(f"_l{k}{i}") * F.col(f"_b{k}") for k in range(i + 1, p)), F.lit(0.0)), F.col(f"_l{i}{i}")))
+    coefficients = F.array(*[F.struct(F.lit(t).alias("term"), F.col(f"_b{i}").alias("coefficient"))
+                             for i, t in enumerate(terms)])
+    return df.select(F.inline(coefficients), F.col("n").alias("rows"))
 
 
 def compliance_staffing_model(structure: DataFrame) -> DataFrame:
     """Ordinary least squares of compliance on staffing, office, instruments and royalties.
 
     The cross-products X'X and X'y are summed in one distributed aggregate (27
-    numbers, whatever the row count); a one-row ``mapInPandas`` step solves
-    the 6x6 normal equations.  A rank-deficient design fails the job.
+    numbers, whatever the row count) and the 6x6 normal equations are solved
+    on that one row by a Cholesky factorisation written as Spark expressions.
+    A rank-deficient design fails the job.
     """
     rows = structure.where(
         F.col("TIENE_DATO_PREDIAL") & ~F.col("FLAG_CUMPLIMIENTO_ATIPICO")
@@ -419,11 +435,11 @@ def compliance_staffing_model(structure: DataFrame) -> DataFrame:
         F.col("PCT_CANON").cast("double").alias("x5"),
     ).withColumn("x0", F.lit(1.0))
     xs = ["x0", "x1", "x2", "x3", "x4", "x5"]
-    sums = [F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for i, a in enumerate(xs) for b in xs[i:]]
-    sums += [F.sum(F.col(a) * F.col("y")).alias(f"{a}_y") for a in xs]
+    sums = [F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0)).alias(f"{a}_{b}")
+            for i, a in enumerate(xs) for b in xs[i:]]
+    sums += [F.coalesce(F.sum(F.col(a) * F.col("y")), F.lit(0.0)).alias(f"{a}_y") for a in xs]
     moments = rows.agg(F.count(F.lit(1)).alias("n"), *sums)
-    return moments.mapInPandas(_solve_normal_equations(xs, ["intercept", *MODEL_FEATURES]),
-                               "term string, coefficient double, rows bigint")
+    return _solve_spd(moments, xs, ["intercept", *MODEL_FEATURES])
 
 
 # ---------------------------------------------------------------- scorecard

@@ -9,7 +9,8 @@ from compare import as_multiset
 
 TABLES = ["silver_revenue", "silver_property_tax", "silver_census", "dim_location", "fiscal_autonomy",
           "territorial_distribution", "level_distribution", "tax_compliance", "revenue_potential",
-          "municipal_structure", "municipal_scorecard", "key_overlap", "duplicate_rows", "restatement_audit"]
+          "municipal_structure", "municipal_scorecard", "key_overlap", "duplicate_rows", "restatement_audit",
+          "compliance_staffing_model"]
 
 
 def _plan(df) -> str:
