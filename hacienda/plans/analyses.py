@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hacienda.config import DEFAULT_CONFIG, Config
-from hacienda.functions.columns import MONEY, assert_rows, flag, safe_ratio
+from hacienda.functions.columns import MONEY, flag, safe_ratio
 from hacienda.plans.gold import own_median
 
 WIDE_MONEY = "decimal(38,2)"
@@ -375,43 +375,38 @@ MODEL_FEATURES = ("PCT_PERSONAL_TRIBUTARIO", "PCT_PERSONAL_NOMBRADO", "CANTIDAD_
 
 
 def _solve_spd(moments: DataFrame, names: Sequence[str], terms: Sequence[str], tolerance: float = 1e-10) -> DataFrame:
-    """Solve X'X b = X'y from the one-row moments with Cholesky, as Spark expressions.
-
-    X'X is symmetric positive semi-definite, so the factorisation needs no
-    pivoting: each step is one projection over the single row, referring to
-    the previous step's columns by name.  A pivot that is not positive
-    (relative to the largest diagonal entry) means a rank-deficient design
-    and fails the job; divisions are NULL-safe so that check is the only
-    failure whatever order Catalyst evaluates the steps in.
+    """Solve X'X b = X'y from the one-row moments by Gauss-Jordan elimination in Spark.
+
+    The augmented matrix [X'X | X'y] is an ``array<array<double>>`` and the
+    elimination is one ``aggregate`` over the pivot indices, so the expression
+    stays the same size whatever the number of terms.  X'X is symmetric
+    positive semi-definite, so no pivoting is needed; a pivot that is not
+    positive relative to the largest diagonal entry means a rank-deficient
+    design and fails the job.
     """
     p = len(names)
 
     def a(i, j):
         i, j = min(i, j), max(i, j)
-        return F.col(f"{names[i]}_{names[j]}")
+        return F.col(f"{names[i]}_{names[j]}").cast("double")
 
+    augmented = F.array(*[F.array(*[a(i, j) for j in range(p)], F.col(f"{names[i]}_y").cast("double"))
+                          for i in range(p)])
     scale = F.greatest(*[a(i, i) for i in range(p)])
-    df = moments.withColumn("_scale", scale)
-    for j in range(p):
-        pivot = a(j, j) - sum((F.col(f"_l{j}{k}") * F.col(f"_l{j}{k}") for k in range(j)), F.lit(0.0))
-        df = df.withColumn(f"_d{j}", pivot)
-        df = assert_rows(df, ~(F.col(f"_d{j}") > F.col("_scale") * tolerance),
-                         F.concat(F.lit("compliance_staffing_model: rank-deficient design ("),
-                                  F.col("n").cast("string"), F.lit(" rows)")))
-        df = df.withColumn(f"_l{j}{j}", F.sqrt(F.col(f"_d{j}")))
-        df = df.withColumns({
-            f"_l{i}{j}": F.try_divide(
-                a(i, j) - sum((F.col(f"_l{i}{k}") * F.col(f"_l{j}{k}") for k in range(j)), F.lit(0.0)),
-                F.col(f"_l{j}{j}")) for i in range(j + 1, p)})
-    for i in range(p):
-        df = df.withColumn(f"_z{i}", F.try_divide(F.col(f"{names[i]}_y") - sum(
-            (F.col(f"_l{i}{k}") * F.col(f"_z{k}") for k in range(i)), F.lit(0.0)), F.col(f"_l{i}{i}")))
-    for i in reversed(range(p)):
-        df = df.withColumn(f"_b{i}", F.try_divide(F.col(f"_z{i}") - sum(
-            (F.col(f"_l{k}{i}") * F.col(f"_b{k}") for k in range(i + 1, p)), F.lit(0.0)), F.col(f"_l{i}{i}")))
-    coefficients = F.array(*[F.struct(F.lit(t).alias("term"), F.col(f"_b{i}").alias("coefficient"))
+    failure = F.concat(F.lit("compliance_staffing_model: rank-deficient design ("), F.col("n").cast("string"),
+                       F.lit(" rows)"))
+
+    def eliminate(m, k):
+        pivot_row = F.get(m, k)
+        pivot = F.get(pivot_row, k)
+        checked = F.when(~(pivot > scale * tolerance), F.raise_error(failure)).otherwise(pivot)
+        return F.transform(m, lambda row, i: F.transform(row, lambda v, j: F.when(
+            i == k, v / checked).otherwise(v - F.get(row, k) * F.get(pivot_row, j) / checked)))
+
+    solved = F.aggregate(F.sequence(F.lit(0), F.lit(p - 1)), augmented, eliminate)
+    coefficients = F.array(*[F.struct(F.lit(t).alias("term"), F.get(F.get(solved, i), p).alias("coefficient"))
                              for i, t in enumerate(terms)])
-    return df.select(F.inline(coefficients), F.col("n").alias("rows"))
+    return moments.select(F.inline(coefficients), F.col("n").alias("rows"))
 
 
 def compliance_staffing_model(structure: DataFrame) -> DataFrame:
@@ -419,8 +414,8 @@ def compliance_staffing_model(structure: DataFrame) -> DataFrame:
 
     The cross-products X'X and X'y are summed in one distributed aggregate (27
     numbers, whatever the row count) and the 6x6 normal equations are solved
-    on that one row by a Cholesky factorisation written as Spark expressions.
-    A rank-deficient design fails the job.
+    on that one row by an elimination written as Spark expressions.  A
+    rank-deficient design fails the job.
     """
     rows = structure.where(
         F.col("TIENE_DATO_PREDIAL") & ~F.col("FLAG_CUMPLIMIENTO_ATIPICO")
