@@ -42,10 +42,6 @@ def int_lenient(c: str | Column) -> Column:
     return col_of(c).try_cast("decimal(38,6)").try_cast("int")
 
 
-def int_strict(c: str | Column) -> Column:
-    return col_of(c).cast("int")
-
-
 def nonfinite_to_null(c: str | Column) -> Column:
     """Turn NaN and +/-infinity into NULL."""
     x = col_of(c)
@@ -130,11 +126,6 @@ def assert_rows(df, predicate: Column, message: str | Column):
     return df.where(F.when(predicate, F.raise_error(msg)).otherwise(F.lit(True)))
 
 
-def fail_when(predicate: Column, message: str | Column, value: Column) -> Column:
-    """``value``, but fail the running job when ``predicate`` holds for a row."""
-    msg = F.lit(message) if isinstance(message, str) else message
-    return F.when(predicate, F.raise_error(msg)).otherwise(value)
-
 
 def literal_table(spark, rows, schema):
     """A small constant relation built on the JVM (no Python worker involved).

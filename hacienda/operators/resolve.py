@@ -38,11 +38,6 @@ def latest_non_null(c: str, order: Sequence[str | Column]) -> Column:
     return F.max_by(x, F.when(x.isNotNull(), _ordering(order)))
 
 
-def first_by_order(c: str | Column, order: Sequence[str | Column]) -> Column:
-    """Aggregate: the value of ``c`` on the row with the smallest ``order``."""
-    return F.min_by(col_of(c), _ordering(order))
-
-
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                      payload: Sequence[str]) -> DataFrame:
     """Keep, for each key, the payload of its first row in ``order``.

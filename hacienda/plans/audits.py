@@ -513,7 +513,3 @@ def range_audit(autonomy: DataFrame, territorial: DataFrame, compliance: DataFra
     )
 
 
-def levels_found(revenue_lines: DataFrame) -> DataFrame:
-    """Government levels present in the raw lines, with row counts."""
-    return revenue_lines.groupBy("NIVEL_GOBIERNO_NOMBRE").agg(F.count(F.lit(1)).alias("rows"))
-

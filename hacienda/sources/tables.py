@@ -93,8 +93,12 @@ def with_file_order(df: DataFrame, name: str = POSITION) -> DataFrame:
     """Add a sortable table-order key ``struct(file path, row index)``.
 
     Cheaper than :func:`with_table_position` (no count pass) and enough for
-    tie-breaks, where only the relative order of rows matters.
+    tie-breaks, where only the relative order of rows matters.  A frame that
+    already carries the column (rows read from CSV, whose reader rebuilds the
+    position) is returned as it is.
     """
+    if name in df.columns:
+        return df
     return df.withColumn(
         name, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     )
