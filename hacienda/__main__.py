@@ -1,7 +1,7 @@
 """Command line: run one job, or rebuild every table.
 
     spark-submit -m hacienda refresh RAW_DIR [--warehouse DIR]
-    spark-submit -m hacienda run JOB RAW_DIR --out PATH [--format parquet]
+    spark-submit -m hacienda run JOB RAW_DIR --out PATH [--format parquet] [--from-warehouse DIR]
     python -m hacienda list
 
 The session comes from ``spark-submit`` (or a local one when run with
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("raw_dir")
     run.add_argument("--out", required=True)
     run.add_argument("--format", default="parquet")
+    run.add_argument("--from-warehouse", help="read the tables a refresh wrote there instead of recomputing them")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -49,7 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         jobs.full_refresh(spark, args.raw_dir, args.warehouse).show(truncate=False)
     else:
-        getattr(jobs, args.job)(spark, args.raw_dir).write.mode("overwrite").format(args.format).save(args.out)
+        layers = None
+        if args.from_warehouse:
+            from hacienda.plans.layers import WrittenLayers
+
+            layers = WrittenLayers(spark, args.from_warehouse, args.raw_dir)
+        job = getattr(jobs, args.job)
+        result = job(spark, args.raw_dir, layers=layers) if layers is not None else job(spark, args.raw_dir)
+        result.write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
 

@@ -77,3 +77,69 @@ class Layers:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+class WrittenLayers(Layers):
+    """The same tables, read from where :func:`hacienda.plans.refresh.full_refresh` wrote them.
+
+    Reports built on these read one materialised table each instead of
+    recomputing every layer from the raw files, which is how they should run
+    over large landings: the refresh pays for the heavy layers once.
+    """
+
+    SILVER = ("silver_revenue", "silver_property_tax", "silver_census")
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, raw_dir: str | None = None,
+                 config: Config = DEFAULT_CONFIG):
+        super().__init__(spark, raw_dir or "", config)
+        self.root = warehouse_dir.rstrip("/")
+
+    def written(self, name: str) -> DataFrame:
+        namespace = "silver" if name in self.SILVER else "gold"
+        return self.spark.read.parquet(f"{self.root}/{namespace}/{name}")
+
+    @cached_property
+    def silver_revenue(self) -> DataFrame:
+        from hacienda.plans.silver import SILVER_REVENUE_COLUMNS
+
+        return self.written("silver_revenue").select(*SILVER_REVENUE_COLUMNS)
+
+    @cached_property
+    def silver_property_tax(self) -> DataFrame:
+        return self.written("silver_property_tax")
+
+    @cached_property
+    def silver_census(self) -> DataFrame:
+        return self.written("silver_census")
+
+    @cached_property
+    def dim_revenue_class(self) -> DataFrame:
+        return self.written("dim_revenue_class")
+
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return self.written("dim_location")
+
+    @cached_property
+    def fiscal_autonomy(self) -> DataFrame:
+        return self.written("fiscal_autonomy")
+
+    @cached_property
+    def territorial_distribution(self) -> DataFrame:
+        return self.written("territorial_distribution")
+
+    @cached_property
+    def level_distribution(self) -> DataFrame:
+        return self.written("level_distribution")
+
+    @cached_property
+    def tax_compliance(self) -> DataFrame:
+        return self.written("tax_compliance")
+
+    @cached_property
+    def revenue_potential(self) -> DataFrame:
+        return self.written("revenue_potential")
+
+    @cached_property
+    def municipal_structure(self) -> DataFrame:
+        return self.written("municipal_structure")

@@ -171,3 +171,21 @@ def test_group_max_rows_keeps_every_row_of_the_latest_round(spark):
                                "k int, y int, p int, v string")
     got = sorted(r["v"] for r in group_max_rows(df, ["k"], ["y", "p"]).collect())
     assert got == ["b", "c", "d"]
+
+
+def test_written_layers_equal_computed_layers(spark, sf001, scratch_dir):
+    from compare import as_multiset
+    from hacienda.plans import analyses
+    from hacienda.plans.layers import Layers, WrittenLayers
+
+    warehouse = os.path.join(scratch_dir, "wh")
+    jobs.full_refresh(spark, sf001, warehouse)
+    computed, written = Layers(spark, sf001), WrittenLayers(spark, warehouse)
+    for name in ("silver_property_tax", "fiscal_autonomy", "tax_compliance", "revenue_potential",
+                 "municipal_structure", "dim_location", "territorial_distribution"):
+        a, b = computed.table(name), written.table(name)
+        assert a.columns == b.columns
+        assert as_multiset([tuple(r) for r in a.collect()]) == as_multiset([tuple(r) for r in b.collect()])
+    summary = analyses.autonomy_summary(written.fiscal_autonomy).collect()
+    assert as_multiset([tuple(r) for r in summary]) == as_multiset(
+        [tuple(r) for r in analyses.autonomy_summary(computed.fiscal_autonomy).collect()])
