@@ -189,3 +189,27 @@ def test_written_layers_equal_computed_layers(spark, sf001, scratch_dir):
     summary = analyses.autonomy_summary(written.fiscal_autonomy).collect()
     assert as_multiset([tuple(r) for r in summary]) == as_multiset(
         [tuple(r) for r in analyses.autonomy_summary(computed.fiscal_autonomy).collect()])
+
+
+def test_revenue_stream_fails_a_batch_with_a_non_numeric_amount(spark, sf001, scratch_dir):
+    raw = read_raw(spark, sf001, "revenue_lines")
+    landing = os.path.join(scratch_dir, "landing_bad")
+    raw.limit(5).coalesce(1).write.parquet(f"{landing}/chunk-00000")
+    # Deliberately corrupted amount text, made up for the test.
+    local = raw.where(F.col("NIVEL_GOBIERNO_NOMBRE") == "GOBIERNOS LOCALES").limit(1)
+    local.withColumn("MONTO_PIA", F.lit("1.234,50")).coalesce(1).write.parquet(f"{landing}/chunk-00001")
+    with pytest.raises(Exception):
+        ingest_revenue_stream(spark, landing, raw.schema, os.path.join(scratch_dir, "silver"),
+                              os.path.join(scratch_dir, "ck"))
+
+
+def test_refresh_stops_at_the_failing_table_and_keeps_earlier_ones(spark, scratch_dir):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    warehouse = os.path.join(scratch_dir, "wh")
+    with pytest.raises(Exception, match="dim_location"):
+        jobs.full_refresh(spark, odd, warehouse)
+    assert os.path.isdir(os.path.join(warehouse, "silver", "silver_revenue"))
+    assert os.path.isdir(os.path.join(warehouse, "gold", "dim_revenue_class"))
+    assert not os.path.exists(os.path.join(warehouse, "gold", "dim_location"))
