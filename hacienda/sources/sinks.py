@@ -66,15 +66,17 @@ def publish_table(df: DataFrame, path: str, name: str, key: Sequence[str] = (),
     """Check a table's constraints, then replace the Parquet dataset at ``path``.
 
     The check is one aggregate over the key columns only (Parquet and Catalyst
-    prune the rest); any violation raises before the old table is touched.
+    prune the rest); any violation raises before the old table is touched.  A
+    table with neither key nor required columns is written without that pass.
     ``sort_within`` orders rows inside each task's files (no shuffle), which
     tightens Parquet min/max statistics on those columns for later filters.
     Returns the number of rows written.
     """
-    found = count_violations(df, key, required)
-    bad = {k: v for k, v in found.items() if v}
-    if bad:
-        raise ConstraintViolation(f"{name}: constraint violations {bad}; table not replaced")
+    if key or required:
+        found = count_violations(df, key, required)
+        bad = {k: v for k, v in found.items() if v}
+        if bad:
+            raise ConstraintViolation(f"{name}: constraint violations {bad}; table not replaced")
     out = df.sortWithinPartitions(*partition_by, *sort_within) if sort_within else df
     writer = out.write.mode("overwrite")
     if partition_by:
