@@ -67,6 +67,7 @@ def concat_key(*parts: str | Column) -> Column:
 
 
 def key_prefix(c: str | Column, n: int) -> Column:
+    """The first ``n`` characters of a code (province 4, department 2)."""
     return F.substring(col_of(c), 1, n)
 
 

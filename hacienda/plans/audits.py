@@ -58,6 +58,7 @@ def key_format(df: DataFrame, source: str, key: str = "UBIGEO") -> DataFrame:
 
 
 def key_format_check(sources: dict[str, DataFrame]) -> DataFrame:
+    """Code-format counts of each named source, one row per source."""
     out = None
     for name, df in sources.items():
         part = key_format(df, name)
@@ -68,6 +69,7 @@ def key_format_check(sources: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------- null counts
 
 def null_counts(df: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
+    """NULL count of each of ``columns``, as one long (source, column, count) report."""
     wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     return _long(wide, [], columns, "column_name", "null_count").select(
         F.lit(source).alias("source"), "column_name", "null_count")
@@ -75,6 +77,7 @@ def null_counts(df: DataFrame, source: str, columns: Sequence[str]) -> DataFrame
 
 def null_count_report(silver_revenue: DataFrame, silver_property_tax: DataFrame,
                       silver_census: DataFrame) -> DataFrame:
+    """NULL counts of the numeric columns of the three clean sources."""
     return (null_counts(silver_revenue, "silver_revenue", ["MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO"])
             .unionByName(null_counts(silver_property_tax, "silver_property_tax", list(TAX_AMOUNT_COLUMNS)))
             .unionByName(null_counts(silver_census, "silver_census", list(CENSUS_COUNT_COLUMNS))))
@@ -83,6 +86,7 @@ def null_count_report(silver_revenue: DataFrame, silver_property_tax: DataFrame,
 # ---------------------------------------------------------- predicate rates
 
 def predicate_rates(df: DataFrame, source: str, checks: dict[str, Column]) -> DataFrame:
+    """Matches and share of rows for each named predicate, in one pass over ``df``."""
     wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(p).alias(n) for n, p in checks.items()])
     long = _long(wide, ["_rows"], list(checks), "check", "matches")
     return long.select(F.lit(source).alias("source"), "check", "matches",
@@ -91,6 +95,7 @@ def predicate_rates(df: DataFrame, source: str, checks: dict[str, Column]) -> Da
 
 def predicate_rate_report(silver_revenue: DataFrame, silver_property_tax: DataFrame, fee_marked: DataFrame,
                           silver_census: DataFrame) -> DataFrame:
+    """Suspect conditions of the clean sources and the fee rows of the tax input."""
     return (
         predicate_rates(silver_revenue, "silver_revenue", {"negative_collected": F.col("MONTO_RECAUDADO") < 0})
         .unionByName(predicate_rates(silver_property_tax, "silver_property_tax", {
@@ -147,6 +152,7 @@ def value_domain_check(revenue_lines: DataFrame, silver_revenue: DataFrame) -> D
 # ----------------------------------------------------------- class lookup
 
 def class_fallback_breakdown(silver_property_tax: DataFrame) -> DataFrame:
+    """How the forward class lookup matched: same year, +1, +2 or never; all four outcomes."""
     offset = F.col("ANO_CLASIFICACION") - F.col("ANO_ESTADISTICA")
     wide = silver_property_tax.agg(
         F.count(F.lit(1)).alias("_total"),
@@ -188,6 +194,7 @@ def row_funnel(revenue_lines: DataFrame, silver_revenue: DataFrame, tax_statisti
 
 
 def rows_per_year(silver_revenue: DataFrame, silver_property_tax: DataFrame, silver_census: DataFrame) -> DataFrame:
+    """Rows per year of each clean source, in source and year order."""
     def per(df, source, year):
         return df.groupBy(F.col(year).cast("int").alias("year")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(source).alias("source"), "year", "rows")
@@ -215,6 +222,7 @@ def key_violations(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
 
 
 def required_violations(df: DataFrame, table: str, required: Sequence[str]) -> DataFrame:
+    """Rows with a NULL in any required column."""
     any_null = F.lit(False)
     for c in required:
         any_null = any_null | F.col(c).isNull()

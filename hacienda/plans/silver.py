@@ -146,6 +146,7 @@ def candidate_order() -> list:
 
 
 def identity_order() -> list:
+    """Ordering of identity values: latest round, then table order (no fee priority)."""
     return [F.col("ANO_APLICACION"), F.col("PERIODO"), F.col(POSITION)]
 
 
@@ -174,6 +175,7 @@ def resolve_tax_records(marked: DataFrame) -> DataFrame:
 
 
 def with_compliance_flags(df: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Compliance ratio (NULL for zero issuance), atypical-ratio and low-issuance flags."""
     issued = F.col("MON_EMISIONPREDIAL_AFECTO")
     ratio = safe_ratio(F.col("MON_RECAUDACTUAL_ORDIN") + F.col("MON_RECAUDACTUAL_COAC"), issued)
     return df.withColumn("CUMPLIMIENTO_META_PREDIAL", ratio).withColumns({

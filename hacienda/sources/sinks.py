@@ -33,6 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """The session's warehouse folder, where the refresh writes its tables."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
@@ -176,6 +177,7 @@ def jdbc_replace(df: DataFrame, url: str, table: str, column_types: Sequence[tup
 
 
 def jdbc_count(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> int:
+    """Rows of a database table, counted by the database."""
     q = f"SELECT COUNT(*) AS N FROM {table}"
     row = spark.read.format("jdbc").option("url", url).option("query", q).options(**(properties or {})).load().first()
     return int(row[0])

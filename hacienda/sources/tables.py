@@ -56,6 +56,7 @@ RAW_SCHEMAS = {
 
 
 def raw_path(raw_dir: str, name: str) -> str:
+    """Where a raw table lives inside a landing directory."""
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
