@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from hacienda.config import DEFAULT_CONFIG, Config
 from hacienda.plans.silver import (
@@ -27,15 +28,16 @@ from hacienda.plans.silver import (
     with_compliance_flags,
 )
 from hacienda.sources.sinks import VersionedTable, upsert
-from hacienda.streaming.revenue import read_landed
+from hacienda.streaming.revenue import AVAILABLE_NOW, read_landed
 
 KEY = ["SEC_EJEC", "ANO_ESTADISTICA"]
 
 
-def merge_property_tax_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, tax_forms: DataFrame,
-                              entity_status: DataFrame, table_root: str, checkpoint_dir: str,
-                              config: Config = DEFAULT_CONFIG, files_per_batch: int = 1) -> DataFrame:
-    """Upsert restated figures into the entity-year table; return its latest version."""
+def start_property_tax_merge(spark: SparkSession, landing_dir: str, schema: T.StructType, tax_forms: DataFrame,
+                             entity_status: DataFrame, table_root: str, checkpoint_dir: str,
+                             config: Config = DEFAULT_CONFIG, files_per_batch: int = 1,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Start upserting restated figures into the versioned table; returns the running query."""
     stream = read_landed(spark, landing_dir, schema, files_per_batch)
     records = resolve_tax_records(mark_fee_rows(annual_tax_rows(stream, config), tax_forms))
     table = VersionedTable(spark, table_root)
@@ -45,7 +47,14 @@ def merge_property_tax_stream(spark: SparkSession, landing_dir: str, schema: T.S
         previous = table.read(batch_id - 1, updated.schema) if batch_id > 0 else spark.createDataFrame([], updated.schema)
         table.write(upsert(previous, updated, KEY), batch_id)
 
-    query = (records.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.latest()
+    return (records.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def merge_property_tax_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, tax_forms: DataFrame,
+                              entity_status: DataFrame, table_root: str, checkpoint_dir: str,
+                              config: Config = DEFAULT_CONFIG, files_per_batch: int = 1) -> DataFrame:
+    """Upsert restated figures into the entity-year table; return its latest version."""
+    start_property_tax_merge(spark, landing_dir, schema, tax_forms, entity_status, table_root, checkpoint_dir,
+                             config, files_per_batch).awaitTermination()
+    return VersionedTable(spark, table_root).latest()

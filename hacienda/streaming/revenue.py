@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from hacienda.plans import gold
 from hacienda.plans.silver import SILVER_REVENUE_COLUMNS, clean_revenue_lines
 
+AVAILABLE_NOW = {"availableNow": True}
+
 # Bits left for Spark's per-batch row id (partition index and row number); the
 # batch id fills the bits above, so ids stay unique across batches.
 ROW_ID_BITS = 44
@@ -27,6 +30,25 @@ def read_landed(spark: SparkSession, landing_dir: str, schema: T.StructType, fil
             .option("recursiveFileLookup", "true").parquet(landing_dir))
 
 
+def start_revenue_ingest(spark: SparkSession, landing_dir: str, schema: T.StructType, silver_dir: str,
+                         checkpoint_dir: str, files_per_batch: int = 1,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Start cleaning landed revenue lines into ``silver_dir``; returns the running query.
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` arguments, for example
+    ``{"processingTime": "5 minutes"}`` for a job that keeps running.
+    """
+    cleaned = clean_revenue_lines(read_landed(spark, landing_dir, schema, files_per_batch))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        row_id = F.lit(batch_id).cast("long") * F.lit(1 << ROW_ID_BITS) + F.monotonically_increasing_id()
+        out = batch.select(row_id.alias("ID_INGRESO"), *SILVER_REVENUE_COLUMNS[1:])
+        out.write.mode("overwrite").parquet(f"{silver_dir}/batch={batch_id}")
+
+    return (cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 def ingest_revenue_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, silver_dir: str,
                           checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Clean every landed revenue line into the silver dataset; return the dataset.
@@ -34,17 +56,22 @@ def ingest_revenue_stream(spark: SparkSession, landing_dir: str, schema: T.Struc
     A line with a non-numeric amount fails its batch (and the query); the
     batch is retried from the checkpoint when the job is started again.
     """
+    start_revenue_ingest(spark, landing_dir, schema, silver_dir, checkpoint_dir, files_per_batch).awaitTermination()
+    return spark.read.parquet(silver_dir).select(*SILVER_REVENUE_COLUMNS)
+
+
+def start_fiscal_autonomy(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,
+                          checkpoint_dir: str, revenue_classes: DataFrame, files_per_batch: int = 1,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the fiscal-autonomy table at ``table_dir`` current; returns the running query."""
     cleaned = clean_revenue_lines(read_landed(spark, landing_dir, schema, files_per_batch))
+    sums = gold.autonomy_sums(cleaned, revenue_classes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        row_id = F.lit(batch_id).cast("long") * F.lit(1 << ROW_ID_BITS) + F.monotonically_increasing_id()
-        out = batch.select(row_id.alias("ID_INGRESO"), *SILVER_REVENUE_COLUMNS[1:])
-        out.write.mode("overwrite").parquet(f"{silver_dir}/batch={batch_id}")
+        gold.autonomy_ratios(batch).write.mode("overwrite").parquet(table_dir)
 
-    query = (cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(silver_dir).select(*SILVER_REVENUE_COLUMNS)
+    return (sums.writeStream.outputMode("complete").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def stream_fiscal_autonomy(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,
@@ -56,13 +83,6 @@ def stream_fiscal_autonomy(spark: SparkSession, landing_dir: str, schema: T.Stru
     turned into ratios and flags and replaces the table, so every group
     touched is recomputed and the final table equals the batch one.
     """
-    cleaned = clean_revenue_lines(read_landed(spark, landing_dir, schema, files_per_batch))
-    sums = gold.autonomy_sums(cleaned, revenue_classes)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        gold.autonomy_ratios(batch).write.mode("overwrite").parquet(table_dir)
-
-    query = (sums.writeStream.outputMode("complete").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_fiscal_autonomy(spark, landing_dir, schema, table_dir, checkpoint_dir, revenue_classes,
+                          files_per_batch).awaitTermination()
     return spark.read.parquet(table_dir)
