@@ -699,6 +699,58 @@ HAVING COUNT(*) > 1 OR NOT covered OR PREFIJO_UBIGEO IS NULL"""),
 })
 
 
+_relation("tax_amount_candidates", ("tax_fee_rows",), f"""
+SELECT SEC_EJEC, ANO_ESTADISTICA, ANO_APLICACION, PERIODO, fee, pos, amount_column, value
+FROM tax_fee_rows UNPIVOT (value FOR amount_column IN ({', '.join(_AMOUNTS)}))
+WHERE value <> 0""")
+
+_relation("tax_round_values", ("tax_amount_candidates",), """
+SELECT SEC_EJEC, ANO_ESTADISTICA, amount_column, ANO_APLICACION, PERIODO,
+       arg_max(value, CAST(CASE WHEN fee THEN 0 ELSE 1 END AS BIGINT) * 1000000000 + pos) AS best,
+       arg_max(value, pos) FILTER (WHERE fee) AS fee_value,
+       arg_max(value, pos) FILTER (WHERE NOT fee) AS tax_value,
+       row_number() OVER (PARTITION BY SEC_EJEC, ANO_ESTADISTICA, amount_column
+                          ORDER BY ANO_APLICACION DESC, PERIODO DESC) AS recency
+FROM tax_amount_candidates GROUP BY SEC_EJEC, ANO_ESTADISTICA, amount_column, ANO_APLICACION, PERIODO""")
+
+REPORT_SQL.update({
+    # Latest restatements a thousand times off the previous round.
+    "restatement_audit": _report(("tax_round_values",), """
+WITH pair AS (
+  SELECT SEC_EJEC, ANO_ESTADISTICA, amount_column,
+         MAX(best) FILTER (WHERE recency = 2) AS earlier_value, MAX(best) FILTER (WHERE recency = 1) AS latest_value
+  FROM tax_round_values WHERE recency <= 2 GROUP BY ALL)
+SELECT CAST(SEC_EJEC AS VARCHAR) AS SEC_EJEC, CAST(ANO_ESTADISTICA AS INTEGER) AS ANO_ESTADISTICA, amount_column,
+       earlier_value, latest_value, abs(CAST(earlier_value AS DOUBLE)) / abs(CAST(latest_value AS DOUBLE)) AS factor
+FROM pair
+WHERE earlier_value IS NOT NULL AND latest_value IS NOT NULL
+  AND (abs(CAST(earlier_value AS DOUBLE)) / abs(CAST(latest_value AS DOUBLE)) >= 1000
+       OR abs(CAST(earlier_value AS DOUBLE)) / abs(CAST(latest_value AS DOUBLE)) <= 0.001)"""),
+    # Latest rounds where a fee form and a tax form disagreed and the tax value was kept.
+    "fee_form_tiebreaks": _report(("tax_round_values",), """
+SELECT CAST(SEC_EJEC AS VARCHAR) AS SEC_EJEC, CAST(ANO_ESTADISTICA AS INTEGER) AS ANO_ESTADISTICA, amount_column,
+       best AS kept_value, fee_value
+FROM tax_round_values
+WHERE recency = 1 AND fee_value IS NOT NULL AND tax_value IS NOT NULL AND fee_value <> best"""),
+    # One wide row per district-year from the four analytic tables.
+    "municipal_scorecard": _report(("fiscal_autonomy", "tax_compliance", "revenue_potential", "municipal_structure",
+                                    "dim_location"), """
+WITH keys AS (
+  SELECT UBIGEO, ANO FROM fiscal_autonomy UNION SELECT UBIGEO, ANO FROM tax_compliance
+  UNION SELECT UBIGEO, ANO FROM revenue_potential UNION SELECT UBIGEO, ANO FROM municipal_structure)
+SELECT k.UBIGEO, k.ANO, d.MACRO_REGION, f.RATIO_AUTONOMIA, f.MONTO_TOTAL_SIN_DEUDA, t.MUNICIPIO_ETIQUETA,
+       t.CLASIFICACION, t.CUMPLIMIENTO_META_PREDIAL, t.FLAG_CUMPLIMIENTO_ATIPICO, p.P75_CUMPLIMIENTO_GRUPO,
+       p.POTENCIAL_NO_APROVECHADO, m.PERSONAL_TOTAL, m.TIENE_AREA_TRIBUTARIA, m.CANTIDAD_INSTRUMENTOS_GESTION,
+       f.UBIGEO IS NOT NULL AS in_autonomy, t.UBIGEO IS NOT NULL AS in_compliance, m.UBIGEO IS NOT NULL AS in_structure
+FROM keys k
+LEFT JOIN fiscal_autonomy f ON f.UBIGEO = k.UBIGEO AND f.ANO = k.ANO
+LEFT JOIN tax_compliance t ON t.UBIGEO = k.UBIGEO AND t.ANO = k.ANO
+LEFT JOIN revenue_potential p ON p.UBIGEO = k.UBIGEO AND p.ANO = k.ANO
+LEFT JOIN municipal_structure m ON m.UBIGEO = k.UBIGEO AND m.ANO = k.ANO
+LEFT JOIN dim_location d ON d.PREFIJO_UBIGEO = substr(k.UBIGEO, 1, 4)"""),
+})
+
+
 def all_sql() -> dict[str, str]:
     """Every statement, tables and reports, by query name."""
     return {**core_sql(), **REPORT_SQL}
