@@ -42,3 +42,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf01, name):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("name,partial", [("fiscal_autonomy", "partial_sum"), ("territorial_distribution", "partial_sum"),
+                                          ("silver_property_tax", "partial_max_by"),
+                                          ("duplicate_rows", "partial_count"), ("dim_location", "partial_count")])
+def test_hot_keys_are_reduced_before_the_shuffle(spark, sf001, name, partial):
+    """Aggregates over keys that may hold a large share of the rows run a map-side partial step."""
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert partial in plan
+    first_exchange = plan.find("Exchange hashpartitioning")
+    assert first_exchange == -1 or plan.find(partial, first_exchange) > first_exchange
