@@ -55,3 +55,33 @@ def test_latest_nonzero_and_first_row_match_brute_force(spark):
     assert latest == expected_latest
     first = {r["k"]: r["v"] for r in dedup_keep_first(df, ["k"], ["pos"], ["v"]).collect()}
     assert first == expected_first
+
+
+def test_duplicate_sets_larger_than_a_chunk_keep_every_member(spark):
+    from collections import Counter
+
+    from hacienda.plans.audits import duplicate_rows
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(60):
+        rows += [(i % 7, f"u{i % 5}", rng.choice([None, "a", "b"]))] * rng.randint(1, 9)
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "x int, u string, t string").withColumn("ID_INGRESO", F.monotonically_increasing_id())
+    counts = Counter(rows)
+    expected = Counter({(*k, n): n for k, n in counts.items() if n > 1})
+    got = Counter(tuple(r) for r in duplicate_rows(df, chunk=3).select("x", "u", "t", "copies").collect())
+    assert got == expected
+
+
+def test_table_position_is_dense_across_files(spark, scratch_dir):
+    import os
+
+    from hacienda.sources.tables import POSITION, with_table_position
+
+    path = os.path.join(scratch_dir, "multi")
+    spark.range(0, 1000).repartitionByRange(4, "id").sortWithinPartitions("id").write.parquet(path)
+    positioned = with_table_position(spark.read.parquet(path))
+    rows = positioned.select("id", POSITION).collect()
+    assert sorted(r[POSITION] for r in rows) == list(range(1000))
+    assert all(r["id"] == r[POSITION] for r in rows)
