@@ -85,3 +85,26 @@ def test_table_position_is_dense_across_files(spark, scratch_dir):
     rows = positioned.select("id", POSITION).collect()
     assert sorted(r[POSITION] for r in rows) == list(range(1000))
     assert all(r["id"] == r[POSITION] for r in rows)
+
+
+def test_csv_position_is_dense_when_files_are_split(spark, scratch_dir):
+    import os
+
+    from hacienda.sources.csv import read_csv_layouts, with_csv_position
+    from hacienda.sources.tables import POSITION
+
+    paths = []
+    for f in range(3):
+        path = os.path.join(scratch_dir, f"part{f}.csv")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("n,txt\n" + "".join(f"{f * 5000 + i},row {i}\n" for i in range(5000)))
+        paths.append(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = with_csv_position(read_csv_layouts(spark, paths, multiline=False))
+        assert df.rdd.getNumPartitions() > 3
+        rows = df.select(F.col("n").cast("long").alias("n"), POSITION).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r[POSITION] for r in rows) == list(range(15000))
+    assert all(r["n"] == r[POSITION] for r in rows)
