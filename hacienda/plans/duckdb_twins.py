@@ -751,6 +751,37 @@ LEFT JOIN dim_location d ON d.PREFIJO_UBIGEO = substr(k.UBIGEO, 1, 4)"""),
 })
 
 
+_KEYED_TABLES = (
+    ("silver_property_tax", ("ANO_ESTADISTICA", "SEC_EJEC")),
+    ("silver_census", ("ANO", "UBIGEO")),
+    ("dim_location", ("PREFIJO_UBIGEO",)),
+    ("revenue_classes", ("RUBRO_NOMBRE",)),
+    ("fiscal_autonomy", ("UBIGEO", "ANO")),
+    ("tax_compliance", ("UBIGEO", "ANO")),
+    ("revenue_potential", ("UBIGEO", "ANO")),
+    ("municipal_structure", ("UBIGEO", "ANO")),
+    ("territorial_distribution", ("MACRO_REGION", "NOMBRE_DEPARTAMENTO", "NIVEL_GOBIERNO_NOMBRE", "ANO")),
+    ("level_distribution", ("NIVEL_GOBIERNO_NOMBRE", "ANO")),
+)
+
+
+def _key_checks(relation: str, key: tuple[str, ...]) -> str:
+    name = "dim_revenue_class" if relation == "revenue_classes" else relation
+    cols = ", ".join(key)
+    any_null = " OR ".join(f"{c} IS NULL" for c in key)
+    return f"""SELECT '{name}' AS table_name, 'repeated_key' AS "check",
+       (SELECT COUNT(*) FROM (SELECT {cols} FROM {relation} GROUP BY {cols} HAVING COUNT(*) > 1)) AS violations
+UNION ALL SELECT '{name}', 'null_key', (SELECT COUNT(*) FROM {relation} WHERE {any_null})"""
+
+
+REPORT_SQL["constraint_check"] = _report(
+    ("silver_revenue", *[t for t, _ in _KEYED_TABLES]),
+    """SELECT 'silver_revenue' AS table_name, 'null_required' AS "check",
+       (SELECT COUNT(*) FROM silver_revenue WHERE ANO_DOC IS NULL OR MES_DOC IS NULL OR UBIGEO IS NULL
+          OR MONTO_PIA IS NULL OR MONTO_PIM IS NULL OR MONTO_RECAUDADO IS NULL) AS violations
+UNION ALL """ + "\nUNION ALL ".join(_key_checks(t, k) for t, k in _KEYED_TABLES))
+
+
 def all_sql() -> dict[str, str]:
     """Every statement, tables and reports, by query name."""
     return {**core_sql(), **REPORT_SQL}
