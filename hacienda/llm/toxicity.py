@@ -1,4 +1,4 @@
-"""Severity of toxic language by cumulative-link ordinal regression on words and beginnings of words.
+"""Severity of toxic language by cumulative-link ordinal regression on the words of a text.
 
 One weight per feature is shared by all grades; ordered thresholds cut the weighted sum into grades:
 P(grade > k) = sigmoid(sum - threshold_k). The expected severity is the sum of these probabilities.
@@ -21,12 +21,10 @@ from hacienda.llm.storage import saved
 #: Labelled documents that the model is fitted on, of each kind at most.
 FITTED_TOXIC, FITTED_CLEAN = 5_000, 15_000
 #: Features kept, those that tell most; and the least log-likelihood ratio of a kept one.
-MOST_FEATURES, LEAST_RATIO = 4_000, 15.0
-#: Lengths of the word beginnings that count as features beside the whole word.
-BEGINNINGS = range(3, 9)
+MOST_FEATURES, LEAST_RATIO = 4_000, 25.0
+#: How many clean texts wrongly rejected weigh as much as one toxic text missed.
+MISSED_COSTS = 3.0
 _WORD = re.compile(r"[^\W\d_]+")
-#: Words whose features a task keeps at hand.
-REMEMBERED_WORDS = 200_000
 
 
 class SeverityModel(NamedTuple):
@@ -36,22 +34,23 @@ class SeverityModel(NamedTuple):
     thresholds: list[float]
 
 
-def word_features(word: str) -> list[str]:
-    return [f"{word[:n]}*" for n in BEGINNINGS if len(word) >= n] + [word]
-
-
 def text_words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
-def fit_ordinal(rows: list[list[int]], grades: np.ndarray, n_features: int, penalty: float = 0.5, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds by accelerated gradient descent on the penalised likelihood; `rows` hold feature numbers."""
+def fit_ordinal(rows: list[list[int]], grades: np.ndarray, expected: np.ndarray, penalty: float = 5.0, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds by accelerated gradient descent on the penalised likelihood; `rows` hold feature numbers.
+
+    Weights are held near `expected`, each feature's own log-odds. Rows of a grade above 0 count `MISSED_COSTS` times, so that a text with a single telling word is not passed over.
+    """
+    worth = np.where(grades > 0, MISSED_COSTS, 1.0)[:, None]
+    n_features = len(expected)
     at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     of = np.fromiter((f for r in rows for f in r), np.int64, len(at))
     top = max(int(grades.max(initial=0)), 1)
     above = grades[:, None] > np.arange(top)
-    share = np.clip(above.mean(axis=0), 1e-4, 1 - 1e-4)
-    weights, thresholds = np.zeros(n_features), -np.log(share / (1 - share))
+    share = np.clip(np.average(above, axis=0, weights=worth[:, 0]), 1e-4, 1 - 1e-4)
+    weights, thresholds = expected.copy(), -np.log(share / (1 - share))
     first, second = np.zeros(n_features + top), np.zeros(n_features + top)
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -50, 50)))
     for step in range(1, steps + 1):
@@ -59,12 +58,12 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, n_features: int, pena
         over = np.column_stack([np.ones(len(rows)), sigmoid(total[:, None] - thresholds), np.zeros(len(rows))])
         slope = over * (1 - over)
         chance = np.take_along_axis(over, grades[:, None], 1) - np.take_along_axis(over, grades[:, None] + 1, 1)
-        lower, upper = (np.take_along_axis(slope, grades[:, None] + i, 1) / np.maximum(chance, 1e-9) for i in (0, 1))
+        lower, upper = (np.take_along_axis(slope, grades[:, None] + i, 1) / np.maximum(chance, 1e-9) * worth for i in (0, 1))
         pull = (lower - upper)[:, 0]
         levels = np.zeros((len(rows), top + 2))
         np.put_along_axis(levels, grades[:, None], lower, 1)
         np.put_along_axis(levels, grades[:, None] + 1, -upper, 1)
-        slopes = np.concatenate([penalty * weights - np.bincount(of, pull[at], n_features), levels[:, 1:-1].sum(axis=0)])
+        slopes = np.concatenate([penalty * (weights - expected) - np.bincount(of, pull[at], n_features), levels[:, 1:-1].sum(axis=0)])
         slopes /= len(rows)
         first, second = 0.9 * first + 0.1 * slopes, 0.999 * second + 0.001 * slopes**2
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
@@ -102,7 +101,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> SeverityModel:
         for batch in batches:
             counts: tuple[Counter, Counter] = Counter(), Counter()
             for grade, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
-                counts[grade > 0].update({f for word in text_words(text) for f in word_features(word)})
+                counts[grade > 0].update(text_words(text))
             features = list(counts[0].keys() | counts[1].keys())
             columns = [pa.array(features, pa.string()), *(pa.array([c[f] for f in features], pa.int64()) for c in counts)]
             yield pa.RecordBatch.from_arrays(columns, ["feature", "clean", "toxic"])
@@ -115,13 +114,15 @@ def fit(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     gap = F.col("toxic") / sizes[True] - F.col("clean") / sizes[False]
     common = sums.where((F.col("toxic") > 2) & (gap > 0)).orderBy(gap.desc(), "feature").limit(5 * MOST_FEATURES).toPandas()
     common["ratio"] = _telling(common.toxic.to_numpy(float), common.clean.to_numpy(float), sizes[True], sizes[False])
+    rates = (common.toxic + 0.5) / (sizes[True] + 1), (common.clean + 0.5) / (sizes[False] + 1)
+    common["odds"] = np.log(rates[0] / rates[1])
     common = common[common.ratio >= LEAST_RATIO].nlargest(MOST_FEATURES, "ratio")
     numbers = {feature: i for i, feature in enumerate(common.feature)}
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                sorted({numbers[f] for word in text_words(text) for f in word_features(word) if f in numbers})
+                sorted(numbers[word] for word in text_words(text) if word in numbers)
                 for text in batch.column("text").to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.array(rows, pa.list_(pa.int32()))], ["toxic", "features"])
@@ -131,7 +132,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     if grades.max() == 1:
         found = np.array([len(r) for r in rows])
         grades = grades + ((grades == 1) & (found > np.median(found[grades == 1])))
-    weights, thresholds = fit_ordinal(rows, grades, len(numbers))
+    weights, thresholds = fit_ordinal(rows, grades, common.odds.to_numpy())
     return SeverityModel(dict(zip(numbers, weights.tolist())), thresholds.tolist())
 
 
@@ -146,20 +147,9 @@ def severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, thresholds = model.weights, np.array(model.thresholds)
-        known: dict[str, tuple[str, ...]] = {}
         for batch in batches:
-            sums = []
-            for text in batch.column("text"):
-                found: set[str] = set()
-                for word in text_words(text.as_py()):
-                    features = known.get(word)
-                    if features is None:
-                        if len(known) >= REMEMBERED_WORDS:
-                            known.clear()
-                        features = known[word] = tuple(f for f in word_features(word) if f in weights)
-                    if features:
-                        found.update(features)
-                sums.append(sum(weights[f] for f in sorted(found)))
+            found = [text_words(text.as_py()).intersection(weights) for text in batch.column("text")]
+            sums = [sum(weights[word] for word in sorted(words)) for words in found]
             over = 1 / (1 + np.exp(-np.clip(np.array(sums)[:, None] - thresholds, -50, 50)))
             grades = (over > 0.5).sum(axis=1)
             columns = [pa.array(over.sum(axis=1)), pa.array(grades, pa.int32()), pa.array(grades > 0)]
