@@ -18,15 +18,31 @@ PART_WORDS = 1000
 WINDOWS_AT_ONCE = 20_000
 
 
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def folded(text: Column | str) -> Column:
+    """A-Z in lower case, and nothing else changed."""
+    return F.translate(text, CAPITALS, SMALL)
+
+
 def words_of(text: Column) -> Column:
-    """Words of ASCII letters and digits and all other characters beyond ASCII, with A-Z in lower case."""
-    spaced = F.trim(F.regexp_replace(F.translate(text, CAPITALS, SMALL), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
-    return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
+    """Words of ASCII letters and digits and all characters beyond ASCII, in their own spelling.
+
+    A text that begins or ends with a separator has an empty word there, which no window holds.
+    """
+    return F.split(text, SEPARATORS)
+
+
+def word_count(words: Column) -> Column:
+    first_empty, last_empty = F.element_at(words, 1) == "", F.element_at(words, -1) == ""
+    return F.size(words) - first_empty.cast("int") - ((F.size(words) > 1) & last_empty).cast("int")
 
 
 def item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """`item_id`, `window` (its words, joined by blanks) and `size`; an item of fewer words is one window."""
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    words = F.filter(words_of(folded("text")), lambda word: word != "")
+    items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
     last = F.greatest(F.size("words") - window_words, F.lit(0))
     return (
         items.select("item_id", "words", F.explode(F.sequence(F.lit(0), last)).alias("start"))
@@ -46,11 +62,15 @@ def _parts(documents: DataFrame, overlap: int) -> DataFrame:
 
 
 def _by_rarest_word(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """`windows` with `word`, the one that is rarest in all documents, and its `place` in the window."""
-    placed = windows.select("window", "size", F.posexplode(F.split("window", " ")).alias("place", "word"))
+    """`windows` with `word`, the one that is rarest in all documents, and its `place` in the window.
+
+    Words are counted and looked up in Unicode lower case, which is quick and never parts equal words.
+    """
+    placed = windows.select("window", "size", F.posexplode(F.split(F.lower("window"), " ")).alias("place", "word"))
     asked = placed.select("word").distinct()
     counts = (
         documents.select(F.explode(words_of(F.col("text"))).alias("word"))
+        .select(F.lower("word").alias("word"))
         .join(F.broadcast(asked), "word")
         .groupBy("word")
         .count()
@@ -69,12 +89,12 @@ def occurrences(documents: DataFrame, windows: DataFrame, window_words: int) ->
     keys = _by_rarest_word(documents, windows)
     parts = _parts(documents, window_words - 1)
     # Each part finds the windows that begin in it; their later words, the rarest one too, may lie in the overlap.
-    looked_up = parts.select("doc_key", "first", "words", F.posexplode("words").alias("at", "word"))
+    looked_up = parts.select("doc_key", "first", "words", F.posexplode("words").alias("at", "spelt")).withColumn("word", F.lower("spelt"))
     start = F.col("at") - F.col("place")
     return (
         looked_up.join(F.broadcast(keys), "word")
         .where((start >= 0) & (start < PART_WORDS) & (start + F.col("size") <= F.size("words")))
-        .where(F.array_join(F.slice("words", start + 1, F.col("size")), " ") == F.col("window"))
+        .where(folded(F.array_join(F.slice("words", start + 1, F.col("size")), " ")) == F.col("window"))
         .select("doc_key", (F.col("first") + start).alias("start"), "size", "window")
     )
 
@@ -112,7 +132,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
         .groupBy("doc_key")
         .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     )
-    result = keyed.select("doc_id", "doc_key", F.size(words_of(F.coalesce("text", F.lit("")))).cast("bigint").alias("n_words"))
+    result = keyed.select("doc_id", "doc_key", word_count(words_of(F.coalesce("text", F.lit("")))).cast("bigint").alias("n_words"))
     none = F.array().cast("array<string>")
     return (
         result.join(hits.join(items, "doc_key", "left"), "doc_key", "left")
