@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,12 +131,13 @@ def _dealt(hashes: np.ndarray, words: np.ndarray, before: np.ndarray, parts: int
     return ((hashes[words] + np.where(spread, hashes[before], np.uint64(0))) % np.uint64(parts)).astype(np.int64)
 
 
-BLOCK = "part int, words binary, runs binary, contexts binary, numbers binary, ids binary"
+BLOCK = "source bigint, part int, words binary, runs binary, contexts binary, numbers binary, ids binary"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray, per_row: bool) -> Iterator[pa.RecordBatch]:
     """Word pairs packed by part: `numbers` are the pairs' counts or, with `per_row`, places in `ids`."""
-    for batch in (piece for whole in batches for piece in text_slices(whole)):
+    task = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(piece for whole in batches for piece in text_slices(whole)):
         rows, words, hashes = _tokens(batch)
         before = np.roll(words, 1)  # what precedes a text's first word is the end of the text before it
         if per_row:
@@ -158,11 +160,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray,
                 named = ids[some].tobytes()
             kind = np.uint16 if values.max() < 1 << 16 else np.uint32
             out.append((
-                int(i), hashes[words[own][starts]].tobytes(), np.diff(starts, append=len(own)).astype(np.uint32).tobytes(),
+                task | number, int(i), hashes[words[own][starts]].tobytes(), np.diff(starts, append=len(own)).astype(np.uint32).tobytes(),
                 hashes[before[own]].astype(np.uint32).tobytes(), bytes([np.dtype(kind).itemsize]) + values.astype(kind).tobytes(), named,
             ))
-        kinds = [pa.int32(), *[pa.binary()] * 5]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["part", "words", "runs", "contexts", "numbers", "ids"])
+        kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["source", "part", "words", "runs", "contexts", "numbers", "ids"])
 
 
 def _unpacked(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -264,13 +266,22 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
             joint = alone + np.log10(PRIOR + total * chance) - each(np.log10(count + PRIOR))
             ids = np.frombuffer(block["ids"], np.int64)
             sums = [np.bincount(rows, w, len(ids)) for w in (None, each((count > 0) * 1.0), each((words == END) * 1.0), alone, joint)]
-            out.append(pa.table([pa.array(ids), *(pa.array(s.astype(np.float64)) for s in sums)], SUMS))
-        return pa.concat_tables(out) if out else pa.table([pa.array([], pa.int64()), *[pa.array([], pa.float64())] * 5], SUMS)
+            out.append((block["source"], ids.tobytes(), np.array(sums, np.float64).tobytes()))
+        sources, names, values = zip(*out) if out else ((), (), ())
+        return pa.table({"source": pa.array(sources, pa.int64()), "ids": pa.array(names, pa.binary()), "sums": pa.array(values, pa.binary())})
+
+    def added(table: pa.Table) -> pa.Table:
+        """Sums of a source's documents over all parts; a source is one batch of texts."""
+        ids = np.concatenate([np.frombuffer(i, np.int64) for i in table["ids"].to_pylist()])
+        sums = np.concatenate([np.frombuffer(s, np.float64).reshape(len(SUMS) - 1, -1) for s in table["sums"].to_pylist()], axis=1)
+        own, number = np.unique(ids, return_inverse=True)
+        return pa.table([pa.array(own), *(pa.array(np.bincount(number, s, len(own))) for s in sums)], SUMS)
 
     blocks = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(pairs, BLOCK)
     sums = (
         blocks.groupBy("part").cogroup(model.levels.groupBy("part"))
-        .applyInArrow(scored, "doc_id bigint, tokens double, known double, rows double, base double, score double")
+        .applyInArrow(scored, "source bigint, ids binary, sums binary")
+        .groupBy("source").applyInArrow(added, "doc_id bigint, tokens double, known double, rows double, base double, score double")
         .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in SUMS[1:]))
     )
     shift = F.col("tokens") * F.lit(float(np.log10(total)))
