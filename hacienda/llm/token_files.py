@@ -8,9 +8,11 @@ Documents stand in ascending order of their ids, so one document is read by its
 from __future__ import annotations
 
 import hashlib
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +29,79 @@ from hacienda.llm.words import split_words, text_slices
 SAMPLED_DOCUMENTS, SAMPLED_CHARACTERS, DICTIONARY_BYTES = 1_000, 10_000, 64 << 10
 SEGMENT_DOCUMENTS, SEGMENT_BYTES = 512, 4 << 20
 #: Words whose ids a Python worker keeps at hand.
-REMEMBERED_WORDS = 700_000
-_remembered: dict[str, dict[str, np.ndarray]] = {}
+REMEMBERED_WORDS = 800_000
+WORDS_AT_ONCE = 2_000
+#: Signs that may follow a word; an apostrophe can belong to it.
+SIGNS = string.punctuation.replace("'", "")
 
 SEGMENT = """part int, segment int, first_id bigint, last_id bigint, segment_tokens bigint, dictionary_sha256 string,
     doc_ids array<bigint>, ends array<int>, tokens array<int>, payload binary"""
 
 
-def encode_texts(tokenizer: tokenizers.Tokenizer, texts: pa.Array, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts one after the other, and the number of ids of each text.
+class WordEncoder:
+    """Encodes each distinct word once, for tokenizers that lower-case, drop white space and never look across it.
 
-    For tokenizers that drop white space and never look across it: each distinct word is encoded once.
+    The tokenizer cuts words where letters or digits meet other signs, and closes each piece with a token that ends
+    in `</w>`. So signs after a word are encoded apart from it, and many plain words are encoded in one call.
     """
-    words = split_words(texts, lower=False)
-    names = words.vocabulary.to_pylist()
-    new = [w for w in names if w not in known]
-    if len(known) + len(new) > REMEMBERED_WORDS:
-        known.clear()
-        new = names
-    for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(coded.ids, "<u4").tobytes()
-    table = [known[w] for w in names]
-    sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
-    flat, starts = np.frombuffer(b"".join(table), "<u4"), np.cumsum(sizes) - sizes
-    each = sizes[words.codes]
-    ends = np.cumsum(each)
-    places = np.repeat(starts[words.codes] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)
-    return flat[places], np.bincount(words.rows, each, len(texts)).astype(np.int64)
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        plain, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        for i in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[i : i + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) != len(some):  # lower case has put a sign into a word
+                other += some
+                continue
+            coded = ids.tobytes()
+            self.known.update((w, coded[4 * a : 4 * b]) for w, a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
+        for i in range(0, len(other), WORDS_AT_ONCE):
+            some = other[i : i + WORDS_AT_ONCE]
+            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = np.array(coded.ids, "<u4").tobytes()
+
+    def words(self, names: list[str]) -> list[bytes]:
+        """The ids of every word, as little-endian unsigned 32-bit integers."""
+        parts = []
+        for name in names:
+            word = name.rstrip(SIGNS)
+            if "<|" in name or not word or not word[-1].isalnum():
+                parts.append((name if "<|" in name else name.lower() if name.isascii() else name, ""))
+            else:
+                parts.append((word.lower() if word.isascii() else word, name[len(word) :]))
+        needed = {w for pair in parts for w in pair}
+        known = self.known
+        new = [w for w in needed if w not in known]
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = list(needed)
+        self._learn(new)
+        return [known[word] + known[signs] if signs else known[word] for word, signs in parts]
+
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts one after the other, and the number of ids of each text."""
+        words = split_words(texts, lower=False)
+        table = self.words(words.vocabulary.to_pylist())
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        flat, starts = np.frombuffer(b"".join(table), "<u4"), np.cumsum(sizes) - sizes
+        each = sizes[words.codes]
+        ends = np.cumsum(each)
+        places = np.repeat(starts[words.codes] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)
+        return flat[places], np.bincount(words.rows, each, len(texts)).astype(np.int64)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """Kept by a Python worker for its later tasks."""
+    return WordEncoder(tokenizer_json)
 
 
 def train_dictionary(tokenizer: tokenizers.Tokenizer, texts: list[str], end_id: int) -> bytes:
@@ -77,8 +125,7 @@ def write_tokens(documents: DataFrame, tokenizer_json: str, end_id: int, folder:
     name = hashlib.sha256(dictionary).hexdigest()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, number = tokenizers.Tokenizer.from_str(tokenizer_json), TaskContext.get().partitionId(), 0
-        known = _remembered.setdefault(hashlib.sha256(tokenizer_json.encode()).hexdigest(), {})
+        encoder, part, number = word_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         ids: list[int | None] = []
         sizes: list[int] = []
@@ -97,7 +144,7 @@ def write_tokens(documents: DataFrame, tokenizer_json: str, end_id: int, folder:
             return pa.RecordBatch.from_pylist([row], schema=SEGMENT_ARROW)
 
         for batch in (piece for whole in batches for piece in text_slices(whole)):
-            flat, lengths = encode_texts(tokenizer, batch.column("text"), known)
+            flat, lengths = encoder.texts(batch.column("text"))
             stops = np.cumsum(lengths)
             for doc_id, stop, length in zip(batch.column("doc_id").to_pylist(), stops.tolist(), lengths.tolist()):
                 ids.append(doc_id)

@@ -16,7 +16,7 @@ def test_round_trip(spark, monkeypatch, scratch_dir):
     monkeypatch.setattr(token_files, "SEGMENT_DOCUMENTS", 5)
     text = Path(jobs.tokenizer_file(jobs.WORD_TOKENIZER)).read_text(encoding="utf-8")
     tokenizer = tokenizers.Tokenizer.from_str(text)
-    texts = [*ODD_TEXTS, "It's <|endoftext|> here", "e ́ x", "ΑΣ ΑΣ. İ", *(prose(s, 50 + s) for s in range(30))]
+    texts = [*ODD_TEXTS, "It's <|endoftext|> here", "e ́ x", "ΑΣ ΑΣ. İ", "a,b. it's!! don'T' x² 3.14% <|ENDOFTEXT|>. a_b__ É,, é́! ...",  *(prose(s, 50 + s) for s in range(30))]
     rows = documents(spark, texts, first_id=-5)
     folder = f"{scratch_dir}/tokens"
     dictionary = token_files.write_tokens(rows, text, 1, folder)
