@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hacienda.llm.storage import saved
+from hacienda.llm.storage import sampled_texts, saved
 from hacienda.llm.words import split_words, text_slices
 
 #: Stands before the first and after the last word of a text; no word holds a line break.
@@ -178,11 +178,9 @@ LEVEL_NAMES = ["words", "counts", "pointers", "contexts"]
 def fit(documents: DataFrame) -> Model:
     """Count all words and word pairs of the whole texts. A NULL text is an empty one: just an end."""
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = documents.select("doc_id", F.left("text", F.lit(20_000)).alias("text")).orderBy(F.xxhash64("doc_id")).limit(SAMPLED).toArrow()
-    frequent = np.zeros(0, np.uint64)
-    for batch in sample.combine_chunks().to_batches():
-        _, codes, hashes = _tokens(batch)
-        frequent = hashes[np.bincount(codes, minlength=len(hashes)) > FREQUENT_SHARE * len(codes)]
+    sample = sampled_texts(documents, SAMPLED, 20_000)
+    _, codes, hashes = _tokens(pa.record_batch([pa.array(sample, pa.string())], ["text"]))
+    frequent = hashes[np.bincount(codes, minlength=len(hashes)) > FREQUENT_SHARE * len(codes)]
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _blocks(batches, parts, frequent, per_row=False)

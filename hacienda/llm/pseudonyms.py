@@ -60,7 +60,7 @@ def same_shape(text: str, key: bytes, kind: str, hexadecimal: bool = False) -> s
         if found:
             value, digit = divmod(value, found[1])
             new = f"{digit:x}" if found[1] <= 16 else chr(97 + digit)
-            char = new.upper() if char.isupper() else new
+            char = new.upper() if char.isupper() or hexadecimal and text.isupper() else new
         out.append(char)
     return "".join(reversed(out))
 

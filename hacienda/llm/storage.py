@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,3 +29,11 @@ def saved(frame: DataFrame) -> DataFrame:
     """The same rows, computed once and read from the shared checkpoint folder afterwards."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def sampled_texts(documents: DataFrame, documents_at_most: int, characters: int) -> list[str]:
+    """The first characters of some non-empty texts, on the driver. They are picked by a hash of their ids."""
+    ids = documents.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    picked = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_at_most))
+    texts = documents.where("text <> ''").join(picked, "doc_id").select(F.left("text", F.lit(characters)).alias("text"))
+    return [r["text"] for r in texts.limit(documents_at_most).collect()]

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hacienda.llm.storage import shared_folder
+from hacienda.llm.storage import sampled_texts, shared_folder
 from hacienda.llm.words import split_words, text_slices
 
 #: Documents and characters of each that the dictionary is trained on; its size in bytes.
@@ -120,8 +120,8 @@ def write_tokens(documents: DataFrame, tokenizer_json: str, end_id: int, folder:
     """
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sample = documents.select(F.left("text", F.lit(SAMPLED_CHARACTERS)).alias("text"), "doc_id").where("text <> ''").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCUMENTS)
-    dictionary = train_dictionary(tokenizers.Tokenizer.from_str(tokenizer_json), [r["text"] for r in sample.collect()], end_id)
+    sample = sampled_texts(documents, SAMPLED_DOCUMENTS, SAMPLED_CHARACTERS)
+    dictionary = train_dictionary(tokenizers.Tokenizer.from_str(tokenizer_json), sample, end_id)
     name = hashlib.sha256(dictionary).hexdigest()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
