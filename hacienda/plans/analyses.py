@@ -498,7 +498,7 @@ def approx_distinct_districts(silver_revenue: DataFrame, lg_config_k: int = 12)
     about 1.6% relative error at ``lg_config_k`` 12); the overall figure is
     the union of the yearly sketches, so the lines are scanned once.
     """
-    per_year = silver_revenue.where(F.col("UBIGEO").isNotNull()).groupBy("ANO_DOC").agg(
+    per_year = silver_revenue.groupBy("ANO_DOC").agg(
         F.hll_sketch_agg("UBIGEO", lg_config_k).alias("_sketch"))
     overall = per_year.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(
         F.lit(None).cast("int").alias("ANO_DOC"), "_sketch")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hacienda.config import DEFAULT_CONFIG, Config
 from hacienda.plans import gold, silver
-from hacienda.plans.audits import TABLE_KEYS
+from hacienda.plans.audits import REVENUE_REQUIRED, TABLE_KEYS
 from hacienda.sources.sinks import publish_table, warehouse_root
 from hacienda.sources.tables import RawTables
 
@@ -50,7 +50,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
 
     def write(namespace: str, name: str, df: DataFrame, partition_by=(), sort_within=()) -> DataFrame:
         path = table_path(root, namespace, name)
-        rows = publish_table(df, path, name, key=TABLE_KEYS.get(name, ()), partition_by=partition_by,
+        rows = publish_table(df, path, name, key=TABLE_KEYS.get(name, ()),
+                             required=REVENUE_REQUIRED if name == "silver_revenue" else (), partition_by=partition_by,
                              sort_within=sort_within)
         register(spark, namespace, name, path)
         written.append(Written(name, namespace, path, rows))

@@ -62,28 +62,48 @@ def count_violations(df: DataFrame, key: Sequence[str], required: Sequence[str]
     return {k: int(row[k]) for k in ("repeated_key", "null_key", "null_required")}
 
 
+def replace_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Put the finished dataset ``new`` in the place of ``path``; the data that was there moves to a hidden ``.replaced-`` folder beside it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target, old = (jvm.org.apache.hadoop.fs.Path(p) for p in (new, path, fresh_folder(path.rsplit("/", 1)[0], f".{path.rsplit('/', 1)[1]}.replaced")))
+    files = target.getFileSystem(conf)
+    had_data = files.exists(target)
+    if had_data and not files.rename(target, old):
+        raise OSError(f"cannot move {path} aside; it is unchanged")
+    if not files.rename(source, target):
+        if had_data:
+            files.rename(old, target)
+        raise OSError(f"cannot move {new} to {path}")
+    spark.catalog.refreshByPath(path)
+
+
 def publish_table(df: DataFrame, path: str, name: str, key: Sequence[str] = (), required: Sequence[str] = (),
                   partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> int:
-    """Check a table's constraints, then replace the Parquet dataset at ``path``.
-
-    The check is one aggregate over the key columns only (Parquet and Catalyst
-    prune the rest); any violation raises before the old table is touched.  A
-    table with neither key nor required columns is written without that pass.
-    ``sort_within`` orders rows inside each task's files (no shuffle), which
-    tightens Parquet min/max statistics on those columns for later filters.
-    Returns the number of rows written.
+    """Write a table to a new folder, check it there, then put it in the place of the dataset at ``path``.
+
+    Nothing happens to the old dataset until the new one is written and free of
+    violations, so a failed load leaves it readable; every error names the table.
+    The table is computed once: keys, required columns and the row count are
+    read from the written files.  ``sort_within`` orders rows inside each task's
+    files (no shuffle), which tightens Parquet min/max statistics on those
+    columns for later filters.  Returns the number of rows written.
     """
-    if key or required:
-        found = count_violations(df, key, required)
-        bad = {k: v for k, v in found.items() if v}
-        if bad:
-            raise ConstraintViolation(f"{name}: constraint violations {bad}; table not replaced")
+    spark = df.sparkSession
+    root, label = path.rstrip("/").rsplit("/", 1)
+    new = fresh_folder(root, f".{label}")
     out = df.sortWithinPartitions(*partition_by, *sort_within) if sort_within else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    writer = out.write.partitionBy(*partition_by) if partition_by else out.write
+    try:
+        writer.parquet(new)
+    except Exception as exc:
+        raise RuntimeError(f"{name}: the load failed and the table was not replaced: {exc}") from exc
+    written = spark.read.schema(df.schema).parquet(new)
+    bad = {k: v for k, v in count_violations(written, key, required).items() if v} if key or required else {}
+    if bad:
+        raise ConstraintViolation(f"{name}: constraint violations {bad}; table not replaced")
+    rows = written.count()
+    replace_folder(spark, new, path.rstrip("/"))
+    return rows
 
 
 class VersionedTable:
@@ -102,12 +122,8 @@ class VersionedTable:
         return f"{self.root}/version={version}"
 
     def read(self, version: int, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(version))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        """One version; a missing one is an error, never an empty table."""
+        return self.spark.read.schema(schema).parquet(self.path(version))
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))

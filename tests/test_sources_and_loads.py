@@ -203,13 +203,25 @@ def test_revenue_stream_fails_a_batch_with_a_non_numeric_amount(spark, sf001, sc
                               os.path.join(scratch_dir, "ck"))
 
 
-def test_refresh_stops_at_the_failing_table_and_keeps_earlier_ones(spark, scratch_dir):
+def test_refresh_stops_at_a_table_with_missing_required_values(spark, scratch_dir):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     warehouse = os.path.join(scratch_dir, "wh")
-    with pytest.raises(Exception, match="dim_location"):
+    with pytest.raises(ConstraintViolation, match="silver_revenue.*null_required"):
         jobs.full_refresh(spark, odd, warehouse)
-    assert os.path.isdir(os.path.join(warehouse, "silver", "silver_revenue"))
-    assert os.path.isdir(os.path.join(warehouse, "gold", "dim_revenue_class"))
-    assert not os.path.exists(os.path.join(warehouse, "gold", "dim_location"))
+    assert not os.path.exists(os.path.join(warehouse, "silver", "silver_revenue"))
+
+
+def test_a_failed_load_keeps_the_old_table(spark, scratch_dir):
+    path, source = os.path.join(scratch_dir, "amounts"), os.path.join(scratch_dir, "landed")
+    publish_table(spark.createDataFrame([(1,), (2,)], "amount int"), path, "amounts")
+    spark.createDataFrame([("3",), ("made-up bad amount",)], "amount string").write.parquet(source)
+    with pytest.raises(RuntimeError, match="amounts"):
+        publish_table(spark.read.parquet(source).selectExpr("CAST(amount AS INT) AS amount"), path, "amounts")
+    assert sorted(r[0] for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_a_missing_version_is_an_error(spark, scratch_dir):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        VersionedTable(spark, os.path.join(scratch_dir, "gone")).read(3, spark.range(1).schema).count()
