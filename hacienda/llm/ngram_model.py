@@ -26,8 +26,8 @@ from hacienda.llm.words import split_words, text_slices
 END = xxhash.xxh64_intdigest(b"\n")
 #: Added to every word's count, one unknown word included.
 ADDED = 0.1
-#: Weight of the words' own frequencies against the pairs seen.
-PRIOR = 50.0
+#: Weights of the words' own frequencies against the pairs seen, one of which suits the texts best.
+PRIORS = [4.0**power for power in range(1, 13)]
 #: Documents that show which words are frequent; only the dealing of work depends on them.
 SAMPLED = 1_000
 FREQUENT_SHARE = 0.002
@@ -104,14 +104,29 @@ def context_chance(trie: Trie, nodes: np.ndarray, contexts: np.ndarray) -> np.nd
     return np.where(found, np.exp2(trie.chances[np.minimum(at, len(trie.chances) - 1)] / -STEPS), 0.0)
 
 
+class Counts(NamedTuple):
+    """Frequent words in ascending order, and how often each occurs."""
+
+    words: np.ndarray
+    counts: np.ndarray
+
+    def of(self, words: np.ndarray, here: np.ndarray) -> np.ndarray:
+        """The words' counts over all parts; `here` has their counts in one, which is all there is of the others."""
+        if not len(self.words):
+            return here
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, self.counts[place], here)
+
+
 class Model(NamedTuple):
-    """`levels` has a trie for each part of the words; the rest are totals and the frequent words' counts."""
+    """`levels` has a trie for each part of the words; the rest are totals, the frequent words' counts and the prior's weight."""
 
     levels: DataFrame
     parts: int
     tokens: int
     types: int
-    frequent: dict[int, int]
+    frequent: Counts
+    prior: float
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,8 +225,35 @@ def fit(documents: DataFrame) -> Model:
     levels = saved(documents.select("text").mapInArrow(pairs, BLOCK).groupBy("part").applyInArrow(trie, schema))
     totals = levels.agg(F.sum("tokens"), F.sum("types")).first()
     most = levels.select(F.explode("frequent").alias("f")).groupBy("f.word").agg(F.sum("f.count").alias("count")).collect()
-    counts = {r["word"] & (1 << 64) - 1: r["count"] for r in most}  # at most 1 / FREQUENT_SHARE words
-    return Model(levels, parts, totals[0] or 0, (totals[1] or 0) + len(counts), counts)
+    counts = sorted((r["word"] & (1 << 64) - 1, r["count"]) for r in most)  # at most 1 / FREQUENT_SHARE words
+    often = Counts(np.array([w for w, _ in counts], np.uint64), np.array([c for _, c in counts], np.float64))
+    tokens, types = totals[0] or 0, (totals[1] or 0) + len(counts)
+    return Model(levels, parts, tokens, types, often, best_prior(levels, tokens + ADDED * (types + 1), often))
+
+
+def left_out(counts: np.ndarray, chances: np.ndarray | float) -> np.ndarray:
+    """For each weight in PRIORS, the summed logarithms of counts + weight * chance, each occurrence without itself."""
+    return np.array([np.sum(counts * np.log(np.maximum(counts - 1, 0) + weight * chances)) for weight in PRIORS])
+
+
+def best_prior(levels: DataFrame, total: float, frequent: Counts) -> float:
+    """The weight under which the counted texts are likeliest when each word is foretold from all the others."""
+
+    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.zeros(len(PRIORS))
+            for row in batch.to_pylist():
+                trie = _loaded(row)
+                owner = (trie.contexts >> np.uint64(32)).astype(np.int64)
+                pairs = np.rint(np.exp2(trie.chances / -STEPS) * (trie.counts[owner] + ADDED))
+                count = frequent.of(trie.words, trie.counts)
+                sums += left_out(pairs, (count[owner] - 1 + ADDED) / total)
+                sums -= left_out(trie.counts[~np.isin(trie.words, frequent.words)], 1.0)
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tolist()])], ["sums"])
+
+    found = levels.select(*LEVEL_NAMES, "chances").mapInArrow(fits, "sums array<double>")
+    sums = np.array(found.agg(*(F.sum(F.col("sums")[i]) for i in range(len(PRIORS)))).first(), np.float64)
+    return PRIORS[int(np.argmax(sums - left_out(frequent.counts, 1.0)))] if total > ADDED else PRIORS[0]
 
 
 def _mapped(code: dict) -> Sequence:
@@ -224,6 +266,11 @@ def _mapped(code: dict) -> Sequence:
         return Sequence(code["size"], code["low_bits"], mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), code["high"])
 
 
+def _loaded(row: dict) -> Trie:
+    words, sums, pointers, contexts = (expand(_mapped(row[name])) for name in LEVEL_NAMES)
+    return Trie(words, np.diff(sums.astype(np.float64), prepend=0), pointers.astype(np.int64), contexts, np.frombuffer(row["chances"], "<u2"))
+
+
 def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
     """One row for each document: base-10 logarithms of its text's probability under single words and under pairs.
 
@@ -231,21 +278,15 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
     `base_score` (smoothed frequencies alone) and `score`. NULL texts are empty. Rows are told apart by doc_id:
     repeated rows each get their row back, and different texts of one id share their mean. NULL ids stay NULL.
     """
-    parts, frequent = model.parts, np.fromiter(model.frequent, np.uint64, len(model.frequent))
-    frequent_counts = np.fromiter(model.frequent.values(), np.float64, len(frequent))
-    by_hash = np.argsort(frequent)
+    parts, frequent, prior = model.parts, model.frequent, model.prior
     total = model.tokens + ADDED * (model.types + 1)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _blocks(batches, parts, frequent, per_row=True)
+        return _blocks(batches, parts, frequent.words, per_row=True)
 
     def scored(texts: pa.Table, levels: pa.Table) -> pa.Table:
         own = levels.to_pylist()
-        if own:
-            coded = [expand(_mapped(own[0][name])) for name in LEVEL_NAMES]
-            trie = Trie(coded[0], np.diff(coded[1].astype(np.float64), prepend=0), coded[2].astype(np.int64), coded[3], np.frombuffer(own[0]["chances"], "<u2"))
-        else:
-            trie = Trie(*(np.zeros(n, np.uint64) for n in (0, 0, 1, 0, 0)))
+        trie = _loaded(own[0]) if own else Trie(*(np.zeros(n, np.uint64) for n in (0, 0, 1, 0, 0)))
         out = []
         for block in texts.to_pylist():
             words, runs, contexts, rows = _unpacked(block)
@@ -253,15 +294,12 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
             inside = np.minimum(node, max(len(trie.words) - 1, 0))
             known = trie.words[inside] == words if len(trie.words) else np.zeros(len(words), bool)
             here = np.where(known, trie.counts[inside], 0.0) if len(trie.words) else np.zeros(len(words))
-            count = here.copy()
-            if len(frequent):  # their pairs lie in many parts, their counts are known everywhere
-                place = by_hash[np.minimum(np.searchsorted(frequent, words, sorter=by_hash), len(frequent) - 1)]
-                count = np.where(frequent[place] == words, frequent_counts[place], here)
+            count = frequent.of(words, here)
             each = lambda values, runs=runs: np.repeat(values, runs)
             chance = np.where(each(known), context_chance(trie, each(inside), contexts) if len(trie.words) else 0.0, 0.0)
             chance *= each((here + ADDED) / (count + ADDED))
             alone = each(np.log10(count + ADDED))
-            joint = alone + np.log10(PRIOR + total * chance) - each(np.log10(count + PRIOR))
+            joint = alone + np.log10(prior + total * chance) - each(np.log10(count + prior))
             ids = np.frombuffer(block["ids"], np.int64)
             sums = [np.bincount(rows, w, len(ids)) for w in (None, each((count > 0) * 1.0), each((words == END) * 1.0), alone, joint)]
             out.append((block["source"], ids.tobytes(), np.array(sums, np.float64).tobytes()))

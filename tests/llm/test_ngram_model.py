@@ -30,10 +30,16 @@ def test_scores(spark, monkeypatch, frequent_share):
     z = total + 0.1 * (len(one) + 1)
     model = ngram_model.fit(documents(spark, train))
     assert (model.tokens, model.types) == (total, len(one))
+
+    def left_out(m):
+        pairs = sum(c * math.log(c - 1 + m * (one[w] - 0.9) / z) for (_, w), c in two.items())
+        return pairs - sum(c * math.log(c - 1 + m) for c in one.values())
+
+    assert model.prior == max(ngram_model.PRIORS, key=left_out)
     found = {r.doc_id: r for r in ngram_model.log_probabilities(documents(spark, texts), model).collect()}
     assert len(found) == len(texts)
     for i, t in enumerate(texts):
-        own, m = tokens(t), ngram_model.PRIOR
+        own, m = tokens(t), model.prior
         base = sum(math.log10((one[w] + 0.1) / z) for w in own)
         score = sum(math.log10((two[h, w] + m * (one[w] + 0.1) / z) / (one[h] + m)) for h, w in zip([b"\n", *own], own))
         assert (found[i].n_tokens, found[i].n_known) == (len(own), sum(one[w] > 0 for w in own))
