@@ -341,6 +341,35 @@ def range_audit(spark: SparkSession, raw_dir: str, layers: Layers | None = None)
                               layers.revenue_potential, layers.municipal_structure)
 
 
+def reporting_transitions(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Districts and amounts by reporting status in one year and the year before."""
+    layers = _layers(spark, raw_dir, layers)
+    return analyses.reporting_transitions(layers.tax_compliance, layers.config)
+
+
+def arrears_recovery(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Collections for earlier years against the balance left the year before."""
+    return analyses.arrears_recovery(_layers(spark, raw_dir, layers).silver_property_tax)
+
+
+def revenue_by_source(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Collections by funding source, kind of revenue and government level per year."""
+    layers = _layers(spark, raw_dir, layers)
+    return analyses.revenue_by_source(layers.raw.revenue_lines, layers.dim_revenue_class)
+
+
+def entity_code_crosswalk(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """The one district code of each local government."""
+    raw = _layers(spark, raw_dir, layers).raw
+    return audits.entity_code_crosswalk(raw.tax_statistics, raw.entity_status, raw.revenue_lines)
+
+
+def text_width_check(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Text of the clean tables that its database column could not hold."""
+    layers = _layers(spark, raw_dir, layers)
+    return audits.text_width_check({name: layers.table(name) for name in audits.TEXT_WIDTHS})
+
+
 # loads
 EMBEDDED_DATABASE_URL = "jdbc:derby:memory:hacienda;create=true"
 
@@ -354,6 +383,11 @@ def database_export(spark: SparkSession, raw_dir: str, url: str = EMBEDDED_DATAB
     return export.database_export(spark, tables, url, config=layers.config)
 
 
+def load_quality_report(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the clean tables and, with them, the quality figures of this load."""
+    return refresh.load_quality_report(spark, raw_dir, warehouse_dir)
+
+
 def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and write every clean and analytic table under the warehouse folder."""
     return refresh.full_refresh(spark, raw_dir, warehouse_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hacienda.config import DEFAULT_CONFIG, Config
-from hacienda.functions.columns import MONEY, flag, safe_ratio
+from hacienda.functions.columns import MONEY, flag, money_strict, safe_ratio
 from hacienda.plans.gold import own_median
 
 WIDE_MONEY = "decimal(38,2)"
@@ -186,6 +186,48 @@ def reporting_status(compliance: DataFrame) -> DataFrame:
     )
 
 
+def reporting_transitions(compliance: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """How districts moved from one reporting status to the next year's, with both years' amounts.
+
+    Every row speaks for its own year and, as the past, for the year after, so
+    one aggregate by district and year pairs them; a side without a row is
+    'absent' and adds 0.
+    """
+    issued, total = F.col("MON_EMISIONPREDIAL_AFECTO"), F.col("MON_RECAUDACTUAL_TOTAL")
+    status = F.when(issued <= 0, "not_issued").when(total == 0, "issued_no_collection").otherwise("issued_and_collected")
+    year = F.named_struct(F.lit("status"), status, F.lit("issued"), issued, F.lit("collected"), total)
+    sides = compliance.select("UBIGEO", "ANO", year.alias("year"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+    pairs = sides.groupBy("UBIGEO", (F.col("ANO") + F.col("_later")).alias("ANO")).agg(
+        F.max(F.when(F.col("_later") == 0, F.col("year"))).alias("now"),
+        F.max(F.when(F.col("_later") == 1, F.col("year"))).alias("before"),
+    ).where(F.col("ANO").isin(*config.study_years[1:]))
+
+    def summed(amount: str, name: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(WIDE_MONEY).alias(name)
+
+    return pairs.groupBy("ANO", F.coalesce("before.status", F.lit("absent")).alias("previous_status"),
+                         F.coalesce("now.status", F.lit("absent")).alias("status")).agg(
+        F.count(F.lit(1)).alias("districts"), summed("now.issued", "issued"), summed("now.collected", "collected"),
+        summed("before.issued", "previous_issued"), summed("before.collected", "previous_collected"))
+
+
+def arrears_recovery(silver_property_tax: DataFrame) -> DataFrame:
+    """What each local government collected of the tax left unpaid at the end of the year before.
+
+    The window holds one entity's few years.  A missing year is not bridged,
+    and the rate is neither capped nor floored.
+    """
+    w = Window.partitionBy("SEC_EJEC").orderBy("ANO_ESTADISTICA")
+    rows = silver_property_tax.select(
+        "SEC_EJEC", "ANO_ESTADISTICA", "UBIGEO", "CLASIFICACION",
+        (F.col("MON_RECAUDANTER_ORDI") + F.col("MON_RECAUDANTER_COAC")).cast(WIDE_MONEY).alias("collected_arrears"),
+        (F.col("MON_SALDOPREDIAL_ORD") + F.col("MON_SALDOPREDIAL_COAC")).cast(WIDE_MONEY).alias("balance_due"))
+    previous = F.when(F.lag("ANO_ESTADISTICA").over(w) == F.col("ANO_ESTADISTICA") - 1, F.lag("balance_due").over(w))
+    rate = F.col("collected_arrears").cast("double") / F.col("previous_balance").cast("double")
+    return rows.withColumn("previous_balance", previous).withColumn(
+        "recovery_rate", F.when(F.col("previous_balance") > 0, rate))
+
+
 def zero_persistence(compliance: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Districts with zero issuance in at least one year, and in every study year."""
     zero = F.col("MON_EMISIONPREDIAL_AFECTO") == 0
@@ -206,7 +248,7 @@ def zero_persistence(compliance: DataFrame, config: Config = DEFAULT_CONFIG) ->
 
 
 def year_over_year_jumps(compliance: DataFrame, measure: str = "MON_EMISIONPREDIAL_AFECTO",
-                         factor: float = 10.0) -> DataFrame:
+                         factor: int = 10) -> DataFrame:
     """Consecutive-year changes of a district's measure above ``factor`` either way."""
     w = Window.partitionBy("UBIGEO").orderBy("ANO")
     rows = compliance.where(F.col("UBIGEO").isNotNull()).select(
@@ -215,7 +257,7 @@ def year_over_year_jumps(compliance: DataFrame, measure: str = "MON_EMISIONPREDI
     ratio = F.col("value").cast("double") / F.col("previous_value").cast("double")
     return rows.where(
         (F.col("_prev_year") == F.col("ANO") - 1) & (F.col("value") > 0) & (F.col("previous_value") > 0)
-        & ((ratio > factor) | (ratio < 1.0 / factor))
+        & ((F.col("value") > F.col("previous_value") * factor) | (F.col("value") * factor < F.col("previous_value")))
     ).select("UBIGEO", "ANO", "previous_value", "value", ratio.alias("factor"))
 
 
@@ -252,9 +294,13 @@ def class_region_crosstab(compliance: DataFrame, location: DataFrame, config: Co
 
 # --------------------------------------------------------------- potential
 
+def _usable() -> Column:
+    return (F.col("POTENCIAL_NO_APROVECHADO").isNotNull() & ~F.col("FLAG_GRUPO_SIN_REFERENCIA")
+            & ~F.col("FLAG_CUMPLIMIENTO_ATIPICO"))
+
+
 def _usable_potential(potential: DataFrame) -> DataFrame:
-    return potential.where(F.col("POTENCIAL_NO_APROVECHADO").isNotNull()
-                           & ~F.col("FLAG_GRUPO_SIN_REFERENCIA") & ~F.col("FLAG_CUMPLIMIENTO_ATIPICO"))
+    return potential.where(_usable())
 
 
 def potential_total(potential: DataFrame) -> DataFrame:
@@ -283,10 +329,10 @@ def potential_top_k(potential: DataFrame, k: int = 10) -> DataFrame:
     by_year = usable.orderBy(F.desc("POTENCIAL_NO_APROVECHADO"), "UBIGEO", "ANO").limit(k).select(
         "UBIGEO", "ANO", "MUNICIPIO_ETIQUETA",
         F.col("POTENCIAL_NO_APROVECHADO").cast(WIDE_MONEY).alias("potential"))
-    totals = usable.groupBy("UBIGEO").agg(
-        F.sum("POTENCIAL_NO_APROVECHADO").cast(WIDE_MONEY).alias("potential"),
-        F.max_by("MUNICIPIO_ETIQUETA", "ANO").alias("MUNICIPIO_ETIQUETA"),
-    )
+    totals = potential.groupBy("UBIGEO").agg(
+        F.sum(F.when(_usable(), F.col("POTENCIAL_NO_APROVECHADO"))).cast(WIDE_MONEY).alias("potential"),
+        F.max_by("MUNICIPIO_ETIQUETA", "ANO").alias("MUNICIPIO_ETIQUETA"),  # the latest year's, usable or not
+    ).where(F.col("potential").isNotNull())
     by_total = totals.orderBy(F.desc("potential"), "UBIGEO").limit(k).select(
         "UBIGEO", F.lit(None).cast("int").alias("ANO"), "MUNICIPIO_ETIQUETA", "potential")
 
@@ -506,6 +552,20 @@ def approx_distinct_districts(silver_revenue: DataFrame, lg_config_k: int = 12)
         "ANO_DOC", F.hll_sketch_estimate("_sketch").cast("long").alias("districts_approx"))
 
 
+def revenue_by_source(revenue_lines: DataFrame, revenue_classes: DataFrame) -> DataFrame:
+    """Collections by year, government level, funding source and kind of revenue, over all raw lines.
+
+    Lines are summed by revenue class first, so the class rules join a few
+    sums, not the lines.  Unknown classes have a NULL kind.
+    """
+    keys = ["ANO", "NIVEL_GOBIERNO_NOMBRE", "FUENTE_FINANCIAMIENTO_NOMBRE"]
+    by_class = revenue_lines.groupBy(F.col("ANO_DOC").alias("ANO"), *keys[1:], "RUBRO_NOMBRE").agg(
+        F.sum(money_strict("MONTO_RECAUDADO")).alias("MONTO_RECAUDADO"))
+    kinds = F.broadcast(revenue_classes.select("RUBRO_NOMBRE", "CATEGORIA"))
+    return by_class.join(kinds, "RUBRO_NOMBRE", "left").groupBy(*keys, "CATEGORIA").agg(
+        F.sum("MONTO_RECAUDADO").cast(WIDE_MONEY).alias("MONTO_RECAUDADO"))
+
+
 def unknown_revenue_classes(silver_revenue: DataFrame, revenue_classes: DataFrame,
                             level: str = "GOBIERNOS LOCALES") -> DataFrame:
     """Local revenue classes the autonomy formula drops because no rule names them."""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from hacienda.config import (
     CENSUS_COUNT_COLUMNS,
+    CENSUS_INSTRUMENT_PREFIX,
     DEFAULT_CONFIG,
     LEVEL_LOCAL,
     LEVEL_NATIONAL,
@@ -25,6 +26,7 @@ from hacienda.config import (
 from hacienda.functions.columns import (
     PLAIN_NUMBER_PATTERN,
     SIX_DIGITS_PATTERN,
+    concat_key,
     literal_table,
     money_lenient,
     safe_ratio,
@@ -327,25 +329,29 @@ def _round_best(cands: DataFrame) -> DataFrame:
     order_in_round = F.struct(~F.col("ES_ARBITRIO"), F.col(POSITION))
     return cands.groupBy("amount_column", "SEC_EJEC", "ANO_ESTADISTICA", "ANO_APLICACION", "PERIODO").agg(
         F.max_by("value", order_in_round).alias("best"),
+        (F.min("value") != F.max("value")).alias("differ"),
         F.max_by("value", F.when(F.col("ES_ARBITRIO"), F.col(POSITION))).alias("fee_value"),
         F.max_by("value", F.when(~F.col("ES_ARBITRIO"), F.col(POSITION))).alias("tax_value"),
     )
 
 
 def fee_form_tiebreaks(tax_statistics: DataFrame, tax_forms: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Figures whose latest round had fee and tax rows disagreeing, the tax value kept."""
+    """Figures whose latest round had fee and tax rows disagreeing, the tax value kept.
+
+    Any differing pair of a fee and a tax row counts, not just the two that would win.
+    """
     cands = _amount_candidates(mark_fee_rows(annual_tax_rows(tax_statistics, config), tax_forms), True)
     latest = _round_best(cands).groupBy("amount_column", "SEC_EJEC", "ANO_ESTADISTICA").agg(
-        F.max_by(F.struct("best", "fee_value", "tax_value"), F.struct("ANO_APLICACION", "PERIODO")).alias("r"))
+        F.max_by(F.struct("best", "fee_value", "tax_value", "differ"), F.struct("ANO_APLICACION", "PERIODO")).alias("r"))
     return latest.where(
         F.col("r.fee_value").isNotNull() & F.col("r.tax_value").isNotNull()
-        & (F.col("r.fee_value") != F.col("r.best"))
+        & F.col("r.differ")
     ).select(
         F.col("SEC_EJEC").cast("string").alias("SEC_EJEC"), F.col("ANO_ESTADISTICA").cast("int").alias("ANO_ESTADISTICA"),
         "amount_column", F.col("r.best").alias("kept_value"), F.col("r.fee_value").alias("fee_value"))
 
 
-def restatement_audit(tax_statistics: DataFrame, tax_forms: DataFrame, factor: float = 1000.0,
+def restatement_audit(tax_statistics: DataFrame, tax_forms: DataFrame, factor: int = 1000,
                       config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Figures whose latest restatement differs from the previous round's by ``factor`` or more.
 
@@ -361,9 +367,10 @@ def restatement_audit(tax_statistics: DataFrame, tax_forms: DataFrame, factor: f
         F.max(F.when(F.col("_r") == 1, F.col("best"))).alias("latest_value"),
         F.max(F.when(F.col("_r") == 2, F.col("best"))).alias("earlier_value"),
     )
-    ratio = F.abs(F.col("earlier_value").cast("double")) / F.abs(F.col("latest_value").cast("double"))
+    earlier, latest = F.abs("earlier_value"), F.abs("latest_value")
+    ratio = earlier.cast("double") / latest.cast("double")
     return pair.where(F.col("earlier_value").isNotNull() & F.col("latest_value").isNotNull()).where(
-        (ratio >= factor) | (ratio <= 1.0 / factor)
+        (earlier >= latest * factor) | (earlier * factor <= latest)  # exact, unlike the ratio
     ).select(F.col("SEC_EJEC").cast("string").alias("SEC_EJEC"),
              F.col("ANO_ESTADISTICA").cast("int").alias("ANO_ESTADISTICA"), "amount_column",
              "earlier_value", "latest_value", ratio.alias("factor"))
@@ -521,3 +528,57 @@ def range_audit(autonomy: DataFrame, territorial: DataFrame, compliance: DataFra
     )
 
 
+# ------------------------------------------------------- codes and widths
+
+def entity_code_crosswalk(tax_statistics: DataFrame, entity_status: DataFrame, revenue_lines: DataFrame) -> DataFrame:
+    """Each local government's one district code, and how many tax rows it would repair.
+
+    Every source is reduced to its distinct (entity, code) pairs before it is
+    shuffled.  An entity with no valid code or several gets none.
+    """
+    none = F.lit(None).cast("string")
+    tax = tax_statistics.groupBy("SEC_EJEC", F.col("UBIGEO").alias("code")).agg(F.count(F.lit(1)).alias("tax_rows"))
+    status = entity_status.select("SEC_EJEC", none.alias("code")).distinct()
+    code = concat_key("DEPARTAMENTO_EJECUTORA", "PROVINCIA_EJECUTORA", "DISTRITO_EJECUTORA")
+    revenue = revenue_lines.where(F.col("NIVEL_GOBIERNO_NOMBRE") == LEVEL_LOCAL).select("SEC_EJEC", code.alias("code")).distinct()
+    others = status.union(revenue).withColumn("tax_rows", F.lit(0).cast("long"))
+    pairs = tax.unionByName(others).groupBy("SEC_EJEC", "code").agg(F.sum("tax_rows").alias("tax_rows"))
+    valid = F.col("code").rlike(r"^[0-9]{6}\z")
+    entities = pairs.groupBy("SEC_EJEC").agg(
+        F.count_if(valid).alias("codes"), F.max(F.when(valid, F.col("code"))).alias("_code"),
+        F.sum("tax_rows").alias("tax_rows"), F.coalesce(F.sum(F.when(~valid | F.col("code").isNull(), F.col("tax_rows"))), F.lit(0)).alias("_off"),
+    ).withColumn("UBIGEO", F.when(F.col("codes") == 1, F.col("_code")))
+    shared = entities.where(F.col("UBIGEO").isNotNull()).groupBy("UBIGEO").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    return entities.join(shared, "UBIGEO", "left").select(
+        "SEC_EJEC", "UBIGEO", "codes", "tax_rows",
+        F.when(F.col("UBIGEO").isNotNull(), F.col("_off")).otherwise(F.lit(0)).cast("long").alias("tax_rows_repaired"),
+        F.coalesce("shared", F.lit(False)).alias("shared"))
+
+
+# Characters that the database's text columns hold; P23 stands for every column that begins with it.
+TEXT_WIDTHS = {
+    "silver_revenue": {
+        "UBIGEO": 6, "DEPARTAMENTO_EJECUTORA_NOMBRE": 50, "PROVINCIA_EJECUTORA_NOMBRE": 50,
+        "DISTRITO_EJECUTORA_NOMBRE": 50, "NIVEL_GOBIERNO_NOMBRE": 30, "RUBRO_NOMBRE": 100},
+    "silver_property_tax": {
+        "SEC_EJEC": 6, "UBIGEO": 6, "DEPARTAMENTO_NOMBRE": 50, "PROVINCIA_NOMBRE": 50, "DISTRITO_NOMBRE": 50,
+        "MUNICIPALIDAD_NOMBRE": 120, "CLASIFICACION": 1},
+    "silver_census": {
+        "UBIGEO": 6, "DEPARTAMENTO": 30, "PROVINCIA": 50, "DISTRITO": 60, "TIPOMUNI": 2, "P32": 2, "P17_8": 2,
+        "P23": 100},
+}
+
+
+def text_width_check(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]] = TEXT_WIDTHS) -> DataFrame:
+    """Longest text of each declared column, and the rows that its database column could not hold."""
+    out = None
+    for name, df in tables.items():
+        declared = {c: w for c, w in widths[name].items() if c != CENSUS_INSTRUMENT_PREFIX}
+        if CENSUS_INSTRUMENT_PREFIX in widths[name]:
+            declared |= {c: widths[name][CENSUS_INSTRUMENT_PREFIX] for c in df.columns if c.startswith(CENSUS_INSTRUMENT_PREFIX)}
+        found = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(w).alias("max_width"),
+                          F.max(F.length(c)).alias("longest"), F.count_if(F.length(c) > w).alias("too_long"))
+                 for c, w in declared.items()]
+        part = df.agg(F.array(*found).alias("found")).select(F.inline("found"))
+        out = part if out is None else out.unionByName(part)
+    return out

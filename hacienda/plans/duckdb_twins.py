@@ -707,6 +707,7 @@ WHERE value <> 0""")
 _relation("tax_round_values", ("tax_amount_candidates",), """
 SELECT SEC_EJEC, ANO_ESTADISTICA, amount_column, ANO_APLICACION, PERIODO,
        arg_max(value, CAST(CASE WHEN fee THEN 0 ELSE 1 END AS BIGINT) * 1000000000 + pos) AS best,
+       MIN(value) <> MAX(value) AS differ,
        arg_max(value, pos) FILTER (WHERE fee) AS fee_value,
        arg_max(value, pos) FILTER (WHERE NOT fee) AS tax_value,
        row_number() OVER (PARTITION BY SEC_EJEC, ANO_ESTADISTICA, amount_column
@@ -724,14 +725,13 @@ SELECT CAST(SEC_EJEC AS VARCHAR) AS SEC_EJEC, CAST(ANO_ESTADISTICA AS INTEGER) A
        earlier_value, latest_value, abs(CAST(earlier_value AS DOUBLE)) / abs(CAST(latest_value AS DOUBLE)) AS factor
 FROM pair
 WHERE earlier_value IS NOT NULL AND latest_value IS NOT NULL
-  AND (abs(CAST(earlier_value AS DOUBLE)) / abs(CAST(latest_value AS DOUBLE)) >= 1000
-       OR abs(CAST(earlier_value AS DOUBLE)) / abs(CAST(latest_value AS DOUBLE)) <= 0.001)"""),
+  AND (abs(earlier_value) >= 1000 * abs(latest_value) OR 1000 * abs(earlier_value) <= abs(latest_value))"""),
     # Latest rounds where a fee form and a tax form disagreed and the tax value was kept.
     "fee_form_tiebreaks": _report(("tax_round_values",), """
 SELECT CAST(SEC_EJEC AS VARCHAR) AS SEC_EJEC, CAST(ANO_ESTADISTICA AS INTEGER) AS ANO_ESTADISTICA, amount_column,
        best AS kept_value, fee_value
 FROM tax_round_values
-WHERE recency = 1 AND fee_value IS NOT NULL AND tax_value IS NOT NULL AND fee_value <> best"""),
+WHERE recency = 1 AND fee_value IS NOT NULL AND tax_value IS NOT NULL AND differ"""),
     # One wide row per district-year from the four analytic tables.
     "municipal_scorecard": _report(("fiscal_autonomy", "tax_compliance", "revenue_potential", "municipal_structure",
                                     "dim_location"), """

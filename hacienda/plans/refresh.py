@@ -12,11 +12,12 @@ twice, or again after a stop, writes the same tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hacienda.config import DEFAULT_CONFIG, Config
-from hacienda.plans import gold, silver
+from hacienda.plans import audits, gold, silver
 from hacienda.plans.audits import REVENUE_REQUIRED, TABLE_KEYS
 from hacienda.sources.sinks import publish_table, warehouse_root
 from hacienda.sources.tables import RawTables
@@ -41,26 +42,68 @@ def register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
 
 
-def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
-                 config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Write all eleven tables; return one row per table with the rows written."""
-    root = (warehouse_dir or warehouse_root(spark)).rstrip("/")
-    raw = RawTables(spark, raw_dir)
-    written: list[Written] = []
+class Load:
+    """One run's tables: each is written, checked, put in place, registered and then read back."""
 
-    def write(namespace: str, name: str, df: DataFrame, partition_by=(), sort_within=()) -> DataFrame:
-        path = table_path(root, namespace, name)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.written: list[Written] = []
+
+    def write(self, namespace: str, name: str, df: DataFrame, partition_by=(), sort_within=()) -> DataFrame:
+        path = table_path(self.root, namespace, name)
         rows = publish_table(df, path, name, key=TABLE_KEYS.get(name, ()),
                              required=REVENUE_REQUIRED if name == "silver_revenue" else (), partition_by=partition_by,
                              sort_within=sort_within)
-        register(spark, namespace, name, path)
-        written.append(Written(name, namespace, path, rows))
-        return spark.read.parquet(path).select(*df.columns)
-
-    revenue = write("silver", "silver_revenue", silver.silver_revenue(raw.revenue_lines), ["ANO_DOC"], ["UBIGEO"])
-    tax = write("silver", "silver_property_tax",
-                silver.silver_property_tax(raw.tax_statistics, raw.tax_forms, raw.entity_status, config))
-    census = write("silver", "silver_census", silver.silver_census(raw.municipal_census))
+        register(self.spark, namespace, name, path)
+        self.written.append(Written(name, namespace, path, rows))
+        return self.spark.read.parquet(path).select(*df.columns)
+
+    def clean_layer(self, raw: RawTables, config: Config) -> tuple[DataFrame, DataFrame, DataFrame]:
+        revenue = self.write("silver", "silver_revenue", silver.silver_revenue(raw.revenue_lines), ["ANO_DOC"], ["UBIGEO"])
+        tax = self.write("silver", "silver_property_tax",
+                         silver.silver_property_tax(raw.tax_statistics, raw.tax_forms, raw.entity_status, config))
+        return revenue, tax, self.write("silver", "silver_census", silver.silver_census(raw.municipal_census))
+
+
+def quality_figures(raw: RawTables, revenue: DataFrame, tax: DataFrame, census: DataFrame, config: Config) -> DataFrame:
+    """The figures of all quality reports as rows of (report, source, item, value)."""
+    fee_marked = silver.mark_fee_rows(silver.annual_tax_rows(raw.tax_statistics, config), raw.tax_forms)
+    codes = audits.key_format_check({"silver_revenue": revenue, "silver_property_tax": tax, "silver_census": census})
+    reports = [
+        ("key_format_check", codes.unpivot(["source"], codes.columns[1:], "item", "value"), "source", "item", "value"),
+        ("null_count_report", audits.null_count_report(revenue, tax, census), "source", "column_name", "null_count"),
+        ("rows_per_year", audits.rows_per_year(revenue, tax, census), "source", "CAST(year AS STRING)", "rows"),
+        ("predicate_rate_report", audits.predicate_rate_report(revenue, tax, fee_marked, census), "source", "check", "matches"),
+        ("value_domain_check", audits.value_domain_check(raw.revenue_lines, revenue), "source",
+         "column_name || '=' || value", "rows"),
+        ("class_fallback_breakdown", audits.class_fallback_breakdown(tax), "'silver_property_tax'", "outcome", "rows"),
+        ("count_tied_groups", audits.count_tied_groups(raw.tax_statistics, raw.tax_forms, config),
+         "'silver_property_tax'", "amount_column", "tied_groups"),
+        ("row_funnel", audits.row_funnel(raw.revenue_lines, revenue, raw.tax_statistics, tax, config), "job", "stage", "rows"),
+        ("duplicate_rows", audits.duplicate_rows(revenue).groupBy().count(), "'silver_revenue'", "'rows'", "count"),
+    ]
+    parts = [df.selectExpr(f"'{report}' AS report", f"{source} AS source", f"{item} AS item", f"CAST({value} AS BIGINT) AS value")
+             for report, df, source, item, value in reports]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_quality_report(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+                        config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Write the three clean tables and then their quality figures, which are returned.
+
+    Figures are read from the written tables.  They only report: no row is
+    changed or left out because of them.
+    """
+    load, raw = Load(spark, warehouse_dir or warehouse_root(spark)), RawTables(spark, raw_dir)
+    return load.write("silver", "load_quality_report", quality_figures(raw, *load.clean_layer(raw, config), config))
+
+
+def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+                 config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Write all eleven tables, then the load's quality figures; return one row per table with the rows written."""
+    load, raw = Load(spark, warehouse_dir or warehouse_root(spark)), RawTables(spark, raw_dir)
+    write = load.write
+    revenue, tax, census = load.clean_layer(raw, config)
     classes = write("gold", "dim_revenue_class", gold.dim_revenue_class(spark, config))
     location = write("gold", "dim_location", gold.dim_location(revenue, config))
     autonomy = write("gold", "fiscal_autonomy", gold.fiscal_autonomy(revenue, classes))
@@ -69,4 +112,6 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
     compliance = write("gold", "tax_compliance", gold.tax_compliance(tax, config))
     write("gold", "revenue_potential", gold.revenue_potential(compliance, config))
     write("gold", "municipal_structure", gold.municipal_structure(census, tax, autonomy))
-    return spark.createDataFrame([(w.name, w.rows) for w in written], "table_name string, row_count bigint")
+    tables = [(w.name, w.rows) for w in load.written]
+    write("silver", "load_quality_report", quality_figures(raw, revenue, tax, census, config))
+    return spark.createDataFrame(tables, "table_name string, row_count bigint")

@@ -7,6 +7,8 @@ entity-year plus two small joins; the census is a projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +66,11 @@ def has_movement(amounts=REVENUE_AMOUNTS) -> F.Column:
     return ~all_zero
 
 
-def typed_revenue(revenue_lines: DataFrame) -> DataFrame:
+def typed_revenue(revenue_lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Raw revenue with the district code built and year, month and amounts typed.
 
-    A NULL or non-numeric year, month or amount fails the job.
+    A NULL or non-numeric year, month or amount fails the job.  ``carried``
+    columns are passed on as they are.
     """
     dated = assert_rows(revenue_lines, F.col("ANO_DOC").isNull() | F.col("MES_DOC").isNull(),
                         "revenue line without year or month")
@@ -79,17 +82,18 @@ def typed_revenue(revenue_lines: DataFrame) -> DataFrame:
         "NIVEL_GOBIERNO_NOMBRE",
         "RUBRO_NOMBRE",
         *[money_strict(a).alias(a) for a in REVENUE_AMOUNTS],
+        *carried,
     )
 
 
-def clean_revenue_lines(revenue_lines: DataFrame) -> DataFrame:
+def clean_revenue_lines(revenue_lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Revenue lines without the national level and without all-zero lines, typed.
 
     Row-local only, so it serves a batch table and a stream alike.
     """
-    typed = typed_revenue(revenue_lines)
+    typed = typed_revenue(revenue_lines, carried)
     kept = typed.where(not_equal_keep_null("NIVEL_GOBIERNO_NOMBRE", LEVEL_NATIONAL)).where(has_movement())
-    return kept.select(*SILVER_REVENUE_COLUMNS[1:])
+    return kept.select(*SILVER_REVENUE_COLUMNS[1:], *carried)
 
 
 def silver_revenue(revenue_lines: DataFrame) -> DataFrame:

@@ -111,12 +111,14 @@ class VersionedTable:
 
     Writing version ``n`` never touches version ``n - 1``, so a writer can read
     the previous version while producing the next, and re-running a version
-    (after a restart) rewrites the same folder with the same content.
+    (after a restart) rewrites the same folder with the same content.  A writer
+    removes each version that it wrote itself once two newer ones are complete.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.own: list[int] = []
 
     def path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -127,11 +129,28 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
+        for old in [v for v in self.own if v < version - 1]:
+            files, folder = self._files(self.path(old))
+            files.delete(folder, True)
+            self.own.remove(old)
+        if version not in self.own:
+            self.own.append(version)
+
+    def _files(self, path: str):
+        """The file system of a path, and the path as that file system takes it."""
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(context._jsc.hadoopConfiguration()), folder
 
     def latest(self) -> DataFrame:
-        everything = self.spark.read.parquet(self.root)
-        newest = everything.agg(F.max("version")).scalar()
-        return everything.where(F.col("version") == newest).drop("version")
+        """The newest complete version, found by folder names alone."""
+        files, root = self._files(self.root)
+        names = [status.getPath().getName() for status in files.listStatus(root)]
+        versions = sorted((int(n.split("=")[1]) for n in names if n.startswith("version=")), reverse=True)
+        for version in versions:
+            if files.exists(self._files(f"{self.path(version)}/_SUCCESS")[1]):
+                return self.spark.read.parquet(self.path(version))
+        raise FileNotFoundError(f"{self.root} has no complete version")
 
 
 def upsert(previous: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:

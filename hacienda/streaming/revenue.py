@@ -3,25 +3,25 @@
 Both jobs read landed revenue files with Structured Streaming (a file source
 with a fixed schema) and keep their progress in a checkpoint, so a stopped job
 resumes at the first unfinished micro-batch.  Each micro-batch writes to a
-folder named after its batch id with overwrite semantics; re-running a batch
-after a failure replaces its own output instead of appending twice.
+folder named after its batch id; re-running a batch after a failure replaces
+its own output instead of appending twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hacienda.plans import gold
 from hacienda.plans.silver import SILVER_REVENUE_COLUMNS, clean_revenue_lines
+from hacienda.sources.sinks import VersionedTable
 
 AVAILABLE_NOW = {"availableNow": True}
 
-# Bits left for Spark's per-batch row id (partition index and row number); the
-# batch id fills the bits above, so ids stay unique across batches.
-ROW_ID_BITS = 44
+_FILE, _ROW = "_src_file", "_src_row"
+_NEXT_ID = T.StructType([T.StructField("next_id", T.LongType())])
 
 
 def read_landed(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -30,6 +30,28 @@ def read_landed(spark: SparkSession, landing_dir: str, schema: T.StructType, fil
             .option("recursiveFileLookup", "true").parquet(landing_dir))
 
 
+def file_starts(lines: DataFrame, first_id: int) -> DataFrame:
+    """The first row id of each landed file: every file gets as many ids as its last kept row needs.
+
+    One row per file, so a batch's file limit bounds it.
+    """
+    files = lines.groupBy(_FILE).agg((F.max(_ROW) + 1).alias("_ids"))
+    before = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    return files.select(_FILE, "_ids", (F.coalesce(F.sum("_ids").over(before), F.lit(0)) + first_id).alias("_start"))
+
+
+def with_row_ids(lines: DataFrame, first_id: int) -> tuple[DataFrame, int]:
+    """Lines with ``ID_INGRESO`` from their place in the landed files, and the id after the last one.
+
+    Ids depend neither on tasks nor on the number of the batch, so a batch that
+    is run again gives its lines the same ids.
+    """
+    starts = file_starts(lines, first_id)
+    next_id = starts.agg(F.max(F.col("_start") + F.col("_ids"))).first()[0]
+    numbered = lines.join(starts, _FILE).withColumn("ID_INGRESO", F.col("_start") + F.col(_ROW))
+    return numbered.select(*SILVER_REVENUE_COLUMNS), first_id if next_id is None else next_id
+
+
 def start_revenue_ingest(spark: SparkSession, landing_dir: str, schema: T.StructType, silver_dir: str,
                          checkpoint_dir: str, files_per_batch: int = 1,
                          trigger: dict | None = None) -> StreamingQuery:
@@ -38,12 +60,18 @@ def start_revenue_ingest(spark: SparkSession, landing_dir: str, schema: T.Struct
     ``trigger`` takes ``DataStreamWriter.trigger`` arguments, for example
     ``{"processingTime": "5 minutes"}`` for a job that keeps running.
     """
-    cleaned = clean_revenue_lines(read_landed(spark, landing_dir, schema, files_per_batch))
+    landed = read_landed(spark, landing_dir, schema, files_per_batch).withColumns(
+        {_FILE: F.col("_metadata.file_path"), _ROW: F.col("_metadata.row_index")})
+    cleaned = clean_revenue_lines(landed, carried=[_FILE, _ROW])
+    next_ids = VersionedTable(spark, f"{silver_dir}/_next_id")  # Spark skips such folders when it reads the dataset
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        row_id = F.lit(batch_id).cast("long") * F.lit(1 << ROW_ID_BITS) + F.monotonically_increasing_id()
-        out = batch.select(row_id.alias("ID_INGRESO"), *SILVER_REVENUE_COLUMNS[1:])
-        out.write.mode("overwrite").parquet(f"{silver_dir}/batch={batch_id}")
+        first_id = next_ids.read(batch_id - 1, _NEXT_ID).first()[0] if batch_id > 0 else 0
+        batch.persist()
+        numbered, next_id = with_row_ids(batch, first_id)
+        numbered.write.mode("overwrite").parquet(f"{silver_dir}/batch={batch_id}")
+        batch.unpersist()
+        next_ids.write(spark.range(next_id, next_id + 1).toDF("next_id"), batch_id)
 
     return (cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -63,12 +91,18 @@ def ingest_revenue_stream(spark: SparkSession, landing_dir: str, schema: T.Struc
 def start_fiscal_autonomy(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,
                           checkpoint_dir: str, revenue_classes: DataFrame, files_per_batch: int = 1,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping the fiscal-autonomy table at ``table_dir`` current; returns the running query."""
+    """Start keeping the fiscal-autonomy table current; returns the running query.
+
+    Each batch writes a new version of the table below ``table_dir``; readers
+    take the latest finished one (:class:`VersionedTable`), so a batch that
+    fails leaves the table as it was.
+    """
     cleaned = clean_revenue_lines(read_landed(spark, landing_dir, schema, files_per_batch))
     sums = gold.autonomy_sums(cleaned, revenue_classes)
+    table = VersionedTable(spark, table_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        gold.autonomy_ratios(batch).write.mode("overwrite").parquet(table_dir)
+        table.write(gold.autonomy_ratios(batch), batch_id)
 
     return (sums.writeStream.outputMode("complete").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -85,4 +119,4 @@ def stream_fiscal_autonomy(spark: SparkSession, landing_dir: str, schema: T.Stru
     """
     start_fiscal_autonomy(spark, landing_dir, schema, table_dir, checkpoint_dir, revenue_classes,
                           files_per_batch).awaitTermination()
-    return spark.read.parquet(table_dir)
+    return VersionedTable(spark, table_dir).latest()
