@@ -142,7 +142,7 @@ class Scanner:
         return (
             len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | own)), score,
-        )
+        )
 
 
 RESULT = "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"

@@ -177,7 +177,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray,
             out.append((
                 task | number, int(i), hashes[words[own][starts]].tobytes(), np.diff(starts, append=len(own)).astype(np.uint32).tobytes(),
                 hashes[before[own]].astype(np.uint32).tobytes(), bytes([np.dtype(kind).itemsize]) + values.astype(kind).tobytes(), named,
-            ))
+            ))
         kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["source", "part", "words", "runs", "contexts", "numbers", "ids"])
 
@@ -211,7 +211,7 @@ def fit(documents: DataFrame) -> Model:
             "part": table["part"][0].as_py(), "tokens": int(counts.sum()), "types": levels[0].size - len(own),
             "frequent": [{"word": int(w.astype(np.int64)), "count": int(c)} for w, c in zip(own, np.bincount(number, counts[some], len(own)))],
             **{name: level._asdict() for name, level in zip(LEVEL_NAMES, levels)}, "chances": chances,
-        }
+        }
         return pa.Table.from_pylist([row], schema=arrow)
 
     sequence = "struct<size: bigint, low_bits: int, low: binary, high: binary>"
@@ -220,7 +220,7 @@ def fit(documents: DataFrame) -> Model:
         ("part", pa.int32()), ("tokens", pa.int64()), ("types", pa.int64()),
         ("frequent", pa.list_(pa.struct([("word", pa.int64()), ("count", pa.int64())]))),
         *((name, coded) for name in LEVEL_NAMES), ("chances", pa.binary()),
-    ])
+    ])
     schema = "part int, tokens bigint, types bigint, frequent array<struct<word: bigint, count: bigint>>, " + "".join(f"{name} {sequence}, " for name in LEVEL_NAMES) + "chances binary"
     levels = saved(documents.select("text").mapInArrow(pairs, BLOCK).groupBy("part").applyInArrow(trie, schema))
     totals = levels.agg(F.sum("tokens"), F.sum("types")).first()
@@ -295,7 +295,7 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
             known = trie.words[inside] == words if len(trie.words) else np.zeros(len(words), bool)
             here = np.where(known, trie.counts[inside], 0.0) if len(trie.words) else np.zeros(len(words))
             count = frequent.of(words, here)
-            each = lambda values, runs=runs: np.repeat(values, runs)
+            each = lambda values, runs=runs: np.repeat(values, runs)
             chance = np.where(each(known), context_chance(trie, each(inside), contexts) if len(trie.words) else 0.0, 0.0)
             chance *= each((here + ADDED) / (count + ADDED))
             alone = each(np.log10(count + ADDED))
@@ -319,9 +319,9 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
         .applyInArrow(scored, "source bigint, ids binary, sums binary")
         .groupBy("source").applyInArrow(added, "doc_id bigint, tokens double, known double, rows double, base double, score double")
         .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in SUMS[1:]))
-    )
+    )
     shift = F.col("tokens") * F.lit(float(np.log10(total)))
-    each_row = lambda value: value / F.col("rows")
+    each_row = lambda value: value / F.col("rows")
     return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
         F.nullif("doc_id", F.lit(int(NO_ID))).alias("doc_id"),
         each_row(F.col("tokens")).cast("bigint").alias("n_tokens"),

@@ -87,7 +87,7 @@ def card(text: str, key: bytes) -> str | None:
 def account(text: str, key: bytes) -> str | None:
     """An international bank account number, whose check digits are right modulo 97."""
     plain = text.replace(" ", "").upper()
-    number = lambda s: int("".join(str(int(c, 36)) for c in s))
+    number = lambda s: int("".join(str(int(c, 36)) for c in s))
     if not 15 <= len(plain) <= 34 or number(plain[4:] + plain[:4]) % 97 != 1:
         return None
     new = same_shape(plain[4:], key, "account")
@@ -97,7 +97,7 @@ def account(text: str, key: bytes) -> str | None:
 
 
 def social_security(text: str, key: bytes) -> str | None:
-    valid = lambda d: d[:3] not in ("000", "666") and d[0] != "9" and d[3:5] != "00" and d[5:] != "0000"
+    valid = lambda d: d[:3] not in ("000", "666") and d[0] != "9" and d[3:5] != "00" and d[5:] != "0000"
     digits = text.replace("-", "")
     if not valid(digits):
         return None

@@ -19,7 +19,7 @@ import pyarrow as pa
 import tokenizers
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hacienda.llm.storage import sampled_texts, shared_folder
@@ -137,7 +137,7 @@ def write_tokens(documents: DataFrame, tokenizer_json: str, end_id: int, folder:
             row = {
                 "part": part, "segment": number, "first_id": min(real, default=None), "last_id": max(real, default=None), "segment_tokens": sum(sizes),
                 "dictionary_sha256": name, "doc_ids": list(ids), "ends": np.cumsum([len(p) for p in packed]).tolist(), "tokens": list(sizes), "payload": b"".join(packed),
-            }
+            }
             number += 1
             for held in (ids, sizes, packed):
                 held.clear()
@@ -164,7 +164,7 @@ def write_tokens(documents: DataFrame, tokenizer_json: str, end_id: int, folder:
 SEGMENT_ARROW = pa.schema([
     ("part", pa.int32()), ("segment", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("segment_tokens", pa.int64()),
     ("dictionary_sha256", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32())), ("payload", pa.binary()),
-])
+])
 
 
 def _reader(dictionary: bytes) -> zstandard.ZstdDecompressor:
@@ -185,7 +185,7 @@ def read_digests(files: DataFrame, dictionary: bytes) -> DataFrame:
     """Per document of the files: `doc_id`, `start` (ids before it), `n_tokens` and `ids_crc32` of its ids' bytes."""
     name = hashlib.sha256(dictionary).hexdigest()
     sizes = files.select("part", "segment", "segment_tokens")
-    before = lambda w: F.coalesce(F.sum("segment_tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = lambda w: F.coalesce(F.sum("segment_tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = sizes.groupBy("part").agg(F.sum("segment_tokens").alias("segment_tokens")).select("part", before(Window.orderBy("part")).alias("part_start"))
     starts = sizes.join(F.broadcast(parts), "part").select("part", "segment", (F.col("part_start") + before(Window.partitionBy("part").orderBy("segment"))).alias("start"))
 
@@ -207,6 +207,6 @@ def read_digests(files: DataFrame, dictionary: bytes) -> DataFrame:
     return read.join(starts, ["part", "segment"]).select("doc_id", (F.col("start") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def new_folder(spark) -> str:  # noqa: ANN001
+def new_folder(spark: SparkSession) -> str:
     """A name below the shared checkpoint folder that nothing else uses."""
     return f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"

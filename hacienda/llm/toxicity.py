@@ -52,7 +52,7 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, expected: np.ndarray,
     share = np.clip(np.average(above, axis=0, weights=worth[:, 0]), 1e-4, 1 - 1e-4)
     weights, thresholds = expected.copy(), -np.log(share / (1 - share))
     first, second = np.zeros(n_features + top), np.zeros(n_features + top)
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -50, 50)))
     for step in range(1, steps + 1):
         total = np.bincount(at, weights[of], len(rows))
         over = np.column_stack([np.ones(len(rows)), sigmoid(total[:, None] - thresholds), np.zeros(len(rows))])

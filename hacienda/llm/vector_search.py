@@ -84,7 +84,7 @@ def _by_length(table: pa.Table | pa.RecordBatch) -> dict[int, tuple[np.ndarray,
     return {n: (np.array(ids, np.int64), np.array(rows, np.float64)) for n, (ids, rows) in groups.items()}
 
 
-def _search(asked: pa.Table, k: int):  # noqa: ANN202
+def _search(asked: pa.Table, k: int):
     queries = _by_length(asked)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

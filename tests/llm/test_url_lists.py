@@ -8,7 +8,7 @@ ENTRIES = [
     ("bad.example", True, "2024-01-10"), ("bad.example", False, "2024-02-01"), ("bad.example", True, "2024-03-01"),
     ("BAD.example", False, "2024-03-01"), ("sub.ok.example", True, "2024-01-01"), ("ok.example", True, "2024-01-05"),
     ("twice.example", True, "2024-01-01"), ("twice.example", True, "2024-01-03"), (None, True, "2024-01-01"), ("x.example", None, None),
-]
+]
 CAPTURES = [
     ("https://bad.example/x", "2024-01-09", None), ("https://bad.example/x", "2024-01-10", "bad.example"),
     ("HTTP://u:p@A.Bad.Example.:80?q", "2024-01-31", "bad.example"), ("https://bad.example", "2024-02-01", None),
@@ -16,7 +16,7 @@ CAPTURES = [
     ("https://sub.ok.example/", "2024-01-06", "sub.ok.example"), ("https://ok.example/", "2024-01-04", None),
     ("https://twice.example/", "2024-01-02", "twice.example"), ("https://twice.example/", "2024-05-02", "twice.example"),
     ("nonsense", "2024-01-20", None), (None, "2024-01-20", None), ("https://bad.example", None, None), ("https://bad.example/x", "2024-01-10", "bad.example"),
-]
+]
 
 
 def test_captures(spark):
