@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 
 from hacienda.config import DEFAULT_CONFIG, Config
 from hacienda.functions.columns import MONEY, flag, money_strict, safe_ratio
+from hacienda.operators.quantiles import with_exact_quantile
 from hacienda.plans.gold import own_median
 
 WIDE_MONEY = "decimal(38,2)"
 
 
-def _median(c: str | Column) -> Column:
-    return F.percentile(c, 0.5)
-
-
 def _keyed(location: DataFrame) -> DataFrame:
     return F.broadcast(location.select("PREFIJO_UBIGEO", "NOMBRE_DEPARTAMENTO", "MACRO_REGION"))
 
@@ -34,14 +31,15 @@ def _keyed(location: DataFrame) -> DataFrame:
 def autonomy_summary(autonomy: DataFrame) -> DataFrame:
     """Mean and median autonomy by year and overall, beside the pooled ratio."""
     ratio = F.col("RATIO_AUTONOMIA")
-    out = autonomy.rollup("ANO").agg(
+    sums = autonomy.rollup("ANO").agg(
         F.count(F.lit(1)).alias("municipalities"),
         F.count(ratio).alias("rated"),
         F.avg(ratio).alias("mean_ratio"),
-        _median(ratio).alias("median_ratio"),
         F.sum("MONTO_RECURSOS_PROPIOS").alias("_own"),
         F.sum("MONTO_TOTAL_SIN_DEUDA").alias("_total"),
     )
+    year_and_all = F.explode(F.array(F.col("ANO"), F.lit(None).cast("int"))).alias("ANO")
+    out = with_exact_quantile(sums, autonomy.select(year_and_all, ratio), ["ANO"], "RATIO_AUTONOMIA", 0.5, "median_ratio")
     return out.select(
         F.col("ANO").cast("int").alias("ANO"), "municipalities", "rated", "mean_ratio", "median_ratio",
         safe_ratio("_own", "_total").alias("pooled_ratio"),
@@ -94,10 +92,9 @@ def autonomy_ranking(autonomy: DataFrame, location: DataFrame, k: int = 5) -> Da
     The ranking windows run over one row per department, not over fact rows.
     """
     rated = autonomy.where(F.col("RATIO_AUTONOMIA").isNotNull()).join(_keyed(location), "PREFIJO_UBIGEO", "inner")
-    per_dept = rated.groupBy("NOMBRE_DEPARTAMENTO").agg(
-        _median("RATIO_AUTONOMIA").alias("median_ratio"),
-        F.count(F.lit(1)).alias("municipality_years"),
-    )
+    per_dept = with_exact_quantile(
+        rated.groupBy("NOMBRE_DEPARTAMENTO").agg(F.count(F.lit(1)).alias("municipality_years")),
+        rated, ["NOMBRE_DEPARTAMENTO"], "RATIO_AUTONOMIA", 0.5, "median_ratio")
     top = per_dept.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("median_ratio"), F.asc("NOMBRE_DEPARTAMENTO")))).withColumn("end", F.lit("top"))
     bottom = per_dept.withColumn("rank", F.row_number().over(
@@ -124,13 +121,13 @@ def compliance_by_group(compliance: DataFrame, location: DataFrame) -> DataFrame
             F.struct(F.lit("macro_region").alias("grouping"), F.col("MACRO_REGION").alias("group_value")),
             F.struct(F.lit("class").alias("grouping"), F.col("CLASIFICACION").alias("group_value")),
         )).alias("g"),
-    )
-    return both.groupBy(F.col("g.grouping").alias("grouping"), F.col("g.group_value").alias("group_value"),
-                        "ANO").agg(
+    ).select("g.grouping", "g.group_value", "ANO", "CUMPLIMIENTO_META_PREDIAL")
+    groups = ["grouping", "group_value", "ANO"]
+    report = both.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("CUMPLIMIENTO_META_PREDIAL").alias("mean_compliance"),
-        _median("CUMPLIMIENTO_META_PREDIAL").alias("median_compliance"),
     )
+    return with_exact_quantile(report, both, groups, "CUMPLIMIENTO_META_PREDIAL", 0.5, "median_compliance")
 
 
 def balanced_codes(compliance: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -25,6 +25,7 @@ from hacienda.functions.columns import (
     qualified_label,
     safe_ratio,
 )
+from hacienda.operators.quantiles import exact_quantile
 
 DIM_REVENUE_CLASS_SCHEMA = T.StructType([
     T.StructField("RUBRO_NOMBRE", T.StringType(), False),
@@ -249,14 +250,11 @@ def peer_benchmark(compliance: DataFrame, config: Config = DEFAULT_CONFIG) -> Da
     """Exact interpolated quantile of clean compliance per (class, year).
 
     Atypical and undefined ratios are masked out; rows with a NULL class form no
-    group.  The result has one row per class-year, so it is small; ``percentile``
-    partially aggregates on the map side before the per-group merge.
+    group.  The result has one row per class-year.
     """
-    ratio = F.col("CUMPLIMIENTO_META_PREDIAL")
-    clean = compliance.where(
-        F.col("CLASIFICACION").isNotNull() & ratio.isNotNull() & ~F.col("FLAG_CUMPLIMIENTO_ATIPICO"))
-    return clean.groupBy("CLASIFICACION", "ANO").agg(
-        F.percentile(ratio, config.peer_quantile).alias("P75_CUMPLIMIENTO_GRUPO"))
+    clean = compliance.where(F.col("CLASIFICACION").isNotNull() & ~F.col("FLAG_CUMPLIMIENTO_ATIPICO"))
+    return exact_quantile(clean, ["CLASIFICACION", "ANO"], "CUMPLIMIENTO_META_PREDIAL", config.peer_quantile,
+                          "P75_CUMPLIMIENTO_GRUPO")
 
 
 def revenue_potential(compliance: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
