@@ -383,6 +383,15 @@ def database_export(spark: SparkSession, raw_dir: str, url: str = EMBEDDED_DATAB
     return export.database_export(spark, tables, url, config=layers.config)
 
 
+def analytic_export(spark: SparkSession, raw_dir: str, url: str = EMBEDDED_DATABASE_URL,
+                    layers: Layers | None = None) -> DataFrame:
+    """Replace the dashboards' tables, dimensions included, in a relational database."""
+    layers = _layers(spark, raw_dir, layers)
+    names = ("dim_location", "dim_revenue_class", "fiscal_autonomy", "territorial_distribution", "level_distribution",
+             "tax_compliance", "revenue_potential", "municipal_structure")
+    return export.analytic_export(spark, {name: layers.table(name) for name in names}, url, config=layers.config)
+
+
 def load_quality_report(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the clean tables and, with them, the quality figures of this load."""
     return refresh.load_quality_report(spark, raw_dir, warehouse_dir)

@@ -36,8 +36,10 @@ def table_path(root: str, namespace: str, name: str) -> str:
 
 
 def register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
-    """Point the catalog table ``namespace.name`` at the written files."""
+    """Point the catalog table ``namespace.name`` at the written files; a table that owns its files is never dropped."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    if spark.catalog.tableExists(f"{namespace}.{name}") and spark.catalog.getTable(f"{namespace}.{name}").tableType == "MANAGED":
+        raise RuntimeError(f"{namespace}.{name} is a managed table, whose files would be lost; move it away first")
     spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
     spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
 

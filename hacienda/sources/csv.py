@@ -16,6 +16,7 @@ counts rows in read order inside each task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,6 +79,21 @@ def rows_per_file(df: DataFrame) -> DataFrame:
     return df.groupBy(F.col(_FILE).alias("file")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def landed_file_report(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Data rows and header columns of each landed file, to notice a cut-off or changed extract before its load.
+
+    ``files`` maps the path of a file, or of a folder with its parts, to its
+    separator.  A row whose quoted text spans several lines counts once.
+    """
+    reports = []
+    for path, sep in files.items():
+        content = read_csv_file(spark, path, sep)
+        reports.append(content.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("file"), "rows",
+            F.lit(len(drop_read_order(content).columns)).alias("columns")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 REVENUE_CSV_COLUMNS = (
     "ANO_DOC", "MES_DOC", "SEC_EJEC", "NIVEL_GOBIERNO_NOMBRE", "DEPARTAMENTO_EJECUTORA", "PROVINCIA_EJECUTORA",
     "DISTRITO_EJECUTORA", "RUBRO_NOMBRE", "MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO", "ESPECIFICA_DET_NOMBRE",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hacienda.functions.columns import nonfinite_to_null
+from hacienda.sources.tables import POSITION, with_table_position
 
 
 class ConstraintViolation(RuntimeError):
@@ -77,6 +78,14 @@ def replace_folder(spark: SparkSession, new: str, path: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
+def write_in_place(df: DataFrame, path: str) -> None:
+    """Write a dataset to a new folder, then put it in the place of ``path``."""
+    root, label = path.rsplit("/", 1)
+    new = fresh_folder(root, f".{label}")
+    df.write.parquet(new)
+    replace_folder(df.sparkSession, new, path)
+
+
 def publish_table(df: DataFrame, path: str, name: str, key: Sequence[str] = (), required: Sequence[str] = (),
                   partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> int:
     """Write a table to a new folder, check it there, then put it in the place of the dataset at ``path``.
@@ -111,7 +120,7 @@ class VersionedTable:
 
     Writing version ``n`` never touches version ``n - 1``, so a writer can read
     the previous version while producing the next, and re-running a version
-    (after a restart) rewrites the same folder with the same content.  A writer
+    (after a restart) puts the same content in the place of its folder.  A writer
     removes each version that it wrote itself once two newer ones are complete.
     """
 
@@ -128,7 +137,7 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(self.path(version))
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        write_in_place(df, self.path(version))
         for old in [v for v in self.own if v < version - 1]:
             files, folder = self._files(self.path(old))
             files.delete(folder, True)
@@ -185,29 +194,53 @@ def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str],
         conn.close()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has just made itself."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def in_batches(written: DataFrame, rows: int, batch_rows: int) -> DataFrame:
+    """A dataset read from files, one partition per ``batch_rows`` rows in file order; only the last may hold fewer."""
+    batch = F.floor(F.col(POSITION) / batch_rows).cast("int")
+    return (with_table_position(written).repartitionById(max(1, math.ceil(rows / batch_rows)), batch)
+            .drop(POSITION))
+
+
 def jdbc_replace(df: DataFrame, url: str, table: str, column_types: Sequence[tuple[str, str]], batch_rows: int,
-                 properties: dict[str, str] | None = None) -> int:
+                 properties: dict[str, str] | None = None, key: Sequence[str] = ()) -> int:
     """Empty and reload a database table, one commit per batch of ``batch_rows`` rows.
 
-    The table is created with the declared column types if absent and emptied
+    The rows are first computed once into files below the session's warehouse,
+    so a source that fails leaves the database table as it was.  The table is
+    created with the declared column types and primary key if absent and emptied
     with ``TRUNCATE``, so a rerun replaces and never appends.  Spark's JDBC
-    writer commits once per partition, so the frame is split into
-    ``ceil(rows / batch_rows)`` partitions of at most ``batch_rows`` rows; with
-    ``batchsize`` equal to that, each partition is one batch and one commit.
-    NaN and infinite doubles are stored as NULL.  Returns the rows sent.
+    writer commits once per partition, so each batch is one partition.  NaN and
+    infinite doubles are stored as NULL.  Returns the rows sent; it fails if the
+    database then holds another number, as after a batch that was committed by
+    a lost executor and sent again.
     """
+    spark = df.sparkSession
     cleaned = df.select(*[
         nonfinite_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
         else F.col(f.name) for f in df.schema.fields])
-    ddl = f"CREATE TABLE {table} (" + ", ".join(f"{c} {t}" for c, t in column_types) + ")"
-    jdbc_execute(df.sparkSession, url, [ddl], properties, unless_table=table)
-    jdbc_execute(df.sparkSession, url, [f"TRUNCATE TABLE {table}"], properties)
-    rows = cleaned.count()
-    parts = max(1, math.ceil(rows / batch_rows))
-    (cleaned.repartition(parts).write.format("jdbc").mode("append")
-     .option("url", url).option("dbtable", table)
-     .option("batchsize", str(batch_rows)).option("numPartitions", str(parts))
+    folder = fresh_folder(warehouse_root(spark), ".export")
+    cleaned.write.parquet(folder)
+    written = spark.read.schema(cleaned.schema).parquet(folder)
+    rows = written.count()
+
+    columns = [f"{c} {t}{' NOT NULL' if c in key else ''}" for c, t in column_types]
+    primary = [f"PRIMARY KEY ({', '.join(key)})"] if key else []
+    jdbc_execute(spark, url, [f"CREATE TABLE {table} ({', '.join(columns + primary)})"], properties, unless_table=table)
+    jdbc_execute(spark, url, [f"TRUNCATE TABLE {table}"], properties)
+    (in_batches(written, rows, batch_rows).write.format("jdbc").mode("append")
+     .option("url", url).option("dbtable", table).option("batchsize", str(batch_rows))
      .options(**(properties or {})).save())
+    remove_own_folder(spark, folder)
+    loaded = jdbc_count(spark, url, table, properties)
+    if loaded != rows:
+        raise RuntimeError(f"{table}: {rows} rows were sent, but the database holds {loaded}")
     return rows
 
 

@@ -16,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hacienda.plans import gold
 from hacienda.plans.silver import SILVER_REVENUE_COLUMNS, clean_revenue_lines
-from hacienda.sources.sinks import VersionedTable
+from hacienda.sources.sinks import VersionedTable, write_in_place
 
 AVAILABLE_NOW = {"availableNow": True}
 
-_FILE, _ROW = "_src_file", "_src_row"
+FILE, ROW = "_src_file", "_src_row"
 _NEXT_ID = T.StructType([T.StructField("next_id", T.LongType())])
 
 
@@ -35,9 +35,9 @@ def file_starts(lines: DataFrame, first_id: int) -> DataFrame:
 
     One row per file, so a batch's file limit bounds it.
     """
-    files = lines.groupBy(_FILE).agg((F.max(_ROW) + 1).alias("_ids"))
-    before = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
-    return files.select(_FILE, "_ids", (F.coalesce(F.sum("_ids").over(before), F.lit(0)) + first_id).alias("_start"))
+    files = lines.groupBy(FILE).agg((F.max(ROW) + 1).alias("_ids"))
+    before = Window.orderBy(FILE).rowsBetween(Window.unboundedPreceding, -1)
+    return files.select(FILE, "_ids", (F.coalesce(F.sum("_ids").over(before), F.lit(0)) + first_id).alias("_start"))
 
 
 def with_row_ids(lines: DataFrame, first_id: int) -> tuple[DataFrame, int]:
@@ -48,7 +48,7 @@ def with_row_ids(lines: DataFrame, first_id: int) -> tuple[DataFrame, int]:
     """
     starts = file_starts(lines, first_id)
     next_id = starts.agg(F.max(F.col("_start") + F.col("_ids"))).first()[0]
-    numbered = lines.join(starts, _FILE).withColumn("ID_INGRESO", F.col("_start") + F.col(_ROW))
+    numbered = lines.join(starts, FILE).withColumn("ID_INGRESO", F.col("_start") + F.col(ROW))
     return numbered.select(*SILVER_REVENUE_COLUMNS), first_id if next_id is None else next_id
 
 
@@ -61,15 +61,15 @@ def start_revenue_ingest(spark: SparkSession, landing_dir: str, schema: T.Struct
     ``{"processingTime": "5 minutes"}`` for a job that keeps running.
     """
     landed = read_landed(spark, landing_dir, schema, files_per_batch).withColumns(
-        {_FILE: F.col("_metadata.file_path"), _ROW: F.col("_metadata.row_index")})
-    cleaned = clean_revenue_lines(landed, carried=[_FILE, _ROW])
+        {FILE: F.col("_metadata.file_path"), ROW: F.col("_metadata.row_index")})
+    cleaned = clean_revenue_lines(landed, carried=[FILE, ROW])
     next_ids = VersionedTable(spark, f"{silver_dir}/_next_id")  # Spark skips such folders when it reads the dataset
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first_id = next_ids.read(batch_id - 1, _NEXT_ID).first()[0] if batch_id > 0 else 0
         batch.persist()
         numbered, next_id = with_row_ids(batch, first_id)
-        numbered.write.mode("overwrite").parquet(f"{silver_dir}/batch={batch_id}")
+        write_in_place(numbered, f"{silver_dir.rstrip('/')}/batch={batch_id}")
         batch.unpersist()
         next_ids.write(spark.range(next_id, next_id + 1).toDF("next_id"), batch_id)
 

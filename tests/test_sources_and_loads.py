@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hacienda import jobs
 from hacienda.plans import duckdb_twins
+from hacienda.sources import sinks
 from hacienda.sources.csv import census_from_csv, revenue_from_csv, rows_per_file, read_csv_layouts, \
     tax_statistics_from_csv
 from hacienda.sources.sinks import ConstraintViolation, VersionedTable, publish_table, upsert
@@ -136,6 +137,31 @@ def test_database_export_reloads_without_appending(spark, sf001):
         assert all(s == loaded for s, loaded in rows.values())
 
 
+def test_analytic_export_keeps_rows_keys_and_accents(spark, sf001):
+    url = "jdbc:derby:memory:hacienda_analytic;create=true"
+    for _ in range(2):
+        rows = jobs.analytic_export(spark, sf001, url).collect()
+        assert len(rows) == 8 and all(r.source_rows == r.loaded_rows > 0 for r in rows)
+    stored = spark.read.format("jdbc").option("url", url).option("dbtable", "DIM_REVENUE_CLASS").load()
+    assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in jobs.dim_revenue_class(spark, sf001).collect()}
+
+
+def test_database_batches_are_full_and_a_failed_source_changes_nothing(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "rows")
+    spark.range(0, 1003, 1, 7).selectExpr("id", "IF(id = 5, double('NaN'), id / 2) AS x").write.parquet(path)
+    rows = spark.read.parquet(path)
+    batches = sinks.in_batches(rows, 1003, 100).groupBy(F.spark_partition_id()).count()
+    assert sorted(r["count"] for r in batches.collect()) == [3] + [100] * 10
+
+    url, types = "jdbc:derby:memory:hacienda_batches;create=true", [("id", "BIGINT"), ("x", "DOUBLE")]
+    assert sinks.jdbc_replace(rows, url, "NUMBERS", types, 100, key=["id"]) == 1003
+    broken = rows.withColumn("x", F.when(F.col("id") == 900, F.raise_error(F.lit("bad amount"))).otherwise(F.col("x")))
+    with pytest.raises(Exception, match="bad amount"):
+        sinks.jdbc_replace(broken, url, "NUMBERS", types, 100, key=["id"])
+    stored = spark.read.format("jdbc").option("url", url).option("dbtable", "NUMBERS").load()
+    assert stored.count() == 1003 and stored.where("x IS NULL").count() == 1
+
+
 def test_full_refresh_twice_gives_the_same_tables(spark, sf001, scratch_dir):
     warehouse = os.path.join(scratch_dir, "warehouse")
     first = {r["table_name"]: r["row_count"] for r in jobs.full_refresh(spark, sf001, warehouse).collect()}
