@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job", choices=job_names())
     run.add_argument("raw_dir")
-    run.add_argument("--out", required=True)
+    run.add_argument("--out", required=True, help="a new folder; existing data is never overwritten")
     run.add_argument("--format", default="parquet")
     run.add_argument("--from-warehouse", help="read the tables a refresh wrote there instead of recomputing them")
     args = parser.parse_args(argv)
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
             layers = WrittenLayers(spark, args.from_warehouse, args.raw_dir)
         job = getattr(jobs, args.job)
         result = job(spark, args.raw_dir, layers=layers) if layers is not None else job(spark, args.raw_dir)
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.format(args.format).save(args.out)
     return 0
 
 
