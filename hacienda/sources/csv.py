@@ -20,8 +20,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hacienda.sources.tables import POSITION
+from hacienda.sources.tables import POSITION, RAW_SCHEMAS
 
 _FILE, _SPLIT, _SEQ = "_src_file", "_src_split", "_src_seq"
 
@@ -136,6 +137,20 @@ def keyed_lookup_from_csv(spark: SparkSession, paths: Sequence[str], types: dict
                         for c in raw.columns if c != POSITION], POSITION)
 
 
+def ingest_tax_landing(spark: SparkSession, files: dict[str, str], folder: str) -> DataFrame:
+    """Read the landed property-tax statistics and the two lookups that their clean-up needs.
+
+    ``files`` maps ``tax_statistics``, ``tax_forms`` and ``entity_status`` to
+    their CSV paths.  The lookups are stored as Parquet tables of the same names
+    in ``folder``, with each row's file position; the statistics are returned.
+    """
+    for name in ("tax_forms", "entity_status"):
+        fields = T.StructType.fromDDL(RAW_SCHEMAS[name]).fields
+        types = {f.name: f.dataType.simpleString() for f in fields if not isinstance(f.dataType, T.StringType)}
+        keyed_lookup_from_csv(spark, [files[name]], types).write.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return tax_statistics_from_csv(spark, [files["tax_statistics"]])
+
+
 def census_from_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Census files: ``;`` separated, UTF-8 with a byte-order mark, layouts aligned by name."""
     raw = drop_read_order(read_csv_layouts(spark, paths, sep=";"))

@@ -1,4 +1,4 @@
-"""Landed files are counted before a load, and a yearly extract published anew replaces that year alone."""
+"""Landed files are counted and read whole, and a yearly extract published anew replaces that year alone."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from hacienda.plans.editions import update_revenue_year
 from hacienda.plans.gold import dim_revenue_class, fiscal_autonomy
 from hacienda.plans.refresh import table_path
 from hacienda.plans.silver import silver_revenue
-from hacienda.sources.csv import landed_file_report
+from hacienda.sources.csv import ingest_tax_landing, landed_file_report
 from hacienda.sources.sinks import publish_table
+from hacienda.sources.tables import POSITION
 from rawdata import REVENUE_FIELDS, revenue_row, write_table
 
 LOCAL, RUBRO = "GOBIERNOS LOCALES", "RECURSOS DIRECTAMENTE RECAUDADOS"
@@ -68,3 +69,22 @@ def test_landed_files_are_counted_by_record(spark, scratch_dir):
             file.write(text)
     report = landed_file_report(spark, {f"{scratch_dir}/a.csv": ",", f"{scratch_dir}/b.csv": ";", f"{scratch_dir}/c.csv": ";"})
     assert {tuple(r) for r in report.collect()} == {("a.csv", 3, 2), ("b.csv", 0, 3), ("c.csv", 1, 1)}
+
+
+def test_tax_lookups_are_stored_with_their_file_positions(spark, scratch_dir):
+    texts = {
+        "tax_statistics": "SEC_EJEC,UBIGEO,ANO_APLICACION,PERIODO,ANO_ESTADISTICA,MES_ESTADISTICA,FORMULARIO_ID,MUNICIPALIDAD_NOMBRE,"
+                          "MON_EMISIONPREDIAL_AFECTO,MON_EMISIONPREDIAL_EXON,MON_BASEIMPONIBLE_AFECTO,MON_RECAUDACTUAL_ORDIN,"
+                          "MON_RECAUDACTUAL_COAC,MON_RECAUDANTER_ORDI,MON_RECAUDANTER_COAC,MON_SALDOPREDIAL_ORD,MON_SALDOPREDIAL_COAC\n"
+                          "7,01010,2024,1,2023,13,5,MUNI,N.D.,0,0,0,0,0,0,0,0\n",
+        "tax_forms": 'ANO_APLICACION,PERIODO,FORMULARIO_ID,TITULO\n2024,1,5,"A, ""B"""\n2024,1,5,\n',
+        "entity_status": "SEC_EJEC,ANO_APLICACION,CLASIFICACION,TIPO_META\n7,2024,01,1\n",
+    }
+    for name, text in texts.items():
+        with open(f"{scratch_dir}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    statistics = ingest_tax_landing(spark, {n: f"{scratch_dir}/{n}.csv" for n in texts}, f"{scratch_dir}/lookups").first()
+    assert (statistics.SEC_EJEC, statistics.UBIGEO, statistics.MON_EMISIONPREDIAL_AFECTO, statistics.row_position) == (7, "01010", "N.D.", 0)
+    forms = spark.read.parquet(f"{scratch_dir}/lookups/tax_forms.parquet")
+    assert sorted((r[POSITION], r.FORMULARIO_ID, r.TITULO) for r in forms.collect()) == [(0, 5, 'A, "B"'), (1, 5, None)]
+    assert spark.read.parquet(f"{scratch_dir}/lookups/entity_status.parquet").first().CLASIFICACION == "01"
