@@ -131,10 +131,10 @@ def calendar_day(text: str, key: bytes) -> str | None:
 
 
 def phone(text: str, key: bytes) -> str | None:
-    """A number with an international prefix, which stays."""
-    prefix = re.match(r"\+\d{1,3}", text)[0]
+    """A number with an international prefix, which stays. After +1 there are ten digits at most."""
+    prefix = re.match(r"\+(?:1|\d{1,3})", text)[0]
     rest = text[len(prefix) :]
-    return prefix + same_shape(rest, key, "phone") if 7 <= len(re.sub(r"\D", "", rest)) <= 14 else None
+    return prefix + same_shape(rest, key, "phone") if 7 <= len(re.sub(r"\D", "", rest)) <= (10 if prefix == "+1" else 14) else None
 
 
 def mail(text: str, key: bytes) -> str:
@@ -146,36 +146,53 @@ def credential(text: str, key: bytes) -> str:
     return same_shape(text, key, "credential", hexadecimal=re.fullmatch(r"[0-9a-fA-F]+", text) is not None)
 
 
-#: Kind, pattern, and the function that validates a match and returns its pseudonym, or None to leave it.
-KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
-    ("credential", r"(?i:(?<=token = \")|(?<=secret = \")|(?<=password = \")|(?<=api_key = \"))[^\"\s]{8,}(?=\")", credential),
-    ("mail", r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", mail),
-    ("phone", r"(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)", phone),
-    ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", address),
-    ("day", r"(?<![\w.-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\w-]|\.\d)", calendar_day),
-    ("social", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security),
-    ("account", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", account),
-    ("card", r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", card),
+#: Kind, pattern, the function that validates a match and returns its pseudonym, or None to leave it, and the characters
+#: between groups. A match that is not valid may hold a value beside other words or numbers: shorter endings and later
+#: starts at these characters are tried. Cards in unusual groups count only as a whole, or any table of numbers had some.
+KINDS: list[tuple[str, str, Callable[[str, bytes], str | None], str]] = [
+    ("credential", r"(?i:(?<=token = \")|(?<=secret = \")|(?<=password = \")|(?<=api_key = \"))[^\"\s]{8,}(?=\")", credential, ""),
+    ("mail", r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", mail, ""),
+    ("phone", r"(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)", phone, " .-"),
+    ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", address, ""),
+    ("day", r"(?<![\w.-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\w-]|\.\d)", calendar_day, ""),
+    ("social", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security, ""),
+    ("account", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", account, " "),
+    ("card", r"(?<!\w)(?<![A-Za-z_]-)(?:(?:2[2-7]|[3-6]\d|81|97)\d\d(?:([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5})|\d{13,19})(?!\w|-[A-Za-z_])", card, " -"),
+    ("card", r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", card, ""),
 ]
-_PATTERNS = [(re.compile(pattern, re.ASCII if kind != "mail" else 0), replace) for kind, pattern, replace in KINDS]
+_PATTERNS = [(re.compile(pattern, re.ASCII if kind != "mail" else 0), replace, between) for kind, pattern, replace, between in KINDS]
 _WORTH_READING = re.compile(r"[0-9@]|(?i:password|secret|token|api_key)")
 
 
+def _values(text: str, at: int, end: int, pattern: re.Pattern, replace: Callable, between: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and pseudonym of each valid value in text[at:end]."""
+    while match := pattern.search(text, at, end):
+        start, at = match.span()
+        borders = [i for i in range(start + 1, at) if text[i] in between] if between else []
+        for stop in (at, *reversed(borders)):
+            found = match if stop == at else pattern.fullmatch(text, start, stop)
+            new = replace(found[0], key) if found else None
+            if new is not None:
+                yield start, stop, new
+                at = stop
+                break
+        else:
+            at = borders[0] if borders else at
+
+
 def replace_private(text: str, key: bytes) -> tuple[str, int]:
-    """The text with pseudonyms, and how many values were replaced."""
-    count = 0
+    """The text with pseudonyms, and how many values were replaced. No part of the text is replaced twice."""
     if not _WORTH_READING.search(text):
         return text, 0
-    for pattern, replace in _PATTERNS:
-
-        def swap(match: re.Match, replace: Callable = replace) -> str:
-            nonlocal count
-            new = replace(match[0], key)
-            count += new is not None
-            return match[0] if new is None else new
-
-        text = pattern.sub(swap, text)
-    return text, count
+    found: list[tuple[int, int, str]] = []
+    for pattern, replace, between in _PATTERNS:
+        starts, ends = [0, *(f[1] for f in found)], [*(f[0] for f in found), len(text)]
+        found = sorted([*found, *(v for at, end in zip(starts, ends) for v in _values(text, at, end, pattern, replace, between, key))])
+    out, at = [], 0
+    for start, end, new in found:
+        out += text[at:start], new
+        at = end
+    return "".join([*out, text[at:]]), len(found)
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:

@@ -41,3 +41,27 @@ def test_documents(spark):
     assert rows[n + 1].text == f"{rows[n].text.upper()}!!"  # equal values keep equal pseudonyms
     assert (rows[n + 2].text, rows[n + 2].n_replaced, rows[n + 2].rank) == (plain, 0, "x")
     assert pseudonyms.pseudonymise(documents(spark, []), "secret").count() == 0
+
+
+def test_values_beside_other_numbers_and_words():
+    cases = {
+        "4111 1111 1111 1111": ["{} 12/25", "{} 123", "7 {}", "5234 {} 99", "12-{}", "{}\n12"],
+        "4111-1111-1111-1111": ["{} 12/25", "{}-123", "2024 {}"],
+        "4111111111111111": ["{} 12/25", "12 {} 345"],
+        "3782 822463 10005": ["{} 12/25", "1 {}"],
+        "AT61 1904 3002 3457 3201": ["{} EUR", "{} BIC ABCD", "AB12 CODE TEXT {}"],
+        "+1 555 555 0100": ["{} 12 2024", "{} 4000 5000", "7 {} 12"],
+    }
+    for value, places in cases.items():
+        alone, n = pseudonyms.replace_private(value, KEY)
+        assert n == 1 and alone != value
+        for place in places:
+            assert pseudonyms.replace_private(place.format(value), KEY) == (place.format(alone), n)
+
+
+def test_an_account_is_not_read_again_as_a_card():
+    for i in range(60):
+        plain = f"{i:04d}0044053201300"
+        number = f"DE{98 - int(plain + '0' + '131400') % 97:02d}{plain}0"
+        text = " ".join(number[j : j + 4] for j in range(0, len(number), 4))
+        assert pseudonyms.replace_private(text, KEY) == (pseudonyms.account(text, KEY), 1)
