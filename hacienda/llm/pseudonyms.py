@@ -116,25 +116,47 @@ def address(text: str, key: bytes) -> str | None:
 
 
 def calendar_day(text: str, key: bytes) -> str | None:
-    """A day from 1900 to 2099, written year first or, with the day before the month, year last."""
-    parts = re.split(r"\D", text)
-    year_first = len(parts[0]) == 4
-    try:
-        day = date(*(int(p) for p in (parts if year_first else reversed(parts)))).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = date.fromordinal(FIRST_DAY + permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "day"))
-    digits = f"{new:%Y%m%d}" if year_first else f"{new:%d%m%Y}"
-    return _refilled(text, digits)
+    """A day from 1900 to 2099, written year first or year last; then the day comes before the month unless only the other order is valid.
+
+    Days after the 12th of a month stay such days, so that a pseudonym is read in the same order as its value.
+    """
+    parts = [int(p) for p in re.split(r"\D", text)]
+    for order in ("%Y%m%d",) if text[:4].isdigit() else ("%d%m%Y", "%m%d%Y"):
+        named = dict(zip(order[1::2], parts))
+        try:
+            day = date(named["Y"], named["m"], named["d"])
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
+            return None
+        new = None
+        while new is None or (new.day > 12) != (day.day > 12):
+            new = date.fromordinal(FIRST_DAY + permuted((new or day).toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "day"))
+        return _refilled(text, new.strftime(order))
+    return None
+
+
+def _subscriber(text: str, key: bytes) -> str:
+    """The digits after a prefix. A first digit 0 or 1 stays and no other becomes one, as these have a meaning when dialled."""
+    first = lambda t: min(int(re.search(r"\d", t)[0]), 2)
+    new = same_shape(text, key, "phone")
+    while first(new) != first(text):
+        new = same_shape(new, key, "phone")
+    return new
 
 
 def phone(text: str, key: bytes) -> str | None:
     """A number with an international prefix, which stays. After +1 there are ten digits at most."""
     prefix = re.match(r"\+(?:1|\d{1,3})", text)[0]
     rest = text[len(prefix) :]
-    return prefix + same_shape(rest, key, "phone") if 7 <= len(re.sub(r"\D", "", rest)) <= (10 if prefix == "+1" else 14) else None
+    return prefix + _subscriber(rest, key) if 7 <= len(re.sub(r"\D", "", rest)) <= (10 if prefix == "+1" else 14) else None
+
+
+def national_phone(text: str, key: bytes) -> str | None:
+    """A number as dialled within its country. The 0 or 1 before the area code stays, and the rest changes as after an international prefix."""
+    prefix = re.match(r"\(?0|1(?=\D)|", text)[0]
+    rest = text[len(prefix) :]
+    return prefix + _subscriber(rest, key) if 8 <= len(re.sub(r"\D", "", rest)) <= 11 else None
 
 
 def mail(text: str, key: bytes) -> str:
@@ -146,32 +168,47 @@ def credential(text: str, key: bytes) -> str:
     return same_shape(text, key, "credential", hexadecimal=re.fullmatch(r"[0-9a-fA-F]+", text) is not None)
 
 
+#: A quoted value after one of these names, which may be quoted or an index itself; quotes may be escaped.
+_CREDENTIAL = (
+    r"(?i:token|secret|passw(?:or)?d|api[_ -]?key)(?:\\?[\"'])?\]?\s*(?::=?|=>?)\s*"
+    r"(?P<quote>\\?[\"'])(?P<value>(?:(?!(?P=quote))\S){8,})(?P=quote)"
+)
+#: Three, three and four digits, or an area code that begins with 0, or five pairs of digits.
+_NATIONAL = (
+    r"(?<![\w-])(?<!\d\.)(?:(?:1[ .-]?)?\([2-9]\d\d\)[ -]?\d{3}[ .-]?\d{4}"
+    r"|(?:1[ .-])?[2-9]\d\d(?:[./-]\d{3}[.-]| \d{3}-)\d{4}"
+    r"|(?<!\d )(?:1 )?[2-9]\d\d [2-9]\d\d \d{4}"
+    r"|(?<!\d )0[1-9](?P<gap>[ .-])\d\d(?:(?P=gap)\d\d){3}(?![ .-]\d\d(?!\d))"
+    r"|(?<!\d )(?:\(0[1-9]\d{0,4}\)[ -]?|0[1-9]\d{1,4}(?: ?[/-] ?| ))\d{2,9}(?:[ -]\d{2,5}){0,3})(?![\w-]|\.\d)"
+)
 #: Kind, pattern, the function that validates a match and returns its pseudonym, or None to leave it, and the characters
 #: between groups. A match that is not valid may hold a value beside other words or numbers: shorter endings and later
 #: starts at these characters are tried. Cards in unusual groups count only as a whole, or any table of numbers had some.
 KINDS: list[tuple[str, str, Callable[[str, bytes], str | None], str]] = [
-    ("credential", r"(?i:(?<=token = \")|(?<=secret = \")|(?<=password = \")|(?<=api_key = \"))[^\"\s]{8,}(?=\")", credential, ""),
+    ("credential", _CREDENTIAL, credential, ""),
     ("mail", r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", mail, ""),
-    ("phone", r"(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)", phone, " .-"),
+    ("phone", r"(?<!\w)\+\d{1,3}(?:[ ./-]?\(?\d\)?){7,17}(?!\w)", phone, " ./-"),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", address, ""),
     ("day", r"(?<![\w.-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\w-]|\.\d)", calendar_day, ""),
     ("social", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security, ""),
     ("account", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", account, " "),
     ("card", r"(?<!\w)(?<![A-Za-z_]-)(?:(?:2[2-7]|[3-6]\d|81|97)\d\d(?:([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5})|\d{13,19})(?!\w|-[A-Za-z_])", card, " -"),
     ("card", r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", card, ""),
+    ("phone", _NATIONAL, national_phone, " /-"),
 ]
 _PATTERNS = [(re.compile(pattern, re.ASCII if kind != "mail" else 0), replace, between) for kind, pattern, replace, between in KINDS]
-_WORTH_READING = re.compile(r"[0-9@]|(?i:password|secret|token|api_key)")
+_WORTH_READING = re.compile(r"[0-9@]|(?i:passw|secret|token|api[_ -]?key)")
 
 
 def _values(text: str, at: int, end: int, pattern: re.Pattern, replace: Callable, between: str, key: bytes) -> Iterator[tuple[int, int, str]]:
     """Start, end and pseudonym of each valid value in text[at:end]."""
+    part = "value" if "value" in pattern.groupindex else 0
     while match := pattern.search(text, at, end):
-        start, at = match.span()
+        start, at = match.span(part)
         borders = [i for i in range(start + 1, at) if text[i] in between] if between else []
         for stop in (at, *reversed(borders)):
             found = match if stop == at else pattern.fullmatch(text, start, stop)
-            new = replace(found[0], key) if found else None
+            new = replace(found[part], key) if found else None
             if new is not None:
                 yield start, stop, new
                 at = stop

@@ -65,3 +65,39 @@ def test_an_account_is_not_read_again_as_a_card():
         number = f"DE{98 - int(plain + '0' + '131400') % 97:02d}{plain}0"
         text = " ".join(number[j : j + 4] for j in range(0, len(number), 4))
         assert pseudonyms.replace_private(text, KEY) == (pseudonyms.account(text, KEY), 1)
+
+
+def test_spellings_of_credentials():
+    value = "Zx81-qwErty_77"
+    new = pseudonyms.credential(value, KEY)
+    for text in (
+        'token="{}"', "token = '{}'", 'password: "{}"', '"api_key": "{}"', "'secret' : '{}'", 'API-KEY => "{}"', 'env["PASSWORD"] = "{}"',
+        r'{{\"access_token\":\"{}\"}}', 'passwd:="{}"',
+    ):
+        assert pseudonyms.replace_private(text.format(value), KEY) == (text.format(new), 1)
+    for text in ('token = "short"', 'password: "please type it here"', "the secret 'ingredient'"):
+        assert pseudonyms.replace_private(text, KEY) == (text, 0)
+
+
+def test_national_phone_numbers():
+    digits = lambda text: re.sub(r"\D", "", text)
+    linked = digits(pseudonyms.phone("+1 555 123 4567", KEY))[1:]
+    for text in ("(555) 123-4567", "(555)123-4567", "555-123-4567", "555.123.4567", "1-555-123-4567", "555 123-4567"):
+        new, n = pseudonyms.replace_private(f"Call {text}, or 12", KEY)
+        assert n == 1 and digits(new)[-12:-2] == linked and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"Call {text}, or 12")
+    for text in ("604 555 0123", "030 12345678", "(030) 1234567", "0171/1234567", "020 7946 0958", "01 23 45 67 89", "+43 1 5550100", "+4915550100123"):
+        new, n = pseudonyms.replace_private(f"{text} (home)", KEY)
+        assert n == 1 and new != f"{text} (home)" and pseudonyms.replace_private(new, KEY)[1] == 1
+    for text in ("01 02 03 04 05 06 07", "250 300 400", "12.555.123", "0317-8471", "1990-1995"):
+        assert pseudonyms.replace_private(text, KEY) == (text, 0)
+
+
+def test_month_first_dates():
+    months_first = [f"{m:02d}/{d}/1990" for m in range(1, 13) for d in range(13, 29)]
+    days_first = [f"{d:02d}/{m:02d}/1990" for m in range(1, 13) for d in range(1, 29)]
+    new = [pseudonyms.replace_private(t, KEY) for t in months_first + days_first]
+    assert all(n == 1 for _, n in new) and len({t for t, _ in new}) == len(new)
+    year, month, day = pseudonyms.calendar_day("1990-03-25", KEY).split("-")
+    assert pseudonyms.calendar_day("03/25/1990", KEY) == f"{month}/{day}/{year}"
+    assert pseudonyms.calendar_day("25.03.1990", KEY) == f"{day}.{month}.{year}"
+    assert pseudonyms.calendar_day("13/32/1990", KEY) is None
