@@ -8,11 +8,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hacienda.llm import byte_bpe, decontamination, jobs, pseudonyms, simhash, toxicity
-from hacienda.llm.storage import shared_folder
+from hacienda.llm.storage import saved, shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,16 +22,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.severity(docs, model).where("NOT toxic").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with `row_key`, which tells every row from all others, those with the same id or none too.
+
+    It is the row's place in its file, so it is the same each time that the files are read. Other rows are saved first.
+    Keys are in the order of the ids, with missing ones last.
+    """
+    try:
+        placed = docs.select("*", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:
+        placed = saved(docs.select("*", F.lit(0).cast("bigint").alias("file"), F.monotonically_increasing_id().alias("row")))
+    return placed.select(*docs.columns, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row").alias("row_key"))
+
+
+def rows_of(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of `docs` whose `row_key` is (left_semi) or is not (left_anti) a `doc_id` of `keys`."""
+    places = keys.select("doc_id.file", "doc_id.row")
+    same = (docs["row_key.file"] == places["file"]) & (docs["row_key.row"] == places["row"])
+    return docs.join(places, same, how).drop("row_key")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies: the one with the smallest id."""
-    kept = simhash.near_copies(docs, shingle_words=4, max_distance=4).where("doc_id = component_id OR component_id IS NULL")
-    return docs.join(kept.select("doc_id").distinct(), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One row of each group of near-copies: the one with the smallest id."""
+    keyed = with_row_keys(docs)
+    found = simhash.near_copies(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, max_distance=4)
+    return rows_of(keyed, found.where("doc_id = component_id"), "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    found = decontamination.contamination(docs, jobs.table(spark, sf_dir, "benchmark"), 10).where("contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Rows that share no passage with a benchmark item."""
+    keyed = with_row_keys(docs)
+    found = decontamination.contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), jobs.table(spark, sf_dir, "benchmark"), 10)
+    return rows_of(keyed, found.where("contaminated"), "left_anti")
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
