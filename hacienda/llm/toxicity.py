@@ -2,6 +2,7 @@
 
 One weight per feature is shared by all grades; ordered thresholds cut the weighted sum into grades:
 P(grade > k) = sigmoid(sum - threshold_k). The expected severity is the sum of these probabilities.
+Long texts hold some telling words by chance, so the sum of a text longer than the usual toxic one is lowered.
 """
 
 from __future__ import annotations
@@ -28,19 +29,30 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 class SeverityModel(NamedTuple):
-    """Weights by feature, and one threshold for each grade above 0."""
+    """Weights by feature, one threshold for each grade above 0, and what accounts for long texts: the
+    weight of their excess size, 0 or less, and the distinct words of a usual toxic text."""
 
     weights: dict[str, float]
     thresholds: list[float]
+    size_weight: float = 0.0
+    usual_words: float = 0.0
 
 
 def text_words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
-def fit_ordinal(rows: list[list[int]], grades: np.ndarray, expected: np.ndarray, penalty: float = 5.0, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds by accelerated gradient descent on the penalised likelihood; `rows` hold feature numbers.
+def excess_size(words: int | np.ndarray, usual_words: float) -> float | np.ndarray:
+    """How much larger a text with so many distinct words is than a usual one, as a logarithm; 0 for smaller texts."""
+    return np.maximum(np.log1p(words) - np.log1p(usual_words), 0.0)
 
+
+def fit_ordinal(
+    rows: list[list[int]], sizes: np.ndarray, grades: np.ndarray, expected: np.ndarray, penalty: float = 5.0, steps: int = 600
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Weights, thresholds and the size's weight by accelerated gradient descent on the penalised likelihood.
+
+    `rows` hold feature numbers, `sizes` the texts' excess sizes, which count only for texts with features.
     Weights are held near `expected`, each feature's own log-odds. Rows of a grade above 0 count `MISSED_COSTS` times, so that a text with a single telling word is not passed over.
     """
     worth = np.where(grades > 0, MISSED_COSTS, 1.0)[:, None]
@@ -51,10 +63,11 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, expected: np.ndarray,
     above = grades[:, None] > np.arange(top)
     share = np.clip(np.average(above, axis=0, weights=worth[:, 0]), 1e-4, 1 - 1e-4)
     weights, thresholds = expected.copy(), -np.log(share / (1 - share))
-    first, second = np.zeros(n_features + top), np.zeros(n_features + top)
+    sizes, size_weight = np.where([len(r) > 0 for r in rows], sizes, 0.0), 0.0
+    first, second = np.zeros(n_features + 1 + top), np.zeros(n_features + 1 + top)
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -50, 50)))
     for step in range(1, steps + 1):
-        total = np.bincount(at, weights[of], len(rows))
+        total = np.bincount(at, weights[of], len(rows)) + size_weight * sizes
         over = np.column_stack([np.ones(len(rows)), sigmoid(total[:, None] - thresholds), np.zeros(len(rows))])
         slope = over * (1 - over)
         chance = np.take_along_axis(over, grades[:, None], 1) - np.take_along_axis(over, grades[:, None] + 1, 1)
@@ -63,13 +76,14 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, expected: np.ndarray,
         levels = np.zeros((len(rows), top + 2))
         np.put_along_axis(levels, grades[:, None], lower, 1)
         np.put_along_axis(levels, grades[:, None] + 1, -upper, 1)
-        slopes = np.concatenate([penalty * (weights - expected) - np.bincount(of, pull[at], n_features), levels[:, 1:-1].sum(axis=0)])
+        slopes = np.concatenate([penalty * (weights - expected) - np.bincount(of, pull[at], n_features), [-pull @ sizes], levels[:, 1:-1].sum(axis=0)])
         slopes /= len(rows)
         first, second = 0.9 * first + 0.1 * slopes, 0.999 * second + 0.001 * slopes**2
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
         weights = weights - move[:n_features]
-        thresholds = np.maximum.accumulate(thresholds - move[n_features:])
-    return weights, thresholds
+        size_weight = min(0.0, size_weight - move[n_features])
+        thresholds = np.maximum.accumulate(thresholds - move[n_features + 1 :])
+    return weights, thresholds, float(size_weight)
 
 
 def _telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
@@ -121,19 +135,20 @@ def fit(documents: DataFrame, labels: DataFrame) -> SeverityModel:
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                sorted(numbers[word] for word in text_words(text) if word in numbers)
-                for text in batch.column("text").to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.array(rows, pa.list_(pa.int32()))], ["toxic", "features"])
+            texts = [text_words(text) for text in batch.column("text").to_pylist()]
+            rows = [sorted(numbers[word] for word in words if word in numbers) for words in texts]
+            columns = [batch.column("toxic").cast(pa.int32()), pa.array([len(t) for t in texts], pa.int32()), pa.array(rows, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["toxic", "n_words", "features"])
 
-    fitted = texts.mapInArrow(numbered, "toxic int, features array<int>").collect()
+    fitted = texts.mapInArrow(numbered, "toxic int, n_words int, features array<int>").collect()
     rows, grades = [r["features"] for r in fitted], np.array([r["toxic"] for r in fitted])
     if grades.max() == 1:
         found = np.array([len(r) for r in rows])
         grades = grades + ((grades == 1) & (found > np.median(found[grades == 1])))
-    weights, thresholds = fit_ordinal(rows, grades, common.odds.to_numpy())
-    return SeverityModel(dict(zip(numbers, weights.tolist())), thresholds.tolist())
+    n_words = np.array([r["n_words"] for r in fitted])
+    usual = float(np.median(n_words[grades > 0]))
+    weights, thresholds, size_weight = fit_ordinal(rows, excess_size(n_words, usual), grades, common.odds.to_numpy())
+    return SeverityModel(dict(zip(numbers, weights.tolist())), thresholds.tolist(), size_weight, usual)
 
 
 def severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -148,8 +163,10 @@ def severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, thresholds = model.weights, np.array(model.thresholds)
         for batch in batches:
-            found = [text_words(text.as_py()).intersection(weights) for text in batch.column("text")]
-            sums = [sum(weights[word] for word in sorted(words)) for words in found]
+            texts = [text_words(text.as_py()) for text in batch.column("text")]
+            found = [sorted(words.intersection(weights)) for words in texts]
+            less = model.size_weight * excess_size(np.array([len(t) for t in texts]), model.usual_words)
+            sums = [sum(weights[w] for w in own) + by if own else 0.0 for own, by in zip(found, less)]
             over = 1 / (1 + np.exp(-np.clip(np.array(sums)[:, None] - thresholds, -50, 50)))
             grades = (over > 0.5).sum(axis=1)
             columns = [pa.array(over.sum(axis=1)), pa.array(grades, pa.int32()), pa.array(grades > 0)]

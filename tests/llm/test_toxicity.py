@@ -40,3 +40,24 @@ def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit(texts, spark.createDataFrame([(0, 0), (1, None)], "doc_id bigint, toxic int"))
     assert [r.toxic for r in toxicity.severity(texts, model).collect()] == [False, False]
     assert toxicity.severity(documents(spark, []), model).count() == 0
+
+
+def test_long_clean_texts_with_a_telling_word_by_chance(spark):
+    def made(seed, n):
+        draw, texts, grades = random.Random(seed), [], []
+        for i in range(n):
+            toxic, long = i % 4 == 0, i % 4 == 1
+            marks = [f"hostile{c}" for c in draw.sample("abcdefgh", 2 if toxic else long * draw.choice([0, 1, 2]))]
+            plain = prose(seed * 10_000 + i, 3000 if long else 40, 4000).translate(str.maketrans("0123456789", "abcdefghij"))
+            words = [*plain.split(), *marks]
+            draw.shuffle(words)
+            texts.append(" ".join(words))
+            grades.append(int(toxic))
+        return documents(spark, texts), grades
+
+    train, grades = made(3, 600)
+    model = toxicity.fit(train, spark.createDataFrame([*enumerate(grades)], "doc_id bigint, toxic int"))
+    test, wanted = made(4, 200)
+    found = {r.doc_id: r.toxic for r in toxicity.severity(test, model).collect()}
+    assert np.mean([found[i] for i in range(1, 200, 4)]) < 0.1
+    assert np.mean([found[i] for i in range(0, 200, 4)]) > 0.9
