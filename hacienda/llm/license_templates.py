@@ -17,6 +17,25 @@ PHRASES = {
     "mit license": "mit",
 }
 
+_BSD_TERMS = """[[copyright {{1-20}}]] [[all rights reserved]]
+        redistribution and use in source and binary forms with or without modification are permitted provided that the
+        following conditions are met
+        [[{{1-1}}]] redistributions of source code must retain the above copyright notice this list of conditions and the
+        following disclaimer
+        [[{{1-1}}]] redistributions in binary form must reproduce the above copyright notice this list of conditions and
+        the following disclaimer in the documentation and or other materials provided with the distribution """
+_BSD_ADVERTISING = """[[{{1-1}}]] all advertising materials mentioning features or use of this software must display the
+        following acknowledgement this product includes software developed by {{1-20}} """
+_BSD_NAMES = """[[{{1-1}}]] neither the name of {{1-20}} nor the names of {{1-1}} contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission """
+_BSD_WARRANTY = """this software is provided by {{1-12}} as is and any express or implied warranties including but not
+        limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no
+        event shall {{1-12}} be liable for any direct indirect incidental special exemplary or consequential damages
+        including but not limited to procurement of substitute goods or services loss of use data or profits or business
+        interruption however caused and on any theory of liability whether in contract strict liability or tort including
+        negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of
+        such damage"""
+
 #: Licence wording. [[...]] may be missing; {{a-b}} stands for a to b words of any kind.
 TEMPLATES = {
     "apache-notice": "licensed under the apache license [[version {{1-2}}]]",
@@ -42,6 +61,9 @@ TEMPLATES = {
         indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in
         an action of contract negligence or other tortious action arising out of or in connection with the use or
         performance of this software""",
+    "bsd-2-text": _BSD_TERMS + _BSD_WARRANTY,
+    "bsd-3-text": _BSD_TERMS + _BSD_NAMES + _BSD_WARRANTY,
+    "bsd-4-text": _BSD_TERMS + _BSD_ADVERTISING + _BSD_NAMES + _BSD_WARRANTY,
 }
 
 # Bytes outside words become blanks, A-Z becomes a-z; bytes beyond ASCII belong to words.
@@ -50,7 +72,8 @@ _FOLDED = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 12
 
 class Automaton(NamedTuple):
     """States in reading order. `word` is the word that a state takes (None: any), `skips` the states that can follow
-    a state without a word, `mandatory` how many mandatory words stand before each state; the last state accepts."""
+    a state without a word, `mandatory` how many mandatory words stand before each state; the last state accepts.
+    `first` has the words to start at: the first mandatory one if all before it may be missing."""
 
     words: list[bytes | None]
     skips: dict[int, list[int]]
@@ -78,7 +101,9 @@ def compile_template(template: str) -> Automaton:
             words.append(token.encode())
             mandatory.append(mandatory[-1] + (not open_at))
     closed = _closure({0}, skips)
-    return Automaton(words, skips, mandatory, frozenset(words[s] for s in closed if words[s] is not None))
+    opening = [s for s in closed if s < len(words) and words[s] is not None]
+    certain = [s for s in opening if mandatory[s + 1] > mandatory[s]]
+    return Automaton(words, skips, mandatory, frozenset(words[s] for s in certain or opening))
 
 
 def _closure(states: set[int], skips: dict[int, list[int]]) -> set[int]:
@@ -111,20 +136,15 @@ class Scanner:
     def __init__(self, phrases: dict[str, str], templates: dict[str, str]) -> None:
         self.phrases = [(phrase.encode().split(), label) for phrase, label in phrases.items()]
         self.templates = [(compile_template(text), label) for label, text in templates.items()]
-        # A template can only be met whole where its mandatory words are; the longest one is looked for first.
-        certain = {label: re.sub(r"\[\[.*?\]\]|\{\{.*?\}\}", " ", text, flags=re.S).split() for label, text in templates.items()}
-        self.anchors = {label: max(words, key=len).encode() for label, words in certain.items()}
-        self.needed = sorted({max(words, key=len) for words, _ in self.phrases} | set(self.anchors.values()))
+        self.begins = {words[0] for words, _ in self.phrases}.union(*(a.first for a, _ in self.templates))
 
     def scan(self, text: bytes | None) -> tuple[int, int, int | None, int | None, str, str, float]:
         words = (text or b"").translate(_FOLDED).split()
-        present = set(self.needed).intersection(words)
-        if not present:
+        if self.begins.isdisjoint(words):
             return len(words), 0, None, None, "", "", 0.0
         places: dict[bytes, list[int]] = {}
-        begins = {words_[0] for words_, _ in self.phrases}.union(*(a.first for a, _ in self.templates))
         for i, word in enumerate(words):
-            if word in begins:
+            if word in self.begins:
                 places.setdefault(word, []).append(i)
         starts, base, own, score = [], set(), set(), 0.0
         for phrase, label in self.phrases:
@@ -132,13 +152,12 @@ class Scanner:
             starts += found
             base |= {label} if found else set()
         for automaton, label in self.templates:
-            if self.anchors[label] in present:
-                for i in (i for word in automaton.first for i in places.get(word, ())):
-                    met = run(automaton, words, i)
-                    score = max(score, met)
-                    if met == 1:
-                        own.add(label)
-                        break
+            for i in (i for word in automaton.first for i in places.get(word, ())):
+                met = run(automaton, words, i)
+                score = max(score, met)
+                if met == 1:
+                    own.add(label)
+                    break
         return (
             len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | own)), score,

@@ -40,3 +40,23 @@ def test_replaceable_parts_have_bounds():
     automaton = lt.compile_template("a {{1-2}} b [[c]] d")
     accepted = {t: lt.run(automaton, t.encode().split(), 0) == 1 for t in ("a x b d", "a x y b c d", "a b d", "a x y z b d", "a x b c", "a b b d")}
     assert accepted == {"a x b d": True, "a x y b c d": True, "a b d": False, "a x y z b d": False, "a x b c": False, "a b b d": True}
+
+
+def test_texts_cut_off_early_get_their_share():
+    scanner = lt.Scanner(lt.PHRASES, lt.TEMPLATES)
+    words = re.sub(r"[\[\]]", " ", MIT).split()
+    start, shares = words.index("permission"), []
+    for n in (5, 20, 60, 90):
+        *_, labels, score = scanner.scan(" ".join(words[start : start + n]).encode())
+        assert labels == ""
+        shares.append(score)
+    assert shares == sorted(set(shares)) and 0 < shares[0] and 0.4 < shares[-1] < 1
+
+
+def test_bsd_texts():
+    scanner = lt.Scanner(lt.PHRASES, lt.TEMPLATES)
+    for label in ("bsd-2-text", "bsd-3-text", "bsd-4-text"):
+        text = lt.TEMPLATES[label].replace("[[{{1-1}}]]", "*").replace("{{1-1}}", "its")
+        text = re.sub(r"\{\{.*?\}\}", "the copyright holders", text)
+        *_, labels, score = scanner.scan(re.sub(r"[\[\]]", " ", text).encode())
+        assert (labels, score) == (label, 1)
