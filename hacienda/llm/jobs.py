@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hacienda.llm import byte_bpe, decontamination, license_templates, ngram_model, pseudonyms, simhash, token_files, toxicity, vector_search
+from hacienda.llm import byte_bpe, decontamination, lexical_search, license_templates, main_text, ngram_model, pseudonyms, simhash, token_files, toxicity, vector_search, whitening
+from hacienda.llm.storage import new_folder, saved
 
 RANK_FILE, WORD_TOKENIZER = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
 #: Session setting with the secret that pseudonyms depend on.
@@ -86,3 +88,31 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, "documents"), Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8"), 1, folder
     )
     return token_files.read_digests(spark.read.parquet(folder), dictionary)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten documents of the corpus that fit each benchmark item best, by the words that they share."""
+    folder = new_folder(spark, "lists")
+    lexical_search.index(table(spark, data_dir, "documents")).write.parquet(folder)
+    return lexical_search.search(spark.read.parquet(folder), table(spark, data_dir, "benchmark"), 10)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, and how well whitening worked."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    vectors = table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    model = whitening.fit(vectors)
+    rows = saved(whitening.whiten(vectors, model, 8))
+    shares = [float(v / model.trace) if model.trace else None for v in model.variances[:8]]
+    explained = F.get(F.from_json(F.lit(json.dumps(shares)), "array<double>"), F.col("place"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.totals.n).cast("bigint").alias("n"),
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened", explained.alias("explained"),
+        F.lit(whitening.identity_error(rows, len(shares))).cast("double").alias("identity_error"), F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return main_text.extract(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder or context.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A name below the shared checkpoint folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def saved(frame: DataFrame) -> DataFrame:
     """The same rows, computed once and read from the shared checkpoint folder afterwards."""
     shared_folder(frame.sparkSession)
