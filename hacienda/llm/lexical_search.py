@@ -24,7 +24,7 @@ from hacienda.llm.words import split_words, text_slices
 #: Documents in a range, and the share of a run's documents up to which a list is short.
 RANGE, SHORT = 64, 1 / 32
 #: Bytes of text in a run of documents, and queries answered in one reading of the lists.
-RUN_BYTES, QUERIES_AT_ONCE = 16 << 20, 2_000
+RUN_BYTES, QUERIES_AT_ONCE = 4 << 20, 2_000
 
 _APART = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
 #: Terms are letters and digits of ASCII, in lower case, and all other characters; the rest separates them.
@@ -34,12 +34,12 @@ INDEX = "documents bigint, words bigint, doc_ids binary, lengths binary, terms a
 NAMES = [column.split()[0] for column in INDEX.split(", ")]
 
 
-def _folded(batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
+def _folded(texts: pa.Array) -> pa.Array:
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, ends, data = texts.buffers()
-    data = pa.py_buffer(data.to_pybytes().translate(FOLDED) if data else b"")
-    texts = pa.LargeStringArray.from_buffers(len(texts), ends, data, offset=texts.offset)
-    return pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], ["doc_id", "text"])
+    ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    own = data.slice(ends[0], ends[-1] - ends[0]).to_pybytes() if data else b""
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(own.translate(FOLDED)))
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -55,8 +55,8 @@ def index(documents: DataFrame) -> DataFrame:
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(_folded(whole), RUN_BYTES)):
-            words = split_words(batch.column("text"), lower=False)
+        for batch in (part for whole in batches for part in text_slices(whole, RUN_BYTES)):
+            words = split_words(_folded(batch.column("text")), lower=False)
             lengths = np.bincount(words.rows, minlength=batch.num_rows)
             filled = np.flatnonzero(lengths)
             if len(filled):

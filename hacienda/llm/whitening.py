@@ -8,7 +8,7 @@ different values is ever formed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -69,6 +69,10 @@ def joined(high: int, mixed: int, low: int) -> int:
     return (int(high) << 2 * HALF) + (int(mixed) << HALF + 1) + int(low)
 
 
+def decimals(values: Iterable[int]) -> pa.Array:
+    return pa.array(map(str, values), pa.string()).cast(pa.decimal128(38, 0))
+
+
 def totals(vectors: DataFrame) -> Totals:
     places = vectors.select(F.posexplode("vector").alias("place", "x"))
     found = places.groupBy("place").agg(F.count("*").alias("n"), F.sum(F.col("x").cast("decimal(38,0)")).alias("total")).orderBy("place").collect()
@@ -94,8 +98,7 @@ def squares(vectors: DataFrame, centre: Totals) -> np.ndarray:
                 own = slice(at, at := at + size - i)
                 for part, (a, b) in zip(parts, ((high, high), (high, low), (low, low))):
                     part[own] += np.einsum("ij,ij->i", a, b).astype(object)
-        whole = pa.decimal128(38, 0)
-        columns = [pa.array(first, pa.int32()), pa.array(second, pa.int32()), *(pa.array([int(x) for x in part], pa.int64()).cast(whole) for part in parts)]
+        columns = [pa.array(first, pa.int32()), pa.array(second, pa.int32()), *(decimals(part) for part in parts)]
         yield pa.RecordBatch.from_arrays(columns, ["i", "j", "high", "mixed", "low"])
 
     sums = vectors.select("vector").mapInArrow(per_partition, "i int, j int, high decimal(38,0), mixed decimal(38,0), low decimal(38,0)")
@@ -137,7 +140,7 @@ def whiten(vectors: DataFrame, model: Whitening, components: int = 8) -> DataFra
             values = centre.centred(_rows(batch))
             high, low = halves(values)
             sums = [np.einsum("ij,ij->i", a, b).tolist() for a, b in ((high, high), (high, low), (low, low))]
-            deviations = pa.array([str(joined(*parts)) for parts in zip(*sums)], pa.string()).cast(pa.decimal128(38, 0))
+            deviations = decimals([joined(*parts) for parts in zip(*sums)])
             whitened = (values / centre.n) @ axes
             cells = pa.array(whitened.ravel(), mask=np.tile(~spread, len(whitened)))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, whitened.size + 1, len(spread)), pa.int32()), cells)
