@@ -24,6 +24,8 @@ HASH_SEED = 42
 COUNTED_AT_ONCE = 1 << 16
 #: Fingerprints in one cell up to which all of them are compared with each other.
 COMPARED_IN_A_CELL = 1000
+#: Fingerprints in one cell up to which every near pair is a link; larger cells return a tree for each group.
+SMALL_CELL = 6
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -92,20 +94,68 @@ def grid_cells(prints: DataFrame, segment_bits: int) -> DataFrame:
     return halves[0].union(halves[1])
 
 
+def spanning_links(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of near fingerprints that connect all near ones: a tree for each group, not every pair of it."""
+    near = np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= max_distance
+    left = near.sum(axis=1) > 1
+    ones, others = [], []
+    while left.any():
+        reached = np.flatnonzero(left)[:1]
+        left[reached] = False
+        while len(reached):
+            new = np.flatnonzero(near[reached].any(axis=0) & left)
+            ones.append(reached[near[np.ix_(reached, new)].argmax(axis=0)])
+            others.append(new)
+            left[new] = False
+            reached = new
+    return (np.concatenate(ones), np.concatenate(others)) if ones else (np.zeros(0, int),) * 2
+
+
+def _cell_starts(half: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, (half[1:] != half[:-1]) | (cell[1:] != cell[:-1])))
+
+
+def _links_of_cells(half: np.ndarray, cell: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """Links within each cell, out of rows in the order of their cells."""
+    starts = _cell_starts(half, cell)
+    sizes = np.diff(np.append(starts, len(prints)))
+    ones, others = [], []
+    for apart in range(1, SMALL_CELL):
+        # In all small cells at once, each row with the one so many places after it.
+        pairs = np.where(sizes <= SMALL_CELL, np.maximum(sizes - apart, 0), 0)
+        first = np.repeat(starts - np.cumsum(pairs) + pairs, pairs) + np.arange(pairs.sum())
+        first = first[np.bitwise_count(prints[first] ^ prints[first + apart]) <= max_distance]
+        ones.append(first)
+        others.append(first + apart)
+    for start, size in zip(starts[sizes > SMALL_CELL].tolist(), sizes[sizes > SMALL_CELL].tolist()):
+        one, other = spanning_links(prints[start : start + size], max_distance)
+        ones.append(start + one)
+        others.append(start + other)
+    ends = prints[np.concatenate(ones)], prints[np.concatenate(others)]
+    return pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in ends], ["a", "b"])
+
+
 def _links_in_cells(prints: DataFrame, segment_bits: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Verified links from cells of moderate size, and the fingerprints that lie in crowded cells."""
+    """Verified links from cells of moderate size, and the fingerprints that lie in crowded cells.
+
+    The rows of a cell meet in one task, which reads cell after cell and returns fewer links than the cell has rows.
+    """
     cells, key = grid_cells(prints, segment_bits), ["half", "cell"]
     crowded = saved(cells.groupBy(key).count().where(F.col("count") > COMPARED_IN_A_CELL).select(key))
-    open_cells = cells.join(crowded, key, "left_anti")
-    one, two = open_cells.alias("one"), open_cells.alias("two")
-    distance = F.bit_count(F.col("one.fingerprint").bitwiseXOR(F.col("two.fingerprint")))
-    links = one.join(
-        two,
-        (F.col("one.half") == F.col("two.half"))
-        & (F.col("one.cell") == F.col("two.cell"))
-        & (F.col("one.fingerprint") < F.col("two.fingerprint"))
-        & (distance <= max_distance),
-    ).select(F.col("one.fingerprint").alias("a"), F.col("two.fingerprint").alias("b"))
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        for batch in batches:
+            half, cell, prints = (batch.column(i).to_numpy() for i in range(3))
+            rows = [np.append(h, new) for h, new in zip(held, (half, cell, prints.view(np.uint64)))]
+            # The last cell may go on in the next batch.
+            last = _cell_starts(*rows[:2])[-1]
+            yield _links_of_cells(*(r[:last] for r in rows), max_distance)
+            held = [r[last:] for r in rows]
+        yield _links_of_cells(*held, max_distance)
+
+    in_order = cells.join(crowded, key, "left_anti").repartition(*key).sortWithinPartitions(*key)
+    links = in_order.select(*key, "fingerprint").mapInArrow(per_partition, "a bigint, b bigint").distinct()
     return links, cells.join(crowded, key, "left_semi").select("fingerprint").distinct()
 
 

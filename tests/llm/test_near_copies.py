@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -79,3 +80,17 @@ def test_a_missing_id_never_names_a_group(spark):
     rows = [(None, "some text"), (4, "some text"), (None, "another one altogether")]
     found = simhash.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in found) == [(-1, -1), (-1, 4), (4, 4)]
+
+
+def test_a_dense_cell_returns_a_tree():
+    """A thousand fingerprints within 4 bits of each other, and two of another group, in one cell."""
+    draw = random.Random(1)
+    dense = list({sum(1 << b for b in draw.sample(range(64), 2)) for _ in range(1000)})
+    prints = np.array([*dense, (1 << 64) - 1, (1 << 64) - 2], np.uint64)
+    ones, others = simhash.spanning_links(prints, 4)
+    assert len(ones) == len(dense)  # one less than its members in each of the two groups
+    assert (np.bitwise_count(prints[ones] ^ prints[others]) <= 4).all()
+    found = {i: i for i in range(len(prints))}
+    for one, other in zip(ones.tolist(), others.tolist()):
+        found[other] = found[one]
+    assert len(set(found.values())) == 2
