@@ -6,17 +6,22 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from hacienda.llm.words import text_slices
 
 #: How texts are split before merging; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded at once; longer texts are cut where no match of the pattern can cross.
 ENCODED_AT_ONCE = 1 << 18
+#: Documents whose ids are decoded before their bytes are passed on.
+DECODED_AT_ONCE = 100
 
 # A match ends between a letter or digit and a following blank, whatever else surrounds them.
 _SAFE_CUT = re.compile(r"(?<=[^\W_])(?=[ \n])")
@@ -42,8 +47,14 @@ def pieces(text: str, size: int = ENCODED_AT_ONCE) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_text(encoder: tiktoken.Encoding, text: str | None) -> list[int]:
-    return [i for part in pieces(text or "") for i in encoder.encode_ordinary(part)]
+def encode_text(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    """The text's ids, four bytes each."""
+    return np.concatenate([encoder.encode_to_numpy(part, disallowed_special=()) for part in pieces(text or "")]).astype(np.int32)
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
 
 def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
@@ -55,8 +66,8 @@ def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
-        for batch in batches:
-            ids = pa.array([encode_text(encoder, text.as_py()) for text in batch.column("text")], pa.list_(pa.int32()))
+        for batch in (part for whole in batches for part in text_slices(whole)):
+            ids = _id_lists([encode_text(encoder, text.as_py()) for text in batch.column("text")])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -64,11 +75,11 @@ def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """`tokens` (`doc_id`, `ids`) with `decoded`, the bytes that the ids stand for."""
+    """`doc_id`, `ids` and `decoded`, the bytes that the ids stand for; NULL ids stand for none."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
-        for batch in batches:
+        for batch in (whole.slice(i, DECODED_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, DECODED_AT_ONCE)):
             decoded = [encoder.decode_bytes(ids.as_py() or []) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
@@ -77,13 +88,30 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def token_digests(documents: DataFrame, ranks: bytes) -> DataFrame:
-    """Number of tokens of every document, with SHA-256 digests of its comma-joined ids and of its decoded bytes."""
-    return decode(encode(documents, ranks), ranks).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Number of tokens of every document, with SHA-256 digests of its comma-joined ids and of its decoded bytes.
+
+    Texts are encoded, decoded and digested part by part, so that the ids of a long one are never held at once.
+    """
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoding(ranks)
+        for batch in batches:
+            rows = []
+            for text in batch.column("text"):
+                count, of_ids, of_bytes = 0, sha256(), sha256()
+                for part in pieces(text.as_py() or ""):
+                    ids = encoder.encode_ordinary(part)
+                    if ids:
+                        of_ids.update(("," * bool(count) + ",".join(map(str, ids))).encode())
+                        of_bytes.update(encoder.decode_bytes(ids))
+                        count += len(ids)
+                rows.append((count, of_ids.hexdigest(), of_bytes.hexdigest()))
+            counts, *digests = zip(*rows) if rows else ((), (), ())
+            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), *(pa.array(d, pa.string()) for d in digests)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(per_batch, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def encode_and_verify(documents: DataFrame, ranks: bytes) -> DataFrame:
@@ -91,11 +119,12 @@ def encode_and_verify(documents: DataFrame, ranks: bytes) -> DataFrame:
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks)
-        for batch in batches:
-            texts = [text.as_py() or "" for text in batch.column("text")]
-            ids = [encode_text(encoder, text) for text in texts]
-            same = [encoder.decode_bytes(i) == text.encode() for i, text in zip(ids, texts)]
-            columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()), pa.array(same)]
+        for batch in (part for whole in batches for part in text_slices(whole)):
+            ids, same = [], []
+            for text in batch.column("text"):
+                ids.append(encode_text(encoder, text.as_py()))
+                same.append(encoder.decode_bytes(ids[-1].tolist()) == (text.as_py() or "").encode())
+            columns = [_id_lists(ids), pa.array(map(len, ids), pa.int64()), pa.array(same, pa.bool_())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "ids", "n_tokens", "lossless"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from hacienda.llm import byte_bpe, jobs
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -34,3 +35,13 @@ def test_cuts_never_change_the_tokens(ranks):
             parts = list(byte_bpe.pieces(text, size))
             assert "".join(parts) == text
             assert [i for p in parts for i in encoder.encode_ordinary(p)] == encoder.encode_ordinary(text)
+
+
+def test_many_long_texts_in_one_batch(spark, ranks):
+    """Over 20 MB of text, with repeated rows and missing texts; the ids stand for the very bytes."""
+    texts = [*(prose(s, 60_000) for s in range(12)), None, "end"]
+    table = documents(spark, texts).withColumn("text", F.repeat("text", 5)).union(documents(spark, ["end", "end"], 13)).coalesce(1)
+    checked = byte_bpe.encode_and_verify(table, ranks).selectExpr("doc_id", "n_tokens = size(ids) AS counted", "lossless").collect()
+    assert [r.doc_id for r in checked] == [*range(14), 13, 14] and all(r.counted and r.lossless for r in checked)
+    decoded = byte_bpe.decode(byte_bpe.encode(table, ranks), ranks).selectExpr("doc_id", "sha2(decoded, 256) AS decoded")
+    assert decoded.collect() == byte_bpe.token_digests(table, ranks).selectExpr("doc_id", "decoded_sha256").collect()
