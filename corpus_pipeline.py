@@ -28,11 +28,11 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     It is the row's place in its file, so it is the same each time that the files are read. Other rows are saved first.
     Keys are in the order of the ids, with missing ones last.
     """
+    key = lambda file, row: F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", file.alias("file"), row.alias("row")).alias("row_key")
     try:
-        placed = docs.select("*", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        return docs.select("*", key(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")))
     except AnalysisException:
-        placed = saved(docs.select("*", F.lit(0).cast("bigint").alias("file"), F.monotonically_increasing_id().alias("row")))
-    return placed.select(*docs.columns, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row").alias("row_key"))
+        return saved(docs.select("*", key(F.lit(0).cast("bigint"), F.monotonically_increasing_id())))
 
 
 def rows_of(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
