@@ -11,7 +11,7 @@ from hacienda.plans import gold
 from hacienda.plans.audits import REVENUE_REQUIRED, TABLE_KEYS
 from hacienda.plans.refresh import table_path
 from hacienda.plans.silver import SILVER_REVENUE_COLUMNS, clean_revenue_lines
-from hacienda.sources.sinks import publish_table
+from hacienda.sources.sinks import current_folder, publish_table, replace_partition
 from hacienda.streaming.revenue import FILE, ROW, with_row_ids
 
 
@@ -31,7 +31,7 @@ def update_revenue_year(spark: SparkSession, edition: DataFrame, year: int, ware
     years.  Running the update again, also after a stop between the two tables,
     gives the same tables.
     """
-    revenue_path = table_path(warehouse_dir.rstrip("/"), "silver", "silver_revenue")
+    revenue_path = current_folder(spark, table_path(warehouse_dir.rstrip("/"), "silver", "silver_revenue"))
     autonomy_path = table_path(warehouse_dir.rstrip("/"), "gold", "fiscal_autonomy")
 
     def stored() -> DataFrame:
@@ -46,12 +46,12 @@ def update_revenue_year(spark: SparkSession, edition: DataFrame, year: int, ware
                           f"silver_revenue: the edition of {year} holds lines of another year")
     last_id = stored().where(~this_year).agg(F.max("ID_INGRESO")).first()[0]
     numbered, _ = with_row_ids(cleaned, 0 if last_id is None else last_id + 1)
-    publish_table(numbered.drop("ANO_DOC"), f"{revenue_path}/ANO_DOC={year}", "silver_revenue",
-                  required=[c for c in REVENUE_REQUIRED if c != "ANO_DOC"], sort_within=["UBIGEO"])
+    replace_partition(numbered.drop("ANO_DOC"), f"{revenue_path}/ANO_DOC={year}", "silver_revenue",
+                      required=[c for c in REVENUE_REQUIRED if c != "ANO_DOC"], sort_within=["UBIGEO"])
 
     updated = stored().where(this_year)
     figures = gold.fiscal_autonomy(updated, gold.dim_revenue_class(spark, config))
-    others = spark.read.parquet(autonomy_path).where(F.col("ANO") != year)
+    others = spark.read.parquet(current_folder(spark, autonomy_path)).where(F.col("ANO") != year)
     publish_table(others.select(*figures.columns).unionByName(figures), autonomy_path, "fiscal_autonomy",
                   key=TABLE_KEYS["fiscal_autonomy"])
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hacienda.config import DEFAULT_CONFIG, Config
 from hacienda.plans import gold, silver
+from hacienda.sources.sinks import current_folder
 from hacienda.sources.tables import RawTables
 
 
@@ -96,7 +97,7 @@ class WrittenLayers(Layers):
 
     def written(self, name: str) -> DataFrame:
         namespace = "silver" if name in self.SILVER else "gold"
-        return self.spark.read.parquet(f"{self.root}/{namespace}/{name}")
+        return self.spark.read.parquet(current_folder(self.spark, f"{self.root}/{namespace}/{name}"))
 
     @cached_property
     def silver_revenue(self) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each table is built from the *written* versions of the tables it depends on,
 which cuts the lineage at every layer (a lost executor only recomputes from
-the last written table) and guarantees that a table is never read while it is
-being replaced.  Before replacing a table its key constraints are checked; a
+the last written table).  A run reads its own output, and no load changes files
+that another one has written, so loads and reports may run side by side.  Before replacing a table its key constraints are checked; a
 violation stops the run with the table's name, leaving the tables written
 before it in place.  Every build is deterministic, so running the refresh
 twice, or again after a stop, writes the same tables.
@@ -35,17 +35,23 @@ def table_path(root: str, namespace: str, name: str) -> str:
     return f"{root}/{namespace}/{name}"
 
 
-def register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
-    """Point the catalog table ``namespace.name`` at the written files; a table that owns its files is never dropped."""
+def register(spark: SparkSession, namespace: str, name: str, folder: str) -> None:
+    """Let ``namespace.name`` read the written files, in one step for other sessions of the same catalog.
+
+    The name is a view, which can be pointed elsewhere while it is in use.  A table that owns its files is never dropped.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    if spark.catalog.tableExists(f"{namespace}.{name}") and spark.catalog.getTable(f"{namespace}.{name}").tableType == "MANAGED":
-        raise RuntimeError(f"{namespace}.{name} is a managed table, whose files would be lost; move it away first")
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-    spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        kind = spark.catalog.getTable(f"{namespace}.{name}").tableType
+        if kind == "MANAGED":
+            raise RuntimeError(f"{namespace}.{name} is a managed table, whose files would be lost; move it away first")
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {namespace}.{name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{folder}`")
 
 
 class Load:
-    """One run's tables: each is written, checked, put in place, registered and then read back."""
+    """One run's tables: each is written, checked, made current, registered and then read back."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -53,12 +59,12 @@ class Load:
 
     def write(self, namespace: str, name: str, df: DataFrame, partition_by=(), sort_within=()) -> DataFrame:
         path = table_path(self.root, namespace, name)
-        rows = publish_table(df, path, name, key=TABLE_KEYS.get(name, ()),
-                             required=REVENUE_REQUIRED if name == "silver_revenue" else (), partition_by=partition_by,
-                             sort_within=sort_within)
-        register(self.spark, namespace, name, path)
-        self.written.append(Written(name, namespace, path, rows))
-        return self.spark.read.parquet(path).select(*df.columns)
+        folder, rows = publish_table(df, path, name, key=TABLE_KEYS.get(name, ()),
+                                     required=REVENUE_REQUIRED if name == "silver_revenue" else (),
+                                     partition_by=partition_by, sort_within=sort_within)
+        register(self.spark, namespace, name, folder)
+        self.written.append(Written(name, namespace, folder, rows))
+        return self.spark.read.parquet(folder).select(*df.columns)
 
     def clean_layer(self, raw: RawTables, config: Config) -> tuple[DataFrame, DataFrame, DataFrame]:
         revenue = self.write("silver", "silver_revenue", silver.silver_revenue(raw.revenue_lines), ["ANO_DOC"], ["UBIGEO"])

@@ -8,8 +8,10 @@ temporary folder, so every executor of a cluster sees the same files.
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,33 +88,99 @@ def write_in_place(df: DataFrame, path: str) -> None:
     replace_folder(df.sparkSession, new, path)
 
 
-def publish_table(df: DataFrame, path: str, name: str, key: Sequence[str] = (), required: Sequence[str] = (),
-                  partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> int:
-    """Write a table to a new folder, check it there, then put it in the place of the dataset at ``path``.
-
-    Nothing happens to the old dataset until the new one is written and free of
-    violations, so a failed load leaves it readable; every error names the table.
-    The table is computed once: keys, required columns and the row count are
-    read from the written files.  ``sort_within`` orders rows inside each task's
-    files (no shuffle), which tightens Parquet min/max statistics on those
-    columns for later filters.  Returns the number of rows written.
+#: Where a table's folder notes its finished loads: one empty file each, named after its turn and its data's folder.
+LOADS = "_loads"
+
+
+class Published(NamedTuple):
+    """Where a load's data are, and how many rows they hold."""
+
+    folder: str
+    rows: int
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that file system takes it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def finished_loads(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Turn and data folder of each finished load of the table at ``path``, in order."""
+    files, notes = _file_system(spark, f"{path}/{LOADS}")
+    if not files.exists(notes):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(notes)]
+    loads = [name.split(".", 1) for name in names if name[:1].isdigit()]
+    return sorted((int(turn), f"{path}/{folder}") for turn, folder in loads)
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The data of the newest finished load of a published table; they never change, whatever is loaded later."""
+    loads = finished_loads(spark, path.rstrip("/"))
+    if not loads:
+        raise FileNotFoundError(f"{path} holds no finished load")
+    return loads[-1][1]
+
+
+def outdated_folders(spark: SparkSession, path: str, hours: float = 24) -> list[str]:
+    """Data folders that a published table no longer needs and that are older than ``hours``.
+
+    These are replaced loads and loads that were stopped.  A reader may still use a replaced load for as long as it
+    runs, so choose more hours than the longest job takes, and then delete the folders.
     """
+    path = path.rstrip("/")
+    files, root = _file_system(spark, path)
+    before, current = (time.time() - hours * 3600) * 1000, current_folder(spark, path)
+    found = [(status.getModificationTime(), f"{path}/{status.getPath().getName()}") for status in files.listStatus(root)]
+    return sorted(folder for changed, folder in found if folder not in (current, f"{path}/{LOADS}") and changed <= before)
+
+
+def _write_checked(df: DataFrame, folder: str, name: str, key: Sequence[str], required: Sequence[str],
+                   partition_by: Sequence[str], sort_within: Sequence[str]) -> int:
+    """Write a table to a new folder and check it there; a table that fails is removed again.  Returns its rows."""
     spark = df.sparkSession
-    root, label = path.rstrip("/").rsplit("/", 1)
-    new = fresh_folder(root, f".{label}")
     out = df.sortWithinPartitions(*partition_by, *sort_within) if sort_within else df
     writer = out.write.partitionBy(*partition_by) if partition_by else out.write
     try:
-        writer.parquet(new)
+        writer.parquet(folder)
     except Exception as exc:
+        remove_own_folder(spark, folder)
         raise RuntimeError(f"{name}: the load failed and the table was not replaced: {exc}") from exc
-    written = spark.read.schema(df.schema).parquet(new)
+    written = spark.read.schema(df.schema).parquet(folder)
     bad = {k: v for k, v in count_violations(written, key, required).items() if v} if key or required else {}
     if bad:
+        remove_own_folder(spark, folder)
         raise ConstraintViolation(f"{name}: constraint violations {bad}; table not replaced")
-    rows = written.count()
-    replace_folder(spark, new, path.rstrip("/"))
-    return rows
+    return written.count()
+
+
+def publish_table(df: DataFrame, path: str, name: str, key: Sequence[str] = (), required: Sequence[str] = (),
+                  partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> Published:
+    """Write a table to a new folder below ``path``, check it there, and make it the table's current version.
+
+    The switch creates one empty file.  Until then the former version is current, and its files stay as they are
+    afterwards, so any number of readers and loads may run at once, in any session: a reader goes on with the
+    version that it began with, and the load that ends last is current.  A load that stops or fails changes nothing;
+    every error names the table.  The table is computed once: keys, required columns and the row count are read from
+    the written files.  ``sort_within`` orders rows inside each task's files (no shuffle), which tightens Parquet
+    min/max statistics on those columns for later filters.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    folder = fresh_folder(path, "_data")
+    rows = _write_checked(df, folder, name, key, required, partition_by, sort_within)
+    turn = max((turn for turn, _ in finished_loads(spark, path)), default=0) + 1
+    files, note = _file_system(spark, f"{path}/{LOADS}/{turn:09d}.{folder.rsplit('/', 1)[1]}")
+    files.create(note, False).close()
+    return Published(folder, rows)
+
+
+def replace_partition(df: DataFrame, path: str, name: str, required: Sequence[str] = (),
+                      sort_within: Sequence[str] = ()) -> None:
+    """Write and check one partition's rows, then put them in the place of its folder within a table's data."""
+    new = fresh_folder(path.rsplit("/", 1)[0], f".{path.rsplit('/', 1)[1]}")
+    _write_checked(df, new, name, (), required, (), sort_within)
+    replace_folder(df.sparkSession, new, path)
 
 
 class VersionedTable:
@@ -146,10 +214,7 @@ class VersionedTable:
             self.own.append(version)
 
     def _files(self, path: str):
-        """The file system of a path, and the path as that file system takes it."""
-        context = self.spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(path)
-        return folder.getFileSystem(context._jsc.hadoopConfiguration()), folder
+        return _file_system(self.spark, path)
 
     def latest(self) -> DataFrame:
         """The newest complete version, found by folder names alone."""
@@ -196,9 +261,8 @@ def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str],
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has just made itself."""
-    context = spark.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    files, folder = _file_system(spark, path)
+    files.delete(folder, True)
 
 
 def in_batches(written: DataFrame, rows: int, batch_rows: int) -> DataFrame:

@@ -11,7 +11,7 @@ from hacienda.plans.gold import dim_revenue_class, fiscal_autonomy
 from hacienda.plans.refresh import table_path
 from hacienda.plans.silver import silver_revenue
 from hacienda.sources.csv import ingest_tax_landing, landed_file_report
-from hacienda.sources.sinks import publish_table
+from hacienda.sources.sinks import current_folder, publish_table
 from hacienda.sources.tables import POSITION
 from rawdata import REVENUE_FIELDS, revenue_row, write_table
 
@@ -28,8 +28,8 @@ def published(spark, raw_dir, rows):
 
 
 def tables(spark, warehouse):
-    revenue = spark.read.parquet(table_path(warehouse, "silver", "silver_revenue"))
-    autonomy = spark.read.parquet(table_path(warehouse, "gold", "fiscal_autonomy"))
+    revenue = spark.read.parquet(current_folder(spark, table_path(warehouse, "silver", "silver_revenue")))
+    autonomy = spark.read.parquet(current_folder(spark, table_path(warehouse, "gold", "fiscal_autonomy")))
     return (sorted(map(str, revenue.select(sorted(revenue.columns)).collect())),
             sorted(map(str, autonomy.select(sorted(autonomy.columns)).collect())))
 
@@ -53,7 +53,7 @@ def test_only_the_published_year_changes(spark, scratch_dir):
     whole = published(spark, f"{scratch_dir}/whole", old[:1] + new)
     wanted = fiscal_autonomy(silver_revenue(whole), dim_revenue_class(spark))
     assert first[1] == sorted(map(str, wanted.select(sorted(wanted.columns)).collect()))
-    stored = spark.read.parquet(table_path(warehouse, "silver", "silver_revenue"))
+    stored = spark.read.parquet(current_folder(spark, table_path(warehouse, "silver", "silver_revenue")))
     assert stored.count() == stored.select("ID_INGRESO").distinct().count() == 3
 
     update_revenue_year(spark, edition, 2024, warehouse)

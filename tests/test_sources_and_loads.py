@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from hacienda.plans import duckdb_twins
 from hacienda.sources import sinks
 from hacienda.sources.csv import census_from_csv, revenue_from_csv, rows_per_file, read_csv_layouts, \
     tax_statistics_from_csv
-from hacienda.sources.sinks import ConstraintViolation, VersionedTable, publish_table, upsert
+from hacienda.sources.sinks import ConstraintViolation, VersionedTable, current_folder, outdated_folders, publish_table, upsert
 from hacienda.sources.tables import read_raw, with_table_position
 from hacienda.streaming.property_tax import merge_property_tax_stream
 from hacienda.streaming.revenue import ingest_revenue_stream, stream_fiscal_autonomy
@@ -125,7 +127,7 @@ def test_publish_refuses_a_table_with_repeated_keys(spark, scratch_dir):
     publish_table(spark.createDataFrame([(1, "a")], "k int, v string"), path, "keyed", key=["k"])
     with pytest.raises(ConstraintViolation, match="keyed"):
         publish_table(spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string"), path, "keyed", key=["k"])
-    assert spark.read.parquet(path).count() == 1
+    assert spark.read.parquet(current_folder(spark, path)).count() == 1
 
 
 def test_database_export_reloads_without_appending(spark, sf001):
@@ -165,7 +167,7 @@ def test_database_batches_are_full_and_a_failed_source_changes_nothing(spark, sc
 def test_full_refresh_twice_gives_the_same_tables(spark, sf001, scratch_dir):
     warehouse = os.path.join(scratch_dir, "warehouse")
     first = {r["table_name"]: r["row_count"] for r in jobs.full_refresh(spark, sf001, warehouse).collect()}
-    gold_fa = spark.read.parquet(os.path.join(warehouse, "gold", "fiscal_autonomy"))
+    gold_fa = spark.read.parquet(current_folder(spark, os.path.join(warehouse, "gold", "fiscal_autonomy")))
     assert_same_rows(gold_fa, sf001, duckdb_twins.FISCAL_AUTONOMY_SQL)
     second = {r["table_name"]: r["row_count"] for r in jobs.full_refresh(spark, sf001, warehouse).collect()}
     assert first == second and len(first) == 11
@@ -236,7 +238,9 @@ def test_refresh_stops_at_a_table_with_missing_required_values(spark, scratch_di
     warehouse = os.path.join(scratch_dir, "wh")
     with pytest.raises(ConstraintViolation, match="silver_revenue.*null_required"):
         jobs.full_refresh(spark, odd, warehouse)
-    assert not os.path.exists(os.path.join(warehouse, "silver", "silver_revenue"))
+    with pytest.raises(FileNotFoundError):
+        current_folder(spark, os.path.join(warehouse, "silver", "silver_revenue"))
+    assert os.listdir(os.path.join(warehouse, "silver", "silver_revenue")) == []
 
 
 def test_a_failed_load_keeps_the_old_table(spark, scratch_dir):
@@ -245,9 +249,30 @@ def test_a_failed_load_keeps_the_old_table(spark, scratch_dir):
     spark.createDataFrame([("3",), ("made-up bad amount",)], "amount string").write.parquet(source)
     with pytest.raises(RuntimeError, match="amounts"):
         publish_table(spark.read.parquet(source).selectExpr("CAST(amount AS INT) AS amount"), path, "amounts")
-    assert sorted(r[0] for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert sorted(r[0] for r in spark.read.parquet(current_folder(spark, path)).collect()) == [1, 2]
 
 
 def test_a_missing_version_is_an_error(spark, scratch_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         VersionedTable(spark, os.path.join(scratch_dir, "gone")).read(3, spark.range(1).schema).count()
+
+
+def test_readers_and_loads_side_by_side(spark, scratch_dir):
+    """Eight loads and as many readers at once: each reader sees one whole version."""
+    path = os.path.join(scratch_dir, "table")
+    publish_table(spark.range(500).selectExpr("id", "0 AS load"), path, "table", key=["id"])
+
+    def load(n):
+        return publish_table(spark.range(500).selectExpr("id", f"{n} AS load"), path, "table", key=["id"]).rows
+
+    def read(_):
+        frame = spark.read.parquet(current_folder(spark, path))
+        time.sleep(1)
+        return frame.count(), frame.select("load").distinct().count()
+
+    with ThreadPoolExecutor(16) as pool:
+        loads, readers = pool.map(load, range(1, 9)), pool.map(read, range(8))
+        assert [*loads] == [500] * 8 and [*readers] == [(500, 1)] * 8
+    assert outdated_folders(spark, path) == []
+    old = outdated_folders(spark, path, hours=0)
+    assert len(old) == 8 and current_folder(spark, path) not in old
