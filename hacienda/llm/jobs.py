@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "set a secret of your own")
+    """The configured secret. Without one the session draws its own, and its pseudonyms match no other session's."""
+    if spark.conf.get(KEY_SETTING, None) is None:
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
