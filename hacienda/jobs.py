@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hacienda.config import GOVERNMENT_LEVELS
-from hacienda.plans import analyses, audits, export, refresh
+from hacienda.plans import analyses, audits, comments, export, municipal, refresh
 from hacienda.plans.layers import Layers
 from hacienda.plans.silver import annual_tax_rows, mark_fee_rows
+from hacienda.sources.tables import raw_path
 
 
 def _layers(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> Layers:
@@ -364,6 +365,28 @@ def entity_code_crosswalk(spark: SparkSession, raw_dir: str, layers: Layers | No
     return audits.entity_code_crosswalk(raw.tax_statistics, raw.entity_status, raw.revenue_lines)
 
 
+def monthly_collections(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Collections by month and for the year so far, against the year before."""
+    layers = _layers(spark, raw_dir, layers)
+    return municipal.monthly_collections(layers.raw.revenue_lines, layers.silver_revenue, layers.dim_revenue_class)
+
+
+def management_instruments(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Plans and regulations of every municipality per census year."""
+    return municipal.management_instruments(_layers(spark, raw_dir, layers).silver_census)
+
+
+def closest_peers(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Ten most similar municipalities of each one, with their compliance."""
+    layers = _layers(spark, raw_dir, layers)
+    return municipal.closest_peers(layers.municipal_structure, layers.fiscal_autonomy)
+
+
+def severity_labels(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
+    """How toxic each citizen's comment is, on the raters' scale."""
+    return comments.severity_labels(*(spark.read.parquet(raw_path(raw_dir, name)) for name in ("citizen_comments", "comment_ratings")))
+
+
 def text_width_check(spark: SparkSession, raw_dir: str, layers: Layers | None = None) -> DataFrame:
     """Text of the clean tables that its database column could not hold."""
     layers = _layers(spark, raw_dir, layers)
@@ -383,6 +406,14 @@ def database_export(spark: SparkSession, raw_dir: str, url: str = EMBEDDED_DATAB
     return export.database_export(spark, tables, url, config=layers.config)
 
 
+def guarded_load(spark: SparkSession, raw_dir: str, url: str = "jdbc:derby:memory:hacienda_guarded;create=true",
+                 layers: Layers | None = None) -> DataFrame:
+    """Load the clean tables that fit their database columns; report what keeps the others out."""
+    layers = _layers(spark, raw_dir, layers)
+    tables = {name: layers.table(name) for name in ("silver_revenue", "silver_property_tax", "silver_census")}
+    return export.guarded_load(spark, tables, url, config=layers.config)
+
+
 def analytic_export(spark: SparkSession, raw_dir: str, url: str = EMBEDDED_DATABASE_URL,
                     layers: Layers | None = None) -> DataFrame:
     """Replace the dashboards' tables, dimensions included, in a relational database."""

@@ -569,16 +569,21 @@ TEXT_WIDTHS = {
 }
 
 
+def declared_widths(name: str, columns: Sequence[str], widths: dict[str, dict[str, int]] = TEXT_WIDTHS) -> dict[str, int]:
+    """The width of each text column of a clean table."""
+    declared = {c: w for c, w in widths[name].items() if c != CENSUS_INSTRUMENT_PREFIX}
+    if CENSUS_INSTRUMENT_PREFIX in widths[name]:
+        declared |= {c: widths[name][CENSUS_INSTRUMENT_PREFIX] for c in columns if c.startswith(CENSUS_INSTRUMENT_PREFIX)}
+    return declared
+
+
 def text_width_check(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]] = TEXT_WIDTHS) -> DataFrame:
     """Longest text of each declared column, and the rows that its database column could not hold."""
     out = None
     for name, df in tables.items():
-        declared = {c: w for c, w in widths[name].items() if c != CENSUS_INSTRUMENT_PREFIX}
-        if CENSUS_INSTRUMENT_PREFIX in widths[name]:
-            declared |= {c: widths[name][CENSUS_INSTRUMENT_PREFIX] for c in df.columns if c.startswith(CENSUS_INSTRUMENT_PREFIX)}
         found = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(w).alias("max_width"),
                           F.max(F.length(c)).alias("longest"), F.count_if(F.length(c) > w).alias("too_long"))
-                 for c, w in declared.items()]
+                 for c, w in declared_widths(name, df.columns, widths).items()]
         part = df.agg(F.array(*found).alias("found")).select(F.inline("found"))
         out = part if out is None else out.unionByName(part)
     return out

@@ -235,7 +235,7 @@ def upsert(previous: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataF
 
 def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str],
                  properties: dict[str, str] | None = None, unless_table: str | None = None) -> None:
-    """Run DDL statements on the database from the driver (table set-up only, no data).
+    """Run statements on the database, all or none of them; no data pass through the driver.
 
     With ``unless_table`` the statements are skipped when that table exists.
     """
@@ -251,11 +251,14 @@ def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str],
             tables.close()
             if exists:
                 return
+        conn.setAutoCommit(False)
         for statement in statements:
             stmt = conn.createStatement()
             stmt.execute(statement)
             stmt.close()
+        conn.commit()
     finally:
+        conn.rollback()
         conn.close()
 
 
@@ -272,6 +275,22 @@ def in_batches(written: DataFrame, rows: int, batch_rows: int) -> DataFrame:
             .drop(POSITION))
 
 
+def exported_files(df: DataFrame) -> tuple[str, DataFrame]:
+    """A table computed once into a new folder below the session's warehouse, with NaN and infinite values as NULL."""
+    cleaned = df.select(*[
+        nonfinite_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        else F.col(f.name) for f in df.schema.fields])
+    folder = fresh_folder(warehouse_root(df.sparkSession), ".export")
+    cleaned.write.parquet(folder)
+    return folder, df.sparkSession.read.schema(cleaned.schema).parquet(folder)
+
+
+def create_statement(table: str, column_types: Sequence[tuple[str, str]], key: Sequence[str] = (), required: Sequence[str] = ()) -> str:
+    columns = [f"{c} {t}{' NOT NULL' if c in key or c in required else ''}" for c, t in column_types]
+    primary = [f"PRIMARY KEY ({', '.join(key)})"] if key else []
+    return f"CREATE TABLE {table} ({', '.join(columns + primary)})"
+
+
 def jdbc_replace(df: DataFrame, url: str, table: str, column_types: Sequence[tuple[str, str]], batch_rows: int,
                  properties: dict[str, str] | None = None, key: Sequence[str] = ()) -> int:
     """Empty and reload a database table, one commit per batch of ``batch_rows`` rows.
@@ -279,29 +298,29 @@ def jdbc_replace(df: DataFrame, url: str, table: str, column_types: Sequence[tup
     The rows are first computed once into files below the session's warehouse,
     so a source that fails leaves the database table as it was.  The table is
     created with the declared column types and primary key if absent and emptied
-    with ``TRUNCATE``, so a rerun replaces and never appends.  Spark's JDBC
-    writer commits once per partition, so each batch is one partition.  NaN and
-    infinite doubles are stored as NULL.  Returns the rows sent; it fails if the
-    database then holds another number, as after a batch that was committed by
-    a lost executor and sent again.
+    with ``TRUNCATE``, so a rerun replaces and never appends.  NaN and infinite
+    doubles are stored as NULL.  Returns the rows sent.
     """
-    spark = df.sparkSession
-    cleaned = df.select(*[
-        nonfinite_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        else F.col(f.name) for f in df.schema.fields])
-    folder = fresh_folder(warehouse_root(spark), ".export")
-    cleaned.write.parquet(folder)
-    written = spark.read.schema(cleaned.schema).parquet(folder)
-    rows = written.count()
+    folder, written = exported_files(df)
+    jdbc_execute(df.sparkSession, url, [create_statement(table, column_types, key)], properties, unless_table=table)
+    rows = jdbc_fill(written, url, table, batch_rows, properties)
+    remove_own_folder(df.sparkSession, folder)
+    return rows
 
-    columns = [f"{c} {t}{' NOT NULL' if c in key else ''}" for c, t in column_types]
-    primary = [f"PRIMARY KEY ({', '.join(key)})"] if key else []
-    jdbc_execute(spark, url, [f"CREATE TABLE {table} ({', '.join(columns + primary)})"], properties, unless_table=table)
+
+def jdbc_fill(written: DataFrame, url: str, table: str, batch_rows: int, properties: dict[str, str] | None = None) -> int:
+    """Empty an existing database table and send it the rows of written files.
+
+    Spark's JDBC writer commits once per partition, so each batch is one
+    partition.  Returns the rows sent; it fails if the database then holds
+    another number, as after a batch that was committed by a lost executor and
+    sent again.
+    """
+    spark, rows = written.sparkSession, written.count()
     jdbc_execute(spark, url, [f"TRUNCATE TABLE {table}"], properties)
     (in_batches(written, rows, batch_rows).write.format("jdbc").mode("append")
      .option("url", url).option("dbtable", table).option("batchsize", str(batch_rows))
      .options(**(properties or {})).save())
-    remove_own_folder(spark, folder)
     loaded = jdbc_count(spark, url, table, properties)
     if loaded != rows:
         raise RuntimeError(f"{table}: {rows} rows were sent, but the database holds {loaded}")
