@@ -4,13 +4,12 @@ Publishers change column order and add columns between yearly files, and a
 single ``spark.read.csv([a, b])`` binds columns by position.  So every file is
 read on its own with its own header, everything as text (no inference: codes
 keep their leading zeros and ``NA`` stays text), and the files are stacked by
-column name.  Fields may hold quoted commas, doubled quotes and line breaks, so
-files are parsed in multi-line mode; that makes each file one task, and
-parallelism comes from the number of files.
+column name.  Fields may hold quoted commas, doubled quotes and line breaks;
+``csv_records`` finds the records all the same when a large file is read by
+several tasks.
 
 CSV has no row index, so the file order of a row is rebuilt from the file
-path, the split it was read in, and ``monotonically_increasing_id``, which
-counts rows in read order inside each task.
+path, the split it was read in, and its number within the split.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hacienda.sources.csv_records import csv_records
 from hacienda.sources.tables import POSITION, RAW_SCHEMAS
 
 _FILE, _SPLIT, _SEQ = "_src_file", "_src_split", "_src_seq"
@@ -29,10 +29,14 @@ _FILE, _SPLIT, _SEQ = "_src_file", "_src_split", "_src_seq"
 
 def read_csv_file(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
     """One CSV file with a header, every column as text, with its read order."""
-    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-          .option("multiLine", multiline).option("mode", "FAILFAST").option("encoding", "UTF-8")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .csv(path))
+    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": str(multiline).lower(), "mode": "FAILFAST",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df = spark.read.options(header=True, encoding="UTF-8", **options).csv(path)
+    if multiline:
+        records = csv_records(spark, path).where("split > 0 OR number > 0")  # without each file's header
+        fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(df.columns))])
+        parsed = records.select(F.from_csv("text", fields.simpleString()[7:-1].replace(":", " "), options).alias("fields"), "file", "split", "number")
+        return parsed.select("fields.*", "file", "split", "number").toDF(*df.columns, _FILE, _SPLIT, _SEQ)
     return df.select(
         "*",
         F.col("_metadata.file_path").alias(_FILE),
