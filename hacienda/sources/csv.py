@@ -116,6 +116,12 @@ def revenue_from_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ])
 
 
+def ingest_revenue_landing(spark: SparkSession, paths: Sequence[str], folder: str) -> DataFrame:
+    """Read the landed revenue extracts, and store the rows read per file as ``rows_per_file.parquet`` in ``folder``."""
+    rows_per_file(read_csv_layouts(spark, paths)).write.parquet(f"{folder.rstrip('/')}/rows_per_file.parquet")
+    return revenue_from_csv(spark, paths)
+
+
 TAX_CSV_COLUMNS = (
     "SEC_EJEC", "UBIGEO", "ANO_APLICACION", "PERIODO", "ANO_ESTADISTICA", "MES_ESTADISTICA", "FORMULARIO_ID",
     "MUNICIPALIDAD_NOMBRE", "MON_EMISIONPREDIAL_AFECTO", "MON_EMISIONPREDIAL_EXON", "MON_BASEIMPONIBLE_AFECTO",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hacienda import jobs
 from hacienda.plans import duckdb_twins
 from hacienda.sources import sinks
-from hacienda.sources.csv import census_from_csv, revenue_from_csv, rows_per_file, read_csv_layouts, \
+from hacienda.sources.csv import census_from_csv, ingest_revenue_landing, revenue_from_csv, rows_per_file, read_csv_layouts, \
     tax_statistics_from_csv
 from hacienda.sources.sinks import ConstraintViolation, VersionedTable, current_folder, outdated_folders, publish_table, upsert
 from hacienda.sources.tables import read_raw, with_table_position
@@ -41,7 +41,10 @@ def test_csv_layouts_align_by_name_and_keep_text(spark, scratch_dir):
     assert rows[0]["ESPECIFICA_DET_NOMBRE"] == 'TASA, "ESPECIAL"\nSEGUNDA LINEA'
     assert rows[0]["MONTO_PIA"] == "NA"
     assert rows[2]["SEC_EJEC"] == 300001 and rows[0]["SEC_EJEC"] is None
-    counts = {os.path.basename(r["file"]): r["rows"] for r in rows_per_file(read_csv_layouts(spark, [a, b])).collect()}
+    assert ingest_revenue_landing(spark, [a, b], f"{scratch_dir}/report").count() == len(rows)
+    stored = spark.read.parquet(f"{scratch_dir}/report/rows_per_file.parquet")
+    assert sorted(stored.collect()) == sorted(rows_per_file(read_csv_layouts(spark, [a, b])).collect())
+    counts = {os.path.basename(r["file"]): r["rows"] for r in stored.collect()}
     assert counts == {"a.csv": 2, "b.csv": 1}
 
 
