@@ -39,3 +39,14 @@ def test_contaminated_rows_and_no_others_are_dropped(spark, rows, scratch_dir):
     found = corpus_pipeline.drop_contaminated(spark, docs, scratch_dir)
     assert found.columns == docs.columns
     assert kept(found) == sorted([(1, clean), (None, other), (None, other)], key=str)
+
+
+def test_private_values_and_tokens_of_all_rows(spark, rows):
+    """The address is made up; the last stage's tokens stand for the changed text."""
+    docs = rows([(1, "Write to jane.roe@example.org today."), (1, ""), (None, prose(3, 50))])
+    changed = corpus_pipeline.replace_private(spark, docs, "")
+    assert changed.columns == docs.columns
+    texts = sorted((r.doc_id or 0, r.n_chars, r.text) for r in changed.collect())
+    assert all(n == len(t) for _, n, t in texts) and "jane.roe" not in str(texts) and prose(3, 50) in str(texts)
+    tokens = corpus_pipeline.tokenize(spark, changed, "").collect()
+    assert len(tokens) == 3 and all(r.lossless and r.n_tokens == len(r.ids) for r in tokens)
