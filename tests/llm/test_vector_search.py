@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from hacienda.llm import vector_search
@@ -35,3 +36,23 @@ def test_ten_best_of_all_rows(spark, monkeypatch, queries_at_once):
 def test_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest(none, none).count() == 0
+
+
+def test_repeated_ids(spark):
+    rows = [(i, [float(i % 7), float(i % 5)], "x") for i in range(40)]
+    table = spark.createDataFrame([*rows, rows[3], rows[3], (3, [9.0, 9.0], "x")], SCHEMA)
+    found = vector_search.nearest(table, table.where("vec_id = 3"), 10).orderBy("rank").collect()
+    scores = sorted((-sum(a * b for a, b in zip(rows[3][1], v)), i) for i, v, _ in rows if i != 3)
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(n, i, -s) for n, (s, i) in enumerate(scores[:10], 1)]
+    asked = spark.createDataFrame([(100, [1.0, 1.0], "x")], SCHEMA)
+    assert [r.vec_id for r in vector_search.nearest(table, asked, 2).orderBy("rank").collect()] == [3, 34]
+
+
+def test_bounds_hold_every_score():
+    draw = np.random.default_rng(3)
+    vectors, queries = draw.normal(size=(300, 12)), draw.normal(size=(20, 12))
+    least = vectors.min(axis=0)
+    width = (vectors.max(axis=0) - least) / vector_search.CELLS
+    cells = np.clip((vectors - least) / width, 0, vector_search.CELLS - 1).astype(np.uint8)
+    middles, slack = vector_search.score_bounds(queries, least, width, cells)
+    assert (np.abs(queries @ vectors.T - middles) <= slack[:, None]).all()
