@@ -34,22 +34,40 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
 
 
-def _approximated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block of cells for each batch and length of vectors, on a grid of its own."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        lengths = pc.list_value_length(batch.column("vector"))
-        for length in pc.unique(lengths).to_pylist():
-            rows = batch.filter(pc.equal(lengths, length))
-            vectors = _matrix(rows)
-            least = vectors.min(axis=0)
-            width = np.maximum((vectors.max(axis=0) - least) / CELLS, 1e-12)
-            cells = np.clip((vectors - least) / width, 0, CELLS - 1).astype(np.uint8)
-            ids = rows["vec_id"].to_numpy()
-            values = [length, block, *(a.tobytes() for a in (ids, least, width, cells))]
-            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["length", "block", "ids", "least", "width", "cells"])
-            block += 1
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
+    """Places of all vectors, but for equal ones only those with the `most` smallest ids."""
+    _, copy = np.unique(vectors.view(f"V{vectors.shape[1] * 8}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, copy))
+    starts = np.flatnonzero(np.diff(copy[order], prepend=-1))
+    place = np.arange(len(ids)) - np.repeat(starts, np.diff(starts, append=len(ids)))
+    return np.sort(order[place < most])
+
+
+def _approximated(k: int):
+    """One block of cells for each batch and length of vectors, on a grid of its own.
+
+    No query can have more than k of some equal vectors among its k best, and those have the smallest ids. With one
+    more, as a query's own row doesn't count, the rest of the copies are left out.
+    """
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column("vector"))
+            for length in pc.unique(lengths).to_pylist():
+                rows = batch.filter(pc.equal(lengths, length))
+                ids, vectors = rows["vec_id"].to_numpy(), np.ascontiguousarray(_matrix(rows))
+                kept = _first_copies(ids, vectors, k + 1)
+                ids, vectors = ids[kept], vectors[kept]
+                least = vectors.min(axis=0)
+                width = np.maximum((vectors.max(axis=0) - least) / CELLS, 1e-12)
+                cells = np.clip((vectors - least) / width, 0, CELLS - 1).astype(np.uint8)
+                values = [length, block, *(a.tobytes() for a in (ids, least, width, cells))]
+                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], ["length", "block", "ids", "least", "width", "cells"])
+                block += 1
+
+    return per_partition
 
 
 def score_bounds(queries: np.ndarray, least: np.ndarray, width: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +107,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both tables have `vec_id` (long) and `vector` (array of double). A vector is never its own neighbour; ties go to
     the smaller id; only vectors of the query's length are compared; a query with fewer neighbours gets all of them.
     Rows with a NULL id or vector, or a vector that is empty or holds a NULL, NaN or infinite component, take no part.
-    An id that `queries` hold several times is asked once, with the smallest of its vectors; every row of `vectors`
+    An id that `queries` hold several times is asked once, with the smallest of its vectors, and every row of `vectors`
     counts as a neighbour of its own. The approximation goes to the session's shared checkpoint folder.
     """
     spark = vectors.sparkSession
@@ -98,7 +116,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
 
     folder = new_folder(spark, "cells")
-    vectors.mapInArrow(_approximated, BLOCKS).write.parquet(folder)
+    vectors.mapInArrow(_approximated(k), BLOCKS).write.parquet(folder)
     blocks = spark.read.schema(BLOCKS).parquet(folder)
 
     # Each group of queries meets each group of blocks in one task of a grid.

@@ -56,3 +56,9 @@ def test_bounds_hold_every_score():
     cells = np.clip((vectors - least) / width, 0, vector_search.CELLS - 1).astype(np.uint8)
     middles, slack = vector_search.score_bounds(queries, least, width, cells)
     assert (np.abs(queries @ vectors.T - middles) <= slack[:, None]).all()
+
+
+def test_copies_beyond_the_smallest_ids_are_left_out():
+    ids = np.array([9, 4, 7, 1, 3])
+    vectors = np.array([[1.0, 2.0], [1.0, 2.0], [5.0, 5.0], [1.0, 2.0], [1.0, 2.0]])
+    assert ids[vector_search._first_copies(ids, vectors, 2)].tolist() == [7, 1, 3]
