@@ -11,6 +11,8 @@ import math
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +82,11 @@ def replace_folder(spark: SparkSession, new: str, path: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
-def write_in_place(df: DataFrame, path: str) -> None:
+def write_in_place(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a dataset to a new folder, then put it in the place of ``path``."""
     root, label = path.rsplit("/", 1)
     new = fresh_folder(root, f".{label}")
-    df.write.parquet(new)
+    df.write.partitionBy(*partition_by).parquet(new)
     replace_folder(df.sparkSession, new, path)
 
 
@@ -228,11 +230,88 @@ class VersionedTable:
 
 
 def upsert(previous: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``previous`` whose key is not updated, plus all ``updates``."""
-    kept = previous.join(updates.select(*key), list(key), "left_anti").select(*previous.columns)
+    """Rows of ``previous`` whose key is not updated, plus all ``updates``; a NULL in a key equals a NULL."""
+    updated = updates.select(*[F.col(k).alias(f"_updated_{k}") for k in key])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_updated_{k}")) for k in key])
+    kept = previous.join(updated, same, "left_anti")
     return kept.unionByName(updates).select(*previous.columns)
 
 
+class BucketedTable:
+    """A keyed table in a fixed number of buckets; a batch rewrites only the buckets that hold its keys.
+
+    Each batch writes to a folder of its own, and a bucket's rows are those of the newest finished batch that wrote
+    it.  So the batch before stays whole while the next one is written, and a batch that is sent again replaces its own
+    folder and nothing else.  Keys are unique, so buckets are about equally large; choose ``buckets`` so that one
+    fits a task.  The number is part of the path: a table opened with another one is a different, empty table.
+    A writer removes the bucket folders that it wrote itself once two newer batches are finished without them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = 64):
+        self.spark, self.key, self.buckets = spark, list(key), buckets
+        self.root = f"{root.rstrip('/')}/buckets-{buckets}"
+        self.own: set[str] = set()
+
+    def path(self, batch: int) -> str:
+        return f"{self.root}/batch={batch}"
+
+    def _found(self, pattern: str) -> list[str]:
+        files, path = _file_system(self.spark, f"{self.root}/{pattern}")
+        return [status.getPath().toString() for status in files.globStatus(path) or []]
+
+    def finished(self) -> list[int]:
+        """Numbers of the finished batches, in order."""
+        return sorted(int(path.split("/batch=")[1].split("/")[0]) for path in self._found("batch=*/_SUCCESS"))
+
+    def folders(self, batch: int) -> dict[int, str]:
+        """Where each bucket's rows are after ``batch``; buckets that are still empty have no folder."""
+        finished = set(self.finished())
+        if batch not in finished:
+            raise FileNotFoundError(f"{self.path(batch)} is not finished")
+        written = []
+        for path in self._found("batch=*/_bucket=*"):
+            number, bucket = path.split("/batch=")[1].split("/_bucket=")
+            if int(number) <= batch and int(number) in finished:
+                written.append((int(number), int(bucket), path))
+        return {bucket: path for _, bucket, path in sorted(written)}
+
+    def _read(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read(self, batch: int, schema: T.StructType) -> DataFrame:
+        """The whole table as it was after ``batch``."""
+        return self._read(list(self.folders(batch).values()), schema)
+
+    def latest(self, schema: T.StructType) -> DataFrame:
+        """The whole table after the newest finished batch."""
+        finished = self.finished()
+        if not finished:
+            raise FileNotFoundError(f"{self.root} has no finished batch")
+        return self.read(finished[-1], schema)
+
+    def merge(self, updates: DataFrame, batch: int) -> None:
+        """Insert or replace the rows of ``updates``, which hold each key once, as batch number ``batch`` (from 0)."""
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+        updates = updates.persist()  # a stream's batch would otherwise run once for each use
+        try:
+            before = self.folders(batch - 1) if batch > 0 else {}
+            touched = {row[0] for row in updates.select(bucket).distinct().collect()}  # at most ``buckets`` numbers
+            previous = self._read([path for number, path in before.items() if number in touched], updates.schema)
+            merged = upsert(previous, updates, self.key).withColumn("_bucket", bucket)
+            write_in_place(merged.repartition("_bucket"), self.path(batch), ["_bucket"])
+        finally:
+            updates.unpersist()
+        self._remove_replaced(batch, set(before.values()))
+
+    def _remove_replaced(self, batch: int, before: set[str]) -> None:
+        """Delete own bucket folders that neither this batch nor the one before it reads."""
+        needed = before | set(self.folders(batch).values())
+        for path in self.own - needed:
+            files, folder = _file_system(self.spark, path)
+            files.delete(folder, True)
+        self.own = (self.own & needed) | set(self._found(f"batch={batch}/_bucket=*"))
+
+
 def jdbc_execute(spark: SparkSession, url: str, statements: Sequence[str],
                  properties: dict[str, str] | None = None, unless_table: str | None = None) -> None:
     """Run statements on the database, all or none of them; no data pass through the driver.
