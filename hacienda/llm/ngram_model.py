@@ -150,7 +150,7 @@ BLOCK = "source bigint, part int, words binary, runs binary, contexts binary, nu
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray, per_row: bool) -> Iterator[pa.RecordBatch]:
-    """Word pairs packed by part: `numbers` are the pairs' counts or, with `per_row`, places in `ids`."""
+    """Word pairs packed by part: `numbers` are the pairs' counts or, with `per_row`, places in `ids`, which has row numbers and then doc_ids."""
     task = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(piece for whole in batches for piece in text_slices(whole)):
         rows, words, hashes = _tokens(batch)
@@ -172,7 +172,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray,
             values, named = numbers[own], b""
             if per_row:
                 some, values = np.unique(values, return_inverse=True)
-                named = ids[some].tobytes()
+                named = np.stack([some, ids[some]]).tobytes()
             kind = np.uint16 if values.max() < 1 << 16 else np.uint32
             out.append((
                 task | number, int(i), hashes[words[own][starts]].tobytes(), np.diff(starts, append=len(own)).astype(np.uint32).tobytes(),
@@ -275,8 +275,8 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
     """One row for each document: base-10 logarithms of its text's probability under single words and under pairs.
 
     Returns `doc_id` (long), `n_tokens` (words and one end), `n_known` (tokens that the model has seen),
-    `base_score` (smoothed frequencies alone) and `score`. NULL texts are empty. Rows are told apart by doc_id:
-    repeated rows each get their row back, and different texts of one id share their mean. NULL ids stay NULL.
+    `base_score` (smoothed frequencies alone) and `score`. NULL texts are empty. Every row gets the
+    figures of its own text, also where ids repeat or are NULL.
     """
     parts, frequent, prior = model.parts, model.frequent, model.prior
     total = model.tokens + ADDED * (model.types + 1)
@@ -300,35 +300,33 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
             chance *= each((here + ADDED) / (count + ADDED))
             alone = each(np.log10(count + ADDED))
             joint = alone + np.log10(prior + total * chance) - each(np.log10(count + prior))
-            ids = np.frombuffer(block["ids"], np.int64)
-            sums = [np.bincount(rows, w, len(ids)) for w in (None, each((count > 0) * 1.0), each((words == END) * 1.0), alone, joint)]
-            out.append((block["source"], ids.tobytes(), np.array(sums, np.float64).tobytes()))
+            texts_here = len(block["ids"]) // 16
+            sums = [np.bincount(rows, w, texts_here) for w in (None, each((count > 0) * 1.0), alone, joint)]
+            out.append((block["source"], block["ids"], np.array(sums, np.float64).tobytes()))
         sources, names, values = zip(*out) if out else ((), (), ())
         return pa.table({"source": pa.array(sources, pa.int64()), "ids": pa.array(names, pa.binary()), "sums": pa.array(values, pa.binary())})
 
     def added(table: pa.Table) -> pa.Table:
-        """Sums of a source's documents over all parts; a source is one batch of texts."""
-        ids = np.concatenate([np.frombuffer(i, np.int64) for i in table["ids"].to_pylist()])
+        """Sums of each text over all parts; a source is one batch of whole texts."""
+        rows, ids = np.concatenate([np.frombuffer(i, np.int64).reshape(2, -1) for i in table["ids"].to_pylist()], axis=1)
         sums = np.concatenate([np.frombuffer(s, np.float64).reshape(len(SUMS) - 1, -1) for s in table["sums"].to_pylist()], axis=1)
-        own, number = np.unique(ids, return_inverse=True)
-        return pa.table([pa.array(own), *(pa.array(np.bincount(number, s, len(own))) for s in sums)], SUMS)
+        own, first, number = np.unique(rows, return_index=True, return_inverse=True)
+        return pa.table([pa.array(ids[first]), *(pa.array(np.bincount(number, s, len(own))) for s in sums)], SUMS)
 
     blocks = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(pairs, BLOCK)
     sums = (
         blocks.groupBy("part").cogroup(model.levels.groupBy("part"))
         .applyInArrow(scored, "source bigint, ids binary, sums binary")
-        .groupBy("source").applyInArrow(added, "doc_id bigint, tokens double, known double, rows double, base double, score double")
-        .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in SUMS[1:]))
+        .groupBy("source").applyInArrow(added, "doc_id bigint, tokens double, known double, base double, score double")
     )
     shift = F.col("tokens") * F.lit(float(np.log10(total)))
-    each_row = lambda value: value / F.col("rows")
-    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
+    return sums.select(
         F.nullif("doc_id", F.lit(int(NO_ID))).alias("doc_id"),
-        each_row(F.col("tokens")).cast("bigint").alias("n_tokens"),
-        each_row(F.col("known")).cast("bigint").alias("n_known"),
-        each_row(F.col("base") - shift).alias("base_score"),
-        each_row(F.col("score") - shift).alias("score"),
+        F.col("tokens").cast("bigint").alias("n_tokens"),
+        F.col("known").cast("bigint").alias("n_known"),
+        (F.col("base") - shift).alias("base_score"),
+        (F.col("score") - shift).alias("score"),
     )
 
 
-SUMS = ["doc_id", "tokens", "known", "rows", "base", "score"]
+SUMS = ["doc_id", "tokens", "known", "base", "score"]

@@ -55,6 +55,16 @@ def test_missing_and_repeated_ids(spark):
     assert len({round(r.score, 9) for r in found}) == 2
 
 
+def test_texts_of_one_id_keep_their_own_figures(spark):
+    rows = [(1, "a b"), (1, "a b c d e"), (None, "a"), (None, "b c d")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = ngram_model.fit(frame)
+    found = sorted((r.n_tokens, r.doc_id, r.score) for r in ngram_model.log_probabilities(frame, model).collect())
+    alone = [ngram_model.log_probabilities(frame.where(f"text = '{t}'"), model).first().score for t in ("a", "a b", "b c d", "a b c d e")]
+    assert [(n, i) for n, i, _ in found] == [(2, None), (3, 1), (4, None), (6, 1)]
+    assert [s for *_, s in found] == pytest.approx(alone)
+
+
 def test_no_documents(spark):
     none = documents(spark, [])
     assert ngram_model.log_probabilities(none, ngram_model.fit(none)).count() == 0
