@@ -22,8 +22,9 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
     """Cut texts at ASCII white space; `lower` turns A-Z into a-z first. NULL has no words."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    # Lower-casing must come before the cast: a slice that was cast keeps offsets that `ascii_lower` does not expect.
+    texts = pc.fill_null((pc.ascii_lower(texts) if lower else texts).cast(pa.large_string()), "")
+    lists = pc.ascii_split_whitespace(texts)
     rows, flat = pc.list_parent_indices(lists), pc.list_flatten(lists)
     filled = pc.not_equal(flat, "")
     coded = pc.filter(flat, filled).dictionary_encode()
