@@ -423,9 +423,9 @@ def _solve_spd(moments: DataFrame, names: Sequence[str], terms: Sequence[str], t
     The augmented matrix [X'X | X'y] is an ``array<array<double>>`` and the
     elimination is one ``aggregate`` over the pivot indices, so the expression
     stays the same size whatever the number of terms.  X'X is symmetric
-    positive semi-definite, so no pivoting is needed; a pivot that is not
-    positive relative to the largest diagonal entry means a rank-deficient
-    design and fails the job.
+    positive semi-definite, so no pivoting is needed.  A pivot is what the terms
+    before it leave unexplained of a term's sum of squares; a term of which they
+    leave nothing takes no part in the fit, and its coefficient is NULL.
     """
     p = len(names)
 
@@ -435,16 +435,14 @@ def _solve_spd(moments: DataFrame, names: Sequence[str], terms: Sequence[str], t
 
     augmented = F.array(*[F.array(*[a(i, j) for j in range(p)], F.col(f"{names[i]}_y").cast("double"))
                           for i in range(p)])
-    scale = F.greatest(*[a(i, i) for i in range(p)])
-    failure = F.concat(F.lit("compliance_staffing_model: rank-deficient design ("), F.col("n").cast("string"),
-                       F.lit(" rows)"))
+    squares = F.array(*[a(i, i) for i in range(p)])
 
     def eliminate(m, k):
         pivot_row = F.get(m, k)
         pivot = F.get(pivot_row, k)
-        checked = F.when(~(pivot > scale * tolerance), F.raise_error(failure)).otherwise(pivot)
+        used = pivot > F.get(squares, k) * tolerance
         return F.transform(m, lambda row, i: F.transform(row, lambda v, j: F.when(
-            i == k, v / checked).otherwise(v - F.get(row, k) * F.get(pivot_row, j) / checked)))
+            i == k, F.when(used, v / pivot)).when(used, v - F.get(row, k) * F.get(pivot_row, j) / pivot).otherwise(v)))
 
     solved = F.aggregate(F.sequence(F.lit(0), F.lit(p - 1)), augmented, eliminate)
     coefficients = F.array(*[F.struct(F.lit(t).alias("term"), F.get(F.get(solved, i), p).alias("coefficient"))
@@ -457,8 +455,9 @@ def compliance_staffing_model(structure: DataFrame) -> DataFrame:
 
     The cross-products X'X and X'y are summed in one distributed aggregate (27
     numbers, whatever the row count) and the 6x6 normal equations are solved
-    on that one row by an elimination written as Spark expressions.  A
-    rank-deficient design fails the job.
+    on that one row by an elimination written as Spark expressions.  A term that
+    is a linear combination of those before it, as a constant one is, has a NULL
+    coefficient and the fit is made without it.
     """
     rows = structure.where(
         F.col("TIENE_DATO_PREDIAL") & ~F.col("FLAG_CUMPLIMIENTO_ATIPICO")

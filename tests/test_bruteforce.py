@@ -125,6 +125,30 @@ def test_staffing_model_matches_numpy(spark, data_root_sf1):
         assert math.isclose(got[t][0], b, rel_tol=1e-6, abs_tol=1e-9) and got[t][1] == len(rows)
 
 
+@pytest.mark.parametrize("rows,offices,left_out", [
+    (0, "1", {"intercept", "PCT_PERSONAL_TRIBUTARIO", "PCT_PERSONAL_NOMBRADO", "CANTIDAD_INSTRUMENTOS_GESTION", "tax_office", "PCT_CANON"}),
+    (2, "12", {"PCT_PERSONAL_NOMBRADO", "CANTIDAD_INSTRUMENTOS_GESTION", "tax_office", "PCT_CANON"}),
+    (40, "1", {"tax_office"}), (40, "2", {"tax_office"}), (40, "12", set())])
+def test_staffing_model_leaves_out_terms_that_others_explain(spark, rows, offices, left_out):
+    from hacienda.plans.analyses import MODEL_FEATURES, compliance_staffing_model
+
+    draw = np.random.default_rng(3)
+    made_up = [(True, False, *draw.random(3).tolist(), int(draw.integers(0, 9)), offices[i % len(offices)], float(draw.random()))
+               for i in range(rows)]
+    names = ("TIENE_DATO_PREDIAL boolean, FLAG_CUMPLIMIENTO_ATIPICO boolean, CUMPLIMIENTO_META_PREDIAL double, PCT_PERSONAL_TRIBUTARIO double, "
+             "PCT_PERSONAL_NOMBRADO double, CANTIDAD_INSTRUMENTOS_GESTION int, TIENE_AREA_TRIBUTARIA string, PCT_CANON double")
+    fit = compliance_staffing_model(spark.createDataFrame(made_up, names)).collect()
+    got = {r["term"]: r["coefficient"] for r in fit}
+    assert [r["rows"] for r in fit] == [rows] * 6
+    assert {t for t, c in got.items() if c is None} == left_out
+    columns = {"intercept": [1.0] * rows, **dict(zip(MODEL_FEATURES, ([r[3] for r in made_up], [r[4] for r in made_up], [r[5] for r in made_up],
+                                                                      [float(r[6] == "1") for r in made_up], [r[7] for r in made_up])))}
+    kept = [t for t in columns if t not in left_out]
+    if kept:
+        beta, *_ = np.linalg.lstsq(np.column_stack([columns[t] for t in kept]), np.array([r[2] for r in made_up]), rcond=None)
+        assert np.allclose([got[t] for t in kept], beta, rtol=1e-6)
+
+
 @pytest.fixture(scope="module")
 def data_root_sf1():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
