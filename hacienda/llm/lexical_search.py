@@ -25,6 +25,8 @@ from hacienda.llm.words import split_words, text_slices
 RANGE, SHORT = 64, 1 / 32
 #: Bytes of text in a run of documents, and queries answered in one reading of the lists.
 RUN_BYTES, QUERIES_AT_ONCE = 4 << 20, 2_000
+#: Runs that are written or read together; each takes several megabytes.
+RUNS_AT_ONCE = 4
 
 _APART = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
 #: Terms are letters and digits of ASCII, in lower case, and all other characters; the rest separates them.
@@ -73,6 +75,15 @@ def index(documents: DataFrame) -> DataFrame:
     return documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(runs, INDEX)
 
 
+def write_index(documents: DataFrame, folder: str) -> None:
+    """Write the posting lists as Parquet files whose row groups are small.
+
+    Spark holds a whole row group while it writes or reads one. By default it would take at least a hundred runs,
+    which is several hundred megabytes for each task.
+    """
+    index(documents).write.option("parquet.block.row.count.limit", RUNS_AT_ONCE).parquet(folder)
+
+
 class Corpus(NamedTuple):
     """Documents with terms, and all of their terms with repeats."""
 
@@ -180,7 +191,7 @@ def _found_in(lists: DataFrame, terms: pa.Array) -> dict[str, int]:
 def search(lists: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """`item_id`, `rank` from 1, `doc_id` and `score` of the k documents that fit each query's `text` best.
 
-    `lists` is what `index` made, read back from files, for it is read more than once. Terms that a query repeats
+    `lists` is what `write_index` wrote, read back from files, for it is read more than once. Terms that a query repeats
     count as often. Only scores above 0 count, equal ones are ranked by `doc_id`; a query without such documents has
     no rows. Rows of `queries` with the same `item_id` are one query if their texts are the same, too. Queries are
     taken in turns of a fixed number, and the results of each turn are saved, so the driver never holds more of them.

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hacienda.llm import lexical_search
@@ -46,6 +48,14 @@ def test_best_documents(spark, monkeypatch, turns_of, run_bytes, scratch_dir):
     assert sorted((tuple(r) for r in found.collect()), key=str) == plain_search(list(enumerate(texts)), queries, 10)
 
 
+def test_few_runs_are_held_at_once(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(lexical_search, "RUN_BYTES", 1000)
+    lexical_search.write_index(documents(spark, [prose(s, 200) for s in range(40)]).coalesce(1), f"{scratch_dir}/small")
+    groups = [pq.ParquetFile(f).metadata for f in Path(f"{scratch_dir}/small").glob("*.parquet")]
+    sizes = [m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)]
+    assert sum(sizes) == 40 and max(sizes) <= lexical_search.RUNS_AT_ONCE
+
+
 def test_empty_tables(spark, scratch_dir):
     queries = spark.createDataFrame([(1, "word")], "item_id bigint, text string")
     for name, texts in (("none", []), ("blank", [None, " .. "]), ("some", ["word"])):
