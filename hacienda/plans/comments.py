@@ -15,6 +15,8 @@ WORST_GRADE = 4
 #: Each text is graded by a model that has seen none of its part's grades.
 PARTS = 5
 FEATURES, SHRINKAGE, STEPS = 1 << 14, 0.002, 60
+#: About as many comments as one task holds while the models learn.
+COMMENTS_PER_TASK = 50_000
 
 
 def median_grades(ratings: DataFrame) -> DataFrame:
@@ -40,8 +42,11 @@ def severity_labels(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     regression over all graded comments of the others: no grade of the same text can influence a prediction.  The
     severity is the median of the predicted distribution, which keeps the expected distance to the grade smallest.
     Without any grades to learn from, every severity is 0.
+
+    Learning keeps each task's comments in memory, so they are dealt into tasks by their number, whatever the files.
     """
-    texts = comments.select("comment_id", F.coalesce("text", F.lit("")).alias("text"))
+    tasks = comments.count() // COMMENTS_PER_TASK + 1
+    texts = comments.select("comment_id", F.coalesce("text", F.lit("")).alias("text")).repartition(tasks, "comment_id")
     graded = texts.join(median_grades(ratings), "comment_id", "left")
     dealt = graded.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS))).withColumn("terms", terms(F.col("text")))
     rows = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(dealt)

@@ -96,6 +96,14 @@ def test_grades_of_comments(spark):
     assert sorted(tuple(r) for r in median_grades(halves).collect()) == [(1, 2, 0), (2, 3, 1)]
 
 
+def test_comments_of_one_file_are_graded_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("hacienda.plans.comments.COMMENTS_PER_TASK", 10)
+    comments = spark.createDataFrame([(i, f"calle {i}") for i in range(200)], "comment_id bigint, text string").coalesce(1)
+    found = severity_labels(comments, spark.createDataFrame([], "comment_id bigint, rater_id bigint, grade int"))
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 200 and max(r["count"] for r in tasks) <= 30
+
+
 def test_only_fitting_tables_are_loaded(spark, sf001, caplog):
     """One census text is too long at first; the stored tables stay as they are until a load fits."""
     url = "jdbc:derby:memory:guarded_test;create=true"
