@@ -4,9 +4,9 @@ Publishers change column order and add columns between yearly files, and a
 single ``spark.read.csv([a, b])`` binds columns by position.  So every file is
 read on its own with its own header, everything as text (no inference: codes
 keep their leading zeros and ``NA`` stays text), and the files are stacked by
-column name.  Fields may hold quoted commas, doubled quotes and line breaks;
-``csv_records`` finds the records all the same when a large file is read by
-several tasks.
+column name.  Fields may hold quoted commas, doubled quotes and line breaks.
+Where no text spans lines, Spark's own reader cuts large files into tasks;
+otherwise ``csv_records`` finds the records.
 
 CSV has no row index, so the file order of a row is rebuilt from the file
 path, the split it was read in, and its number within the split.
@@ -27,8 +27,22 @@ from hacienda.sources.tables import POSITION, RAW_SCHEMAS
 _FILE, _SPLIT, _SEQ = "_src_file", "_src_split", "_src_seq"
 
 
+def one_record_per_line(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's line-wise CSV reader finds the records of a file: no quoted text in it spans lines.
+
+    Carriage returns and lines of white space alone also speak against it, as that reader ends lines at the former and
+    skips the latter.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+    blank = (line < "!") & line.rlike(r"^[\x00-\x20]+$")
+    unfit = (quotes % 2 == 1) | line.contains("\r") | blank
+    return not spark.read.option("lineSep", "\n").text(path).agg(F.bool_or(unfit)).first()[0]
+
+
 def read_csv_file(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
     """One CSV file with a header, every column as text, with its read order."""
+    multiline = multiline and not one_record_per_line(spark, path)
     options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": str(multiline).lower(), "mode": "FAILFAST",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     df = spark.read.options(header=True, encoding="UTF-8", **options).csv(path)
@@ -62,15 +76,14 @@ def with_csv_position(df: DataFrame, name: str = POSITION) -> DataFrame:
 
     Files are ordered by path and splits by start offset.  Per split, the row
     count and the first sequence number are aggregated (one row per split), a
-    running sum over those rows gives each split's offset, and a join (broadcast
-    by Spark while the split count is small) adds ``offset + (sequence - first
-    sequence)`` to every row.
+    running sum over those rows gives each split's offset, and a broadcast join
+    adds ``offset + (sequence - first sequence)`` to every row.
     """
     splits = df.groupBy(_FILE, _SPLIT).agg(F.count(F.lit(1)).alias("_n"), F.min(_SEQ).alias("_first"))
     ordered = Window.orderBy(_FILE, _SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(_FILE, _SPLIT, "_first",
                             F.coalesce(F.sum("_n").over(ordered), F.lit(0)).cast("long").alias("_offset"))
-    return (df.join(offsets, [_FILE, _SPLIT])
+    return (df.join(F.broadcast(offsets), [_FILE, _SPLIT])
             .withColumn(name, (F.col("_offset") + F.col(_SEQ) - F.col("_first")).cast("long"))
             .drop(_FILE, _SPLIT, _SEQ, "_first", "_offset"))
 
@@ -107,7 +120,11 @@ REVENUE_CSV_COLUMNS = (
 
 def revenue_from_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Landed revenue extracts: year and month as int (a non-number fails), the rest as text."""
-    raw = drop_read_order(read_csv_layouts(spark, paths))
+    return typed_revenue_columns(read_csv_layouts(spark, paths))
+
+
+def typed_revenue_columns(raw: DataFrame) -> DataFrame:
+    """The columns of the revenue extracts, NULL where no file has them."""
     typed = {"ANO_DOC": "int", "MES_DOC": "int", "SEC_EJEC": "bigint"}
     return raw.select(*[
         (F.col(c).cast(typed[c]) if c in typed else F.col(c)).alias(c) if c in raw.columns
@@ -118,8 +135,9 @@ def revenue_from_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def ingest_revenue_landing(spark: SparkSession, paths: Sequence[str], folder: str) -> DataFrame:
     """Read the landed revenue extracts, and store the rows read per file as ``rows_per_file.parquet`` in ``folder``."""
-    rows_per_file(read_csv_layouts(spark, paths)).write.parquet(f"{folder.rstrip('/')}/rows_per_file.parquet")
-    return revenue_from_csv(spark, paths)
+    lines = read_csv_layouts(spark, paths)
+    rows_per_file(lines).write.parquet(f"{folder.rstrip('/')}/rows_per_file.parquet")
+    return typed_revenue_columns(lines)
 
 
 TAX_CSV_COLUMNS = (

@@ -31,3 +31,14 @@ def test_cut_anywhere(spark, scratch_dir, end, split_bytes):
             spark.conf.unset(key)
     assert [r.place for r in found] == list(range(90))
     assert [[r.id, r.one or "", r.two or ""] for r in found] == rows
+
+
+def test_files_without_line_breaks_in_texts_are_read_by_spark_alone(spark, scratch_dir):
+    rows = [[str(i), 'a "b", c' if i % 3 else "", "ñandú" * (i % 5)] for i in range(90)]
+    for name, row in (("plain", rows[1]), ("broken", ["1", "two\nlines", ""]), ("returns", ["1", "two\rlines", ""]), ("blank", ["  "])):
+        with open(f"{scratch_dir}/{name}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([["id", "one", "two"][:len(row)], *(rows if name == "plain" else [row])])
+        read = read_csv_file(spark, f"{scratch_dir}/{name}.csv")
+        assert ("MapInArrow" in read._jdf.queryExecution().toString()) == (name != "plain")
+        found = with_csv_position(read, "place").orderBy("place").collect()
+        assert [[value or "" for value in r[:-1]] for r in found] == (rows if name == "plain" else [row])
