@@ -33,7 +33,7 @@ def read_landed(spark: SparkSession, landing_dir: str, schema: T.StructType, fil
 def file_starts(lines: DataFrame, first_id: int) -> DataFrame:
     """The first row id of each landed file: every file gets as many ids as its last kept row needs.
 
-    One row per file, so a batch's file limit bounds it.
+    One row per file, so a batch's file limit bounds it and it can be broadcast.
     """
     files = lines.groupBy(FILE).agg((F.max(ROW) + 1).alias("_ids"))
     before = Window.orderBy(FILE).rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +48,7 @@ def with_row_ids(lines: DataFrame, first_id: int) -> tuple[DataFrame, int]:
     """
     starts = file_starts(lines, first_id)
     next_id = starts.agg(F.max(F.col("_start") + F.col("_ids"))).first()[0]
-    numbered = lines.join(starts, FILE).withColumn("ID_INGRESO", F.col("_start") + F.col(ROW))
+    numbered = lines.join(F.broadcast(starts), FILE).withColumn("ID_INGRESO", F.col("_start") + F.col(ROW))
     return numbered.select(*SILVER_REVENUE_COLUMNS), first_id if next_id is None else next_id
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from hacienda.sources.csv import read_csv_file, with_csv_position
 from hacienda.sources.csv_records import csv_records
+from hacienda.sources.tables import with_table_position
 
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
@@ -42,3 +43,13 @@ def test_files_without_line_breaks_in_texts_are_read_by_spark_alone(spark, scrat
         assert ("MapInArrow" in read._jdf.queryExecution().toString()) == (name != "plain")
         found = with_csv_position(read, "place").orderBy("place").collect()
         assert [[value or "" for value in r[:-1]] for r in found] == (rows if name == "plain" else [row])
+
+
+def test_positions_are_added_without_a_shuffle_of_the_rows(spark, scratch_dir):
+    spark.range(50).write.parquet(f"{scratch_dir}/rows.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to broadcast
+    try:
+        plan = with_table_position(spark.read.parquet(f"{scratch_dir}/rows.parquet"))._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
