@@ -146,11 +146,30 @@ def _dealt(hashes: np.ndarray, words: np.ndarray, before: np.ndarray, parts: int
     return ((hashes[words] + np.where(spread, hashes[before], np.uint64(0))) % np.uint64(parts)).astype(np.int64)
 
 
+ZSTD = pa.Codec("zstd")
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Unsigned integers, compressed: as few bytes each as the largest needs, and their lowest bytes ahead of the higher ones."""
+    width = next(w for w in (1, 2, 4, 8) if w == 8 or int(values.max(initial=0)) < 1 << 8 * w)
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + ZSTD.compress(planes.tobytes(), asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    """The `size` integers that `packed` was given."""
+    planes = np.frombuffer(ZSTD.decompress(data[1:], size * data[0], asbytes=True), np.uint8).reshape(data[0], size)
+    return np.ascontiguousarray(planes.T).view(f"<u{data[0]}")[:, 0].astype(np.int64)
+
+
 BLOCK = "source bigint, part int, words binary, runs binary, contexts binary, numbers binary, ids binary"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray, per_row: bool) -> Iterator[pa.RecordBatch]:
-    """Word pairs packed by part: `numbers` are the pairs' counts or, with `per_row`, places in `ids`, which has row numbers and then doc_ids."""
+    """Word pairs packed by part: `numbers` are the pairs' counts or, with `per_row`, their rows, as steps from the same word's last row.
+
+    Every part gets pairs of most texts, so `ids`, the doc_ids and then the token counts of all rows, are in a source's first block alone.
+    """
     task = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(piece for whole in batches for piece in text_slices(whole)):
         rows, words, hashes = _tokens(batch)
@@ -164,27 +183,27 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray,
         part = _dealt(hashes, words, before, parts, frequent)
         order = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False) if per_row else None
+        ids = np.stack([batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False), np.bincount(rows)]).tobytes() if per_row else b""
         out = []
         for i in np.flatnonzero(np.diff(cuts)):
             own = order[cuts[i] : cuts[i + 1]]
             starts = np.flatnonzero(np.diff(words[own], prepend=-1))
-            values, named = numbers[own], b""
+            values = numbers[own]
             if per_row:
-                some, values = np.unique(values, return_inverse=True)
-                named = np.stack([some, ids[some]]).tobytes()
-            kind = np.uint16 if values.max() < 1 << 16 else np.uint32
+                values = np.diff(values, prepend=0)
+                values[starts] = numbers[own][starts]
             out.append((
-                task | number, int(i), hashes[words[own][starts]].tobytes(), np.diff(starts, append=len(own)).astype(np.uint32).tobytes(),
-                hashes[before[own]].astype(np.uint32).tobytes(), bytes([np.dtype(kind).itemsize]) + values.astype(kind).tobytes(), named,
+                task | number, int(i), hashes[words[own][starts]].tobytes(), packed(np.diff(starts, append=len(own))),
+                hashes[before[own]].astype(np.uint32).tobytes(), packed(values), b"" if out else ids,
             ))
         kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["source", "part", "words", "runs", "contexts", "numbers", "ids"])
 
 
-def _unpacked(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    numbers = np.frombuffer(block["numbers"], f"<u{block['numbers'][0]}", offset=1)
-    return np.frombuffer(block["words"], np.uint64), np.frombuffer(block["runs"], np.uint32), np.frombuffer(block["contexts"], np.uint32), numbers
+def _pairs(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, how many pairs each has, and the pairs' contexts and numbers."""
+    words, contexts = np.frombuffer(block["words"], np.uint64), np.frombuffer(block["contexts"], np.uint32)
+    return words, unpacked(block["runs"], len(words)), contexts, unpacked(block["numbers"], len(contexts))
 
 
 LEVEL_NAMES = ["words", "counts", "pointers", "contexts"]
@@ -201,7 +220,7 @@ def fit(documents: DataFrame) -> Model:
         return _blocks(batches, parts, frequent, per_row=False)
 
     def trie(table: pa.Table) -> pa.Table:
-        found = [_unpacked(b) for b in table.to_pylist()]
+        found = [_pairs(b) for b in table.to_pylist()]
         words = np.concatenate([np.repeat(w, runs) for w, runs, _, _ in found])
         counts = np.concatenate([n for *_, n in found]).astype(np.float64)
         *levels, chances = build_trie(words, np.concatenate([c for _, _, c, _ in found]), counts)
@@ -289,7 +308,9 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
         trie = _loaded(own[0]) if own else Trie(*(np.zeros(n, np.uint64) for n in (0, 0, 1, 0, 0)))
         out = []
         for block in texts.to_pylist():
-            words, runs, contexts, rows = _unpacked(block)
+            words, runs, contexts, steps = _pairs(block)
+            rows, starts = np.cumsum(steps), np.cumsum(runs) - runs
+            rows -= np.repeat(rows[starts] - steps[starts], runs)
             node = np.searchsorted(trie.words, words)
             inside = np.minimum(node, max(len(trie.words) - 1, 0))
             known = trie.words[inside] == words if len(trie.words) else np.zeros(len(words), bool)
@@ -300,29 +321,33 @@ def log_probabilities(documents: DataFrame, model: Model) -> DataFrame:
             chance *= each((here + ADDED) / (count + ADDED))
             alone = each(np.log10(count + ADDED))
             joint = alone + np.log10(prior + total * chance) - each(np.log10(count + prior))
-            texts_here = len(block["ids"]) // 16
-            sums = [np.bincount(rows, w, texts_here) for w in (None, each((count > 0) * 1.0), alone, joint)]
-            out.append((block["source"], block["ids"], np.array(sums, np.float64).tobytes()))
-        sources, names, values = zip(*out) if out else ((), (), ())
-        return pa.table({"source": pa.array(sources, pa.int64()), "ids": pa.array(names, pa.binary()), "sums": pa.array(values, pa.binary())})
+            present = np.flatnonzero(np.bincount(rows))
+            seen, *sums = (np.bincount(rows, w)[present] for w in (each(count > 0), alone, joint))
+            out.append((block["source"], block["ids"], packed(np.diff(present, prepend=0)), packed(seen), np.array(sums, np.float64).tobytes()))
+        kinds = [pa.int64(), *[pa.binary()] * 4]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 5, kinds)], ["source", "ids", "rows", "known", "sums"])
 
     def added(table: pa.Table) -> pa.Table:
         """Sums of each text over all parts; a source is one batch of whole texts."""
-        rows, ids = np.concatenate([np.frombuffer(i, np.int64).reshape(2, -1) for i in table["ids"].to_pylist()], axis=1)
-        sums = np.concatenate([np.frombuffer(s, np.float64).reshape(len(SUMS) - 1, -1) for s in table["sums"].to_pylist()], axis=1)
-        own, first, number = np.unique(rows, return_index=True, return_inverse=True)
-        return pa.table([pa.array(ids[first]), *(pa.array(np.bincount(number, s, len(own))) for s in sums)], SUMS)
+        ids, tokens = np.frombuffer(b"".join(table["ids"].to_pylist()), np.int64).reshape(2, -1)
+        totals = np.zeros((3, len(ids)))
+        for block in table.select(["rows", "known", "sums"]).to_pylist():
+            sums = np.frombuffer(block["sums"], np.float64).reshape(2, -1)
+            rows = np.cumsum(unpacked(block["rows"], sums.shape[1]))
+            totals[0, rows] += unpacked(block["known"], len(rows))
+            totals[1:, rows] += sums
+        return pa.table([pa.array(c) for c in (ids, tokens, *totals)], SUMS)
 
     blocks = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(pairs, BLOCK)
     sums = (
         blocks.groupBy("part").cogroup(model.levels.groupBy("part"))
-        .applyInArrow(scored, "source bigint, ids binary, sums binary")
-        .groupBy("source").applyInArrow(added, "doc_id bigint, tokens double, known double, base double, score double")
+        .applyInArrow(scored, "source bigint, ids binary, rows binary, known binary, sums binary")
+        .groupBy("source").applyInArrow(added, "doc_id bigint, tokens bigint, known double, base double, score double")
     )
     shift = F.col("tokens") * F.lit(float(np.log10(total)))
     return sums.select(
         F.nullif("doc_id", F.lit(int(NO_ID))).alias("doc_id"),
-        F.col("tokens").cast("bigint").alias("n_tokens"),
+        F.col("tokens").alias("n_tokens"),
         F.col("known").cast("bigint").alias("n_known"),
         (F.col("base") - shift).alias("base_score"),
         (F.col("score") - shift).alias("score"),

@@ -65,6 +65,23 @@ def test_texts_of_one_id_keep_their_own_figures(spark):
     assert [s for *_, s in found] == pytest.approx(alone)
 
 
+def test_packed_pairs_take_few_bytes(spark):
+    """Pairs go through a shuffle, so a text's id must not go along with each of its parts, nor a row number with each pair."""
+    texts = [prose(s, 60) for s in range(500)]
+
+    def blocks(batches):
+        return ngram_model._blocks(batches, 50, np.zeros(0, np.uint64), per_row=True)
+
+    found = documents(spark, texts).coalesce(1).select("doc_id", "text").mapInArrow(blocks, ngram_model.BLOCK).collect()
+    size = sum(len(r[c]) for r in found for c in ("words", "runs", "contexts", "numbers", "ids"))
+    assert size < 7 * sum(len(tokens(t)) for t in texts)
+
+
+@pytest.mark.parametrize("values", [[], [0], [255, 0, 3], [256, 1], [70_000, 5], [2**40, 7]])
+def test_packed_integers(values):
+    assert ngram_model.unpacked(ngram_model.packed(np.array(values, np.int64)), len(values)).tolist() == values
+
+
 def test_no_documents(spark):
     none = documents(spark, [])
     assert ngram_model.log_probabilities(none, ngram_model.fit(none)).count() == 0
